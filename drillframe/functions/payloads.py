@@ -1,0 +1,29 @@
+"""Check and read JSON message payloads."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end_of_payload_5c1f0b7e"
+
+
+def is_json_object(text: Column) -> Column:
+    """Tell whether the text is valid UTF-8 that holds exactly one complete JSON object.
+
+    ``from_json`` stops at the first closing brace and ignores what follows. So the text is parsed
+    as the first element of an array, and the parser must find an end mark as the second and last.
+    """
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    schema = f"items array<struct<{_END_MARK}: boolean>>, error string"
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"}
+    one_object = F.from_json(F.lit(f'{{"items":[{{}},{{"{_END_MARK}":true}}]}}'), schema, options)
+    return F.from_json(framed, schema, options).eqNullSafe(one_object) & F.is_valid_utf8(text)
+
+
+def json_numbers(text: Column, members: Sequence[str]) -> Column:
+    """Read top-level members as a struct of doubles; one that is no number spoils only itself."""
+    schema = StructType([StructField(name, DoubleType()) for name in members])
+    return F.from_json(text, schema, _STRICT_JSON)
