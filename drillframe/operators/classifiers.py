@@ -83,8 +83,8 @@ def fit_logistic(
     # MLlib answers a single class with an infinite intercept instead of an error.
     if math.isinf(model.intercept):
         raise TrainingDataError(
-            f"cannot fit a logistic regression on only one class: "
-            f"{label} is {int(model.intercept > 0)} in every training row"
+            "cannot fit a logistic regression on only one class: "
+            f"{label} is {rows.first()[label]} in every training row"
         )
     return Classifier(tuple(features), model)
 

@@ -1,4 +1,4 @@
-"""Judge predictions against labels. Rows are reduced to counts in one pass."""
+"""Compare predictions with labels. Rows are reduced to counts in one pass."""
 
 from collections.abc import Sequence
 

@@ -9,7 +9,7 @@ from drillframe.operators.forest import feature_importances, forest_nodes
 from drillframe.operators.metrics import classification_report, confusion_counts
 from drillframe.plans.failure import model
 from drillframe.plans.scoring import score_with_stored_model
-from drillframe.plans.welllogs.queries import read_log_files
+from drillframe.plans.welllogs.blocks import read_xml_table
 from drillframe.sources.storage import scratch_folder
 from drillframe.sources.tables import read_table
 
@@ -93,7 +93,7 @@ def individual_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the drilling records in the raw XML logs, from files to predictions."""
     forest = model.fit_failure_model(_records(spark, data_dir))
-    return model.score_log_records(read_log_files(spark, data_dir), forest)
+    return model.score_log_records(read_xml_table(spark, data_dir), forest)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

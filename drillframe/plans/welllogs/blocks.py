@@ -22,9 +22,11 @@ from drillframe.functions.text import (
     record_lines,
     strip_white_space,
 )
+from drillframe.operators.partitioning import spread
 from drillframe.operators.reshape import unnest
 from drillframe.sources.documents import read_documents
 from drillframe.sources.log_xml import parse_log_xml
+from drillframe.sources.tables import read_table
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -55,6 +57,11 @@ def read_xml_logs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_xml_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the same columns from the table ``well_log_files``, which holds a document per row."""
+    return spread(read_table(spark, data_dir, "well_log_files"), "file_path")
+
+
 def read_csv_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder tree of UTF-8 CSV files: ``file_path``, ``well_id`` and ``csv_text``."""
     return read_documents(spark, folder, CSV_FILES).select(

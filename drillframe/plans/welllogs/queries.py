@@ -3,31 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillframe.operators.partitioning import spread
 from drillframe.operators.reshape import unnest
 from drillframe.plans.welllogs import blocks, loads, values
+from drillframe.plans.welllogs.blocks import read_xml_table
 from drillframe.sources.storage import scratch_folder
-from drillframe.sources.tables import read_table
-
-
-def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the table of XML documents, ready for parsing on all cores."""
-    return spread(read_table(spark, data_dir, "well_log_files"), "file_path")
 
 
 def validated_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every file and block a status, and count its blank, short and overlong records."""
-    return loads.validate_logs(read_log_files(spark, data_dir), scratch_folder(spark, "statuses"))
+    return loads.validate_logs(read_xml_table(spark, data_dir), scratch_folder(spark, "statuses"))
 
 
 def header_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the channel names of every block in header order."""
-    return blocks.header_channels(blocks.raw_xml_blocks(read_log_files(spark, data_dir)))
+    return blocks.header_channels(blocks.raw_xml_blocks(read_xml_table(spark, data_dir)))
 
 
 def data_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every ``data`` element as delivered, blank or headerless, to trace what loads drop."""
-    raw = blocks.raw_xml_blocks(read_log_files(spark, data_dir))
+    raw = blocks.raw_xml_blocks(read_xml_table(spark, data_dir))
     return unnest(raw, "data", "element_no", "text").select(
         "file_path", "block_no", "element_no", "status", "text"
     )
@@ -35,7 +29,7 @@ def data_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the logs into their stripped, non-blank records, numbered in document order."""
-    records = blocks.all_records(blocks.xml_blocks(read_log_files(spark, data_dir)))
+    records = blocks.all_records(blocks.xml_blocks(read_xml_table(spark, data_dir)))
     return records.select(*blocks.RECORD_KEY, "record", "field_count")
 
 
@@ -48,14 +42,14 @@ def record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load logs with any headers into one long table of channel values."""
-    return loads.load_long_table(read_log_files(spark, data_dir), scratch_folder(spark, "long"))
+    return loads.load_long_table(read_xml_table(spark, data_dir), scratch_folder(spark, "long"))
 
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the usual channels of logs with differing headers into one typed wide table."""
-    return loads.load_wide_table(read_log_files(spark, data_dir), scratch_folder(spark, "wide"))
+    return loads.load_wide_table(read_xml_table(spark, data_dir), scratch_folder(spark, "wide"))
 
 
 def channel_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue every channel name with its reach, fill and range of values."""
-    return values.channel_catalog(blocks.xml_blocks(read_log_files(spark, data_dir)))
+    return values.channel_catalog(blocks.xml_blocks(read_xml_table(spark, data_dir)))

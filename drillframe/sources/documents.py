@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillframe.operators.partitioning import task_count
-from drillframe.sources.storage import create_file, exists, locate, qualify, read_file
+from drillframe.sources.storage import (
+    create_file,
+    create_folder,
+    exists,
+    locate,
+    qualify,
+    read_file,
+)
 
 _LISTING = "file_path string, size bigint, modified_at timestamp, is_folder boolean"
 _LISTING_BATCH = 10_000
@@ -61,9 +68,8 @@ def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> Da
     written when that result is computed, so store it as their index. A task that is run again
     skips the files it has already written.
     """
-    write = partial(
-        _write_files, folder=qualify(rows.sparkSession, folder), path=path, content=content
-    )
+    folder = create_folder(qualify(rows.sparkSession, folder))
+    write = partial(_write_files, folder=folder, path=path, content=content)
     return rows.withColumn(content, F.col(content).cast("binary")).mapInArrow(
         write, rows.drop(content).schema
     )

@@ -15,14 +15,26 @@ from dataclasses import dataclass, field
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
-from drillframe.sources.storage import create_file, exists, locate, qualify, read_file, write_table
+from drillframe.sources.storage import (
+    create_file,
+    create_folder,
+    exists,
+    locate,
+    qualify,
+    read_file,
+    write_table,
+)
 
 COMPLETE_MARK = "_COMPLETE.json"
 
 
 @dataclass
 class Run:
-    """One run of a job: a folder of tables, and notes that are stored when it completes."""
+    """One run of a job: a folder of tables, and notes that are stored when it completes.
+
+    Two notes say that a run builds on earlier ones instead of replacing them: ``appends`` keeps
+    all of them, and ``partitions`` maps each partition of a table to the run that holds it.
+    """
 
     spark: SparkSession
     output: str
@@ -55,10 +67,9 @@ def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
     """
     output = qualify(spark, output)
     run = Run(spark, output, max(_run_numbers(output), default=0) + 1)
-    file_system, folder = locate(run_folder(output, run.number))
-    file_system.create_dir(folder)
+    folder = create_folder(run_folder(output, run.number))
     yield run
-    create_file(file_system, f"{folder}/{COMPLETE_MARK}", json.dumps(run.notes).encode())
+    create_file(*locate(f"{folder}/{COMPLETE_MARK}"), json.dumps(run.notes).encode())
 
 
 def complete_runs(spark: SparkSession, output: str) -> Iterator[Run]:
@@ -84,6 +95,20 @@ def current_run(spark: SparkSession, output: str) -> Run:
     return run
 
 
+def superseded_runs(spark: SparkSession, output: str) -> list[str]:
+    """List the earlier runs that the current output does not draw on, and that may be removed."""
+    current = current_run(spark, output)
+    if current.notes.get("appends"):
+        needed = {run.number for run in complete_runs(spark, output)}
+    else:
+        needed = set(current.notes.get("partitions", {}).values())
+    return [
+        run_folder(current.output, number)
+        for number in sorted(_run_numbers(current.output))
+        if number < current.number and number not in needed
+    ]
+
+
 def _run_numbers(output: str) -> list[int]:
     file_system, root = locate(output)
     entries = file_system.get_file_info(FileSelector(root, allow_not_found=True))

@@ -40,6 +40,13 @@ def read_file(file_system: FileSystem, path: str) -> bytes:
         return stream.read()
 
 
+def create_folder(qualified_path: str) -> str:
+    """Create a folder and its parents where they are missing, and return its path."""
+    file_system, path = locate(qualified_path)
+    file_system.create_dir(path)
+    return qualified_path
+
+
 def create_file(file_system: FileSystem, path: str, content: bytes) -> None:
     """Create a file so that it appears whole or not at all; one that exists is left as it is."""
     if exists(file_system, path):

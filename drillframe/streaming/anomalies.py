@@ -38,7 +38,7 @@ def start_anomaly_detection(
         F.abs(F.col("spp") - F.col("baseline_mean")) > max_deviations * F.col("baseline_stddev")
     )
 
-    def judge(batch: DataFrame, run: Run) -> None:
+    def detect(batch: DataFrame, run: Run) -> None:
         # The carried readings are too few to have a baseline, so none of them is judged again.
         if previous := find_current_run(batch.sparkSession, data_folder(output)):
             batch = batch.unionByName(previous.read("baselines"), allowMissingColumns=True)
@@ -48,7 +48,7 @@ def start_anomaly_detection(
             run.write("baselines", baseline.last_rows(sliced))
 
     readings = readings_with(messages, ["spp"]).select(*MESSAGE_KEY, "msg_time", "spp")
-    return write_batches(readings, judge, output, drain)
+    return write_batches(readings, detect, output, drain)
 
 
 def read_anomalies(spark: SparkSession, output: str) -> DataFrame:

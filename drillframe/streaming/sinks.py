@@ -70,7 +70,7 @@ def write_batches(
 
     def write_run(batch: DataFrame, batch_no: int) -> None:
         with new_run(batch.sparkSession, data_folder(output)) as run:
-            run.notes["batch_no"] = batch_no
+            run.notes.update(batch_no=batch_no, appends=True)
             write(batch, run)
 
     return _each_batch_once(rows, write_run, data_folder(output), output, drain)
