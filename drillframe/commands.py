@@ -98,7 +98,7 @@ def load_csv_logs(spark: SparkSession, csv_folder: str, output: str) -> None:
 
 @command
 def merge_logs(
-    spark: SparkSession, xml_folder: str, output: str, buckets: int = series.DEFAULT_BUCKETS
+    spark: SparkSession, xml_folder: str, output: str, buckets: int | None = None
 ) -> None:
     """Upsert a delivery of overlapping XML files into the stored series of each log."""
     series.merge_log_files(blocks.read_xml_logs(spark, xml_folder), output, buckets)

@@ -8,21 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def squared_distance(features: Sequence[str], centre: Sequence[float | Column]) -> Column:
-    """Measure the squared Euclidean distance from a row's point to a centre."""
-    offsets = [F.col(name) - value for name, value in zip(features, centre, strict=True)]
-    return reduce(operator.add, (offset * offset for offset in offsets))
-
-
-def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """Give ``squared_distance`` and ``cluster_no`` of the nearest centre; ties go to the first."""
-    candidates = [
-        F.struct(
-            squared_distance(features, centre).alias("squared_distance"),
-            F.lit(cluster_no).alias("cluster_no"),
-        )
-        for cluster_no, centre in enumerate(centres)
-    ]
-    return F.array_min(
-        F.array(*candidates).cast("array<struct<squared_distance: double, cluster_no: int>>")
-    )
+def squared_distance(features: Sequence[str], centre: Column) -> Column:
+    """Measure the squared Euclidean distance from a row's point to an array of coordinates."""
+    squares = ((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
+    return reduce(operator.add, squares)
+
+
+def nearest_centre(features: Sequence[str], centres: Column) -> Column:
+    """Give ``squared_distance`` and ``cluster_no`` of the nearest centre; ties go to the first.
+
+    The centres are an array and not a term each, which would grow too large to compile.
+    """
+
+    def candidate(centre: Column, cluster_no: Column) -> Column:
+        distance = squared_distance(features, centre)
+        return F.struct(distance.alias("squared_distance"), cluster_no.alias("cluster_no"))
+
+    return F.array_min(F.transform(centres, candidate))

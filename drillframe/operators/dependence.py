@@ -77,7 +77,7 @@ class Explainer:
         Gives the grid table with ``mean_probability`` and ``row_count``. Each task hands on only
         its sums, so all features take one scan and no rows are shuffled.
         """
-        sums = rows.select(*self.grids).mapInArrow(
+        sums = spread(rows.select(*self.grids)).mapInArrow(
             partial(_sum_curves, response=self.response, grids=self.grids),
             "feature string, grid_no int, grid_value double, total double, row_count bigint",
         )

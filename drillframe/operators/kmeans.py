@@ -1,5 +1,6 @@
 """Euclidean k-means on points whose coordinates are columns."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -7,7 +8,7 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drillframe.functions.points import nearest_centre
@@ -55,9 +56,10 @@ def refine_centres(
     early once no centre moves.
     """
     centres = [tuple(map(float, centre)) for centre in start]
+    nearest = nearest_centre(features, F.col("centres"))["cluster_no"]
     with cached(points.select(*features)) as coordinates:
         for _ in range(iterations):
-            members = coordinates.groupBy(nearest_centre(features, centres)["cluster_no"])
+            members = coordinates.withColumn("centres", _literal(centres)).groupBy(nearest)
             means = {number: tuple(mean) for number, *mean in members.avg(*features).collect()}
             moved = [means.get(number, centre) for number, centre in enumerate(centres)]
             if moved == centres:
@@ -68,8 +70,8 @@ def refine_centres(
 
 def assign_clusters(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
     """Add the nearest centre's ``cluster_no``, its coordinates and the ``squared_distance``."""
-    coordinates = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
-    return points.withColumn("nearest", nearest_centre(features, centres)).select(
+    coordinates = _literal(centres)
+    return points.withColumn("nearest", nearest_centre(features, coordinates)).select(
         *points.columns,
         "nearest.cluster_no",
         F.get(coordinates, F.col("nearest.cluster_no")).alias("centre"),
@@ -81,10 +83,12 @@ def assign_sweep(
     points: DataFrame, features: Sequence[str], fits: Mapping[int, Centres]
 ) -> DataFrame:
     """Repeat each point for every ``k``, with its ``cluster_no`` and ``squared_distance``."""
-    per_fit = [
-        nearest_centre(features, centres).withField("k", F.lit(k)) for k, centres in fits.items()
-    ]
-    return points.select("*", F.inline_outer(F.array(*per_fit)))
+    centres_by_k = F.map_from_arrays(F.lit(list(fits)), F.array(*map(_literal, fits.values())))
+    return (
+        points.select("*", F.explode(centres_by_k).alias("k", "centres"))
+        .withColumn("nearest", nearest_centre(features, F.col("centres")))
+        .select(*points.columns, "k", "nearest.*")
+    )
 
 
 def centre_table(
@@ -129,8 +133,13 @@ def profile_sweep(
     )
 
 
+def _literal(centres: Centres) -> Column:
+    """Hand centres to Spark as one constant, instead of a call for each coordinate."""
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+
+
 def _fit(vectors: DataFrame, k: int, seed: int) -> Centres:
-    estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed)
+    estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed, solver="block")
     model = estimator.fit(vectors)
     if len(model.clusterCenters()) < k and model.summary.trainingCost > 0:
         # Far outliers can use up both default seeding steps before k candidates are found.

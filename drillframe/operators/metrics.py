@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from drillframe.functions.numbers import ratio_or_zero, sum_or_zero
 from drillframe.sources.inline import inline_table
+from drillframe.sources.storage import materialize
 
 _COUNTS = ("support", "predicted", "correct")
 _RATIOS = ("precision", "recall", "f1")
@@ -33,7 +34,7 @@ def classification_report(scored: DataFrame, label: str, classes: Sequence[int]
     ``macro avg`` and ``weighted avg`` average over them, equally and by support. An undefined
     ratio counts as 0.
     """
-    per_class = _class_counts(scored, label, classes).withColumns(
+    per_class = materialize(_class_counts(scored, label, classes)).withColumns(
         {
             "precision": ratio_or_zero(F.col("correct"), F.col("predicted")),
             "recall": ratio_or_zero(F.col("correct"), F.col("support")),

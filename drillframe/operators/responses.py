@@ -102,11 +102,10 @@ class LookupResponse:
         return np.broadcast_to(self._look_up(coordinates), (len(points), len(grid)))
 
     def _look_up(self, coordinates: list[np.ndarray]) -> np.ndarray:
-        cells = tuple(map(np.searchsorted, self.thresholds, coordinates))
-        return self._vote_table[cells] * _VOTE_UNIT / self.leaves.trees
+        return self._table[tuple(map(np.searchsorted, self.thresholds, coordinates))]
 
     @cached_property
-    def _vote_table(self) -> np.ndarray:
+    def _table(self) -> np.ndarray:
         """Mark each box's corners with its signed vote; running sums then fill the boxes in."""
         edges = [np.concatenate([[-np.inf], cuts, [np.inf]]) for cuts in self.thresholds]
         starts = list(map(np.searchsorted, edges, self.leaves.lower.T))
@@ -118,7 +117,7 @@ class LookupResponse:
             np.add.at(table, corner, -votes if sum(at_stop) % 2 else votes)
         for axis in range(table.ndim):
             np.cumsum(table, axis=axis, out=table)
-        return table
+        return table / (self.leaves.trees / _VOTE_UNIT)
 
 
 Response = LogisticResponse | LeafResponse | LookupResponse

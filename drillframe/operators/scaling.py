@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from drillframe.functions.numbers import is_finite
+from drillframe.functions.numbers import finite_or_null
 from drillframe.operators.reshape import aggregate_each
 
 
@@ -30,6 +30,7 @@ def standardize(rows: DataFrame, columns: Sequence[str] | Mapping[str, str]) ->
 
 
 def _z_score(column: Column, moments: Row | None) -> Column:
-    value = column.cast("double")
-    varies = moments is not None and moments.deviation
-    return F.when(is_finite(value), (value - moments.mean) / moments.deviation if varies else 0.0)
+    value = finite_or_null(column.cast("double"))
+    if moments and moments.deviation:
+        return (value - moments.mean) / moments.deviation
+    return F.when(value.isNotNull(), 0.0)

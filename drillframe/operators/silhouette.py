@@ -36,8 +36,7 @@ def silhouette_by_cluster(
     )
 
     def mean_distance(summary: Column) -> Column:
-        mean = [summary["mean"][axis] for axis in range(len(features))]
-        return squared_distance(features, mean) + summary["variance"]
+        return squared_distance(features, summary["mean"]) + summary["variance"]
 
     def within(summary: Column) -> Column:
         without_itself = F.try_divide(summary["members"], summary["members"] - 1)

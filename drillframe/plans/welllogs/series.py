@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillframe.operators.latest import latest_per_key
+from drillframe.operators.partitioning import cached, task_count
 from drillframe.plans.welllogs.blocks import fitting_records, xml_blocks
 from drillframe.sources.merged_table import MergedTable, read_merged_table
-
-DEFAULT_BUCKETS = 16
+from drillframe.sources.runs import find_current_run
 
 _SERIES_KEY = ("log_folder", "header", "index_value")
 _PRECEDENCE = ("modified_at", "file_path", "block_no", "record_no")
 
 
-def merge_log_files(files: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_log_files(files: DataFrame, folder: str, buckets: int | None = None) -> None:
     """Upsert a delivery of XML files into the series stored in ``folder``.
 
     A log is the folder that its files lie in, and a record is known by its header and its first
@@ -23,8 +23,13 @@ def merge_log_files(files: DataFrame, folder: str, buckets: int = DEFAULT_BUCKET
     the document. So deliveries may come in any order, or twice.
 
     Logs are hashed into ``buckets`` partitions, and only those that a delivery touches are
-    rewritten. Choose several times as many as a delivery has logs.
+    rewritten, so choose several times as many as a delivery has logs. The first delivery fixes
+    their number, which by default grows with the cluster.
     """
+    spark = files.sparkSession
+    if buckets is None:
+        stored = find_current_run(spark, folder)
+        buckets = stored.notes["buckets"] if stored else task_count(spark)
     logs = files.withColumn("log_folder", F.regexp_extract("file_path", r"(?s)\A(.*)/", 1))
     records = (
         fitting_records(xml_blocks(logs))
@@ -32,12 +37,14 @@ def merge_log_files(files: DataFrame, folder: str, buckets: int = DEFAULT_BUCKET
         .where(F.col("index_value") != "")
         .select(*_SERIES_KEY, "record", *_PRECEDENCE)
     )
-    MergedTable(
+    table = MergedTable(
         folder,
         layout=f"{buckets} buckets of logs",
         partition=F.pmod(F.xxhash64("log_folder"), buckets),
         combine=partial(latest_per_key, keys=_SERIES_KEY, order=_PRECEDENCE),
-    ).merge(records)
+    )
+    with cached(records):
+        table.merge(records, {"buckets": buckets})
 
 
 def read_log_series(spark: SparkSession, folder: str) -> DataFrame:

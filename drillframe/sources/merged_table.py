@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from drillframe.operators.partitioning import cached
 from drillframe.sources.runs import Run, current_run, find_current_run, new_run, run_folder
 
 MAX_PARTITIONS = 100_000
@@ -32,13 +31,16 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
 
     def merge(self, changes: DataFrame, notes: Mapping | None = None) -> None:
-        """Merge new rows into the table, storing ``notes`` with the same commit."""
+        """Merge new rows into the table, storing ``notes`` with the same commit.
+
+        ``changes`` is read twice, first for its partitions, so cache it if it is costly to compute.
+        """
         spark = changes.sparkSession
         previous = find_current_run(spark, self.folder)
         if previous and previous.notes.get("layout") != self.layout:
             stored = previous.notes.get("layout")
             raise ValueError(f"{self.folder} is partitioned by {stored}, not by {self.layout}")
-        with cached(changes), new_run(spark, self.folder) as run:
+        with new_run(spark, self.folder) as run:
             touched = self._partitions_of(changes)
             rows = changes.unionByName(_read(previous, touched)) if previous else changes
             merged = self.combine(rows)

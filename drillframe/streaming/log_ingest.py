@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from drillframe.operators.partitioning import cached
+from drillframe.operators.partitioning import cached, task_count
 from drillframe.plans.welllogs import blocks
 from drillframe.sources.documents import list_files
 from drillframe.sources.runs import Run
@@ -36,7 +36,8 @@ def start_log_ingest(
     verdict on each file and block to ``statuses``. Files must be moved into the folder whole.
     """
     arrivals = (
-        spark.readStream.format("binaryFile")
+        _session_for_small_files(spark)
+        .readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(**file_options(files_per_batch))
         .load(landing, recursiveFileLookup=True, pathGlobFilter=blocks.XML_FILES)
@@ -96,6 +97,17 @@ def summarize_ingest(
     )
 
 
+def _session_for_small_files(spark: SparkSession) -> SparkSession:
+    """Copy the session; by default Spark starts a task to list each file, and one to read 32."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
+    session.conf.set("spark.sql.files.openCostInBytes", "32k")
+    return session
+
+
 def _unreported_empty_files(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Find the empty files, which start a batch but which Spark's file source gives no row for."""
     empty = list_files(spark, landing, blocks.XML_FILES).where(F.col("size") == 0).drop("size")

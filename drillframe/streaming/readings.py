@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from drillframe.functions.numbers import finite_or_null
-from drillframe.functions.payloads import is_json_object, json_numbers
+from drillframe.sources.payloads import with_json_numbers
 from drillframe.streaming.sinks import append_rows, read_appended_rows
 
 MEASURES = ("spp", "rop", "torque", "mud_weight", "temperature", "pressure")
@@ -30,16 +30,13 @@ def parse_messages(messages: DataFrame, measures: Sequence[str] = MEASURES) -> D
     A message is ``ok`` if its value is one JSON object in UTF-8, ``empty`` if it has no bytes, and
     else ``malformed``. A measure is the member of that name if it is a finite number, else null.
     """
-    text = F.col("msg_value").cast("string")
-    reading = F.when(is_json_object(text), json_numbers(text, measures))
     status = (
         F.when(F.col("reading").isNotNull(), OK)
         .when(F.octet_length("msg_value") > 0, MALFORMED)
         .otherwise(EMPTY)
     )
     values = {name: finite_or_null(F.col("reading")[name]) for name in measures}
-    # Spark copies an expression into each filter that uses it, but not from behind an explode.
-    parsed = messages.withColumn("reading", F.explode(F.array(reading)))
+    parsed = with_json_numbers(messages, "msg_value", measures, "reading")
     return parsed.withColumns({"status": status, **values}).drop("reading")
 
 

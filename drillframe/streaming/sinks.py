@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from drillframe.operators.partitioning import cached
 from drillframe.sources.merged_table import MergedTable
 from drillframe.sources.runs import Run, complete_runs, find_current_run, new_run
 
@@ -58,7 +59,8 @@ def merge_batches(
     """Upsert each batch's new and updated rows, after ``prepare``, into a stored table."""
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        table.merge(prepare(batch), {"batch_no": batch_no})
+        with cached(prepare(batch)) as changes:
+            table.merge(changes, {"batch_no": batch_no})
 
     return _each_batch_once(rows, merge, table.folder, output, drain)
 

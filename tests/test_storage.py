@@ -11,7 +11,7 @@ from drillframe.operators.latest import latest_per_key
 from drillframe.sources import documents
 from drillframe.sources.inline import inline_table
 from drillframe.sources.merged_table import MergedTable, read_merged_table
-from drillframe.sources.runs import current_run, find_current_run, new_run
+from drillframe.sources.runs import current_run, find_current_run, new_run, superseded_runs
 from drillframe.sources.storage import SCRATCH_SETTING, scratch_folder
 from tests.helpers import assert_rows, tuples, write_files
 
@@ -70,6 +70,20 @@ def test_a_merge_that_stops_halfway_changes_nothing(spark, output):
     assert_rows(read_merged_table(spark, output), [(1, 2), (11, 9)])
 
 
+def test_only_runs_that_nothing_reads_are_superseded(spark, tmp_path):
+    def superseded(name):
+        return [Path(folder).name for folder in superseded_runs(spark, str(tmp_path / name))]
+
+    for key in (1, 11, 12):
+        by_tens(str(tmp_path / "merged")).merge(versions(spark, (key, 1)))
+        for name in ("replaced", "appended"):
+            with new_run(spark, str(tmp_path / name)) as run:
+                run.notes["appends"] = name == "appended"
+    assert superseded("merged") == ["run-000002"]
+    assert superseded("replaced") == ["run-000001", "run-000002"]
+    assert superseded("appended") == []
+
+
 def test_a_table_refuses_another_partitioning(spark, output):
     by_tens(output).merge(versions(spark, (1, 1)))
     with pytest.raises(ValueError, match="partitioned by tens"):
