@@ -51,6 +51,19 @@ def sum_or_zero(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def steady_mean(mean: Column, least: Column, greatest: Column) -> Column:
-    """Correct a computed mean so that equal values average to exactly that value."""
-    return F.when(least == greatest, least).otherwise(mean)
+def is_constant(value: Column | str) -> Column:
+    """Aggregate: whether there are values and all of them are equal."""
+    return F.coalesce(F.min(value) == F.max(value), F.lit(False))
+
+
+def steady_mean(value: Column | str) -> Column:
+    """Aggregate: the mean, which for equal values is exactly that value."""
+    return F.when(is_constant(value), F.min(value)).otherwise(F.avg(value))
+
+
+def steady_variance(value: Column | str) -> Column:
+    """Aggregate: the sample variance, exactly 0 for equal values and null for fewer than two.
+
+    Merging the partial results of several tasks would otherwise leave rounding noise.
+    """
+    return F.when(is_constant(value) & (F.count(value) > 1), 0.0).otherwise(F.var_samp(value))

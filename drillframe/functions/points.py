@@ -1,8 +1,6 @@
 """Euclidean geometry on points whose coordinates are columns."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +8,7 @@ from pyspark.sql import functions as F
 
 def squared_distance(features: Sequence[str], centre: Column) -> Column:
     """Measure the squared Euclidean distance from a row's point to an array of coordinates."""
-    squares = ((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
-    return reduce(operator.add, squares)
+    return sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
 
 
 def nearest_centre(features: Sequence[str], centres: Column) -> Column:

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from drillframe.functions.numbers import steady_mean
-
 
 @dataclass(frozen=True)
 class TrailingBaseline:
@@ -60,10 +58,11 @@ class TrailingBaseline:
     def _with_baseline(self, rows: DataFrame, in_order: WindowSpec) -> DataFrame:
         before = in_order.rowsBetween(-self.size, -1)
         is_full = F.lag(self.position, self.size).over(in_order).isNotNull()
-        mean = steady_mean(*[figure(self.value).over(before) for figure in (F.avg, F.min, F.max)])
+        stddev = F.stddev_samp(self.value).over(before)
+        # A sum of equal values is not exact, so a steady series would differ from its own mean.
+        mean = F.when(stddev == 0, F.lag(self.value).over(in_order)).otherwise(
+            F.avg(self.value).over(before)
+        )
         return rows.withColumns(
-            {
-                "baseline_mean": F.when(is_full, mean),
-                "baseline_stddev": F.when(is_full, F.stddev_samp(self.value).over(before)),
-            }
+            {"baseline_mean": F.when(is_full, mean), "baseline_stddev": F.when(is_full, stddev)}
         )

@@ -14,8 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drillframe.execution import spread
 from drillframe.operators.features import CLASSES, feature_array, first_bad_column
-from drillframe.operators.partitioning import spread
 from drillframe.operators.splits import DEFAULT_SEED
 from drillframe.sources.runs import Run, current_run
 

@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
@@ -11,9 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from drillframe.execution import cached
 from drillframe.functions.points import nearest_centre
 from drillframe.operators.features import feature_array
-from drillframe.operators.partitioning import cached
 from drillframe.operators.splits import DEFAULT_SEED
 from drillframe.sources.inline import inline_table
 
@@ -35,16 +34,17 @@ def fit_centres(
 def fit_sweep(
     points: DataFrame, features: Sequence[str], ks: Iterable[int] = SWEEP, seed: int = DEFAULT_SEED
 ) -> dict[int, Centres]:
-    """Fit centres for each k. The fits run side by side on one cached copy of the points."""
-    ks = list(ks)
+    """Fit centres for each k. The fits run side by side, so none waits on another's last task."""
+    if points.isEmpty():
+        return {k: [] for k in ks}
+    # MLlib caches uncached input in a form that it iterates over twice as fast as a cached table.
     vectors = points.select(array_to_vector(feature_array(features)).alias("features"))
-    with cached(vectors):
-        if vectors.count() == 0:
-            return {k: [] for k in ks}
-        in_this_job_group = inheritable_thread_target(points.sparkSession)
-        with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-            fits = [pool.submit(in_this_job_group(partial(_fit, vectors, k, seed))) for k in ks]
-            return {k: fit.result() for k, fit in zip(ks, fits, strict=True)}
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        fits = {
+            k: pool.submit(inheritable_thread_target(points.sparkSession)(_fit), vectors, k, seed)
+            for k in ks
+        }
+    return {k: fit.result() for k, fit in fits.items()}
 
 
 def refine_centres(
@@ -139,7 +139,7 @@ def _literal(centres: Centres) -> Column:
 
 
 def _fit(vectors: DataFrame, k: int, seed: int) -> Centres:
-    estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed, solver="block")
+    estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed)
     model = estimator.fit(vectors)
     if len(model.clusterCenters()) < k and model.summary.trainingCost > 0:
         # Far outliers can use up both default seeding steps before k candidates are found.

@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drillframe.functions.numbers import finite_or_null
+from drillframe.functions.numbers import finite_or_null, is_constant
 from drillframe.operators.reshape import aggregate_each
 
+# Beyond these magnitudes, the squares behind a standard deviation may underflow or overflow.
+_TINY, _HUGE = 1e-100, 1e100
+
 
 def standardize(rows: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Express columns in sample standard deviations from their mean over all rows.
@@ -17,20 +20,27 @@ def standardize(rows: DataFrame, columns: Sequence[str] | Mapping[str, str]) ->
     means and deviations are measured at once, in one scan.
     """
     targets = columns if isinstance(columns, Mapping) else {name: name for name in columns}
+    scores = _z_scores(rows, {name: F.col(name).cast("double") for name in targets})
+    return rows.withColumns({target: scores[name] for name, target in targets.items()})
+
+
+def _z_scores(rows: DataFrame, values: dict[str, Column]) -> dict[str, Column]:
     measured = aggregate_each(
-        rows,
-        list(targets),
+        rows.withColumns(values),
+        list(values),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("deviation"),
+        F.max(F.abs("value")).alias("magnitude"),
+        is_constant("value").alias("is_constant"),
     )
-    moments = {row.column_name: row for row in measured.collect()}
-    return rows.withColumns(
-        {target: _z_score(F.col(name), moments.get(name)) for name, target in targets.items()}
-    )
+    varying = measured.where("magnitude > 0 AND NOT is_constant").collect()
+    moments = {row.column_name: row for row in varying}
 
+    def z_score(name: str, value: Column) -> Column:
+        if name not in moments:
+            return F.when(value.isNotNull(), 0.0)
+        if not _TINY < moments[name].magnitude < _HUGE:
+            return _z_scores(rows, {name: value / moments[name].magnitude})[name]
+        return (value - moments[name].mean) / moments[name].deviation
 
-def _z_score(column: Column, moments: Row | None) -> Column:
-    value = finite_or_null(column.cast("double"))
-    if moments and moments.deviation:
-        return (value - moments.mean) / moments.deviation
-    return F.when(value.isNotNull(), 0.0)
+    return {name: z_score(name, finite_or_null(value)) for name, value in values.items()}

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drillframe.functions.numbers import steady_variance
+
 
 def welch_test(rows: DataFrame, in_baseline: Column, measures: Sequence[str]) -> DataFrame:
     """Run Welch's test, for the other rows minus the baseline rows, on each measure.
@@ -36,7 +38,7 @@ def _moments(value: Column) -> Column:
     return F.struct(
         F.count(value).alias("size"),
         F.try_divide(F.sum(value).cast("double"), F.count(value)).alias("mean"),
-        F.var_samp(value).alias("variance"),
+        steady_variance(value).alias("variance"),
     )
 
 

@@ -5,14 +5,12 @@ plus the cluster's variance. So each point meets one summary per cluster, not th
 """
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drillframe.functions.numbers import steady_mean
+from drillframe.functions.numbers import steady_mean, steady_variance
 from drillframe.functions.points import squared_distance
 from drillframe.sources.storage import materialize
 
@@ -76,11 +74,12 @@ def overall_silhouette() -> Column:
 def _summarize(
     points: DataFrame, features: Sequence[str], cluster: str, by: Sequence[str]
 ) -> DataFrame:
-    means = [steady_mean(F.avg(name), F.min(name), F.max(name)) for name in features]
+    members = F.count("*")
+    sample_variance = F.coalesce(sum(map(steady_variance, features)), F.lit(0.0))
     return points.groupBy(*by, cluster).agg(
-        F.count("*").alias("members"),
-        F.array(*means).alias("mean"),
-        reduce(operator.add, map(F.var_pop, features)).alias("variance"),
+        members.alias("members"),
+        F.array(*map(steady_mean, features)).alias("mean"),
+        (sample_variance * (members - 1) / members).alias("variance"),
     )
 
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drillframe.execution import spread
 from drillframe.operators.classifiers import Classifier, fit_forest, fit_logistic, majority_class
 from drillframe.operators.dependence import Explainer
 from drillframe.operators.features import CLASSES, usable_rows
@@ -56,7 +57,7 @@ def train_failure_model(records: DataFrame, output: str, seed: int = DEFAULT_SEE
 def score_held_out(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit on the train records and score the test records."""
     split = split_records(usable_records(records), seed)
-    return fit_failure_model(subset(split, TRAIN), seed).score(subset(split, TEST))
+    return fit_failure_model(subset(split, TRAIN), seed).score(spread(subset(split, TEST)))
 
 
 def run_failure_workflow(
@@ -118,7 +119,7 @@ def compare_models(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         "logistic": fit_logistic(train, FEATURES, LABEL),
         "forest": fit_failure_model(train, seed),
     }
-    test = subset(split, TEST).withColumn("majority", F.lit(majority_class(train, LABEL)))
+    test = spread(subset(split, TEST)).withColumn("majority", F.lit(majority_class(train, LABEL)))
     for name, classifier in classifiers.items():
         test = classifier.score(test).withColumnRenamed("prediction", name).drop("probability")
     predictions = test.unpivot(LABEL, [*classifiers, "majority"], "model", "prediction")

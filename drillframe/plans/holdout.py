@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drillframe.execution import spread
 from drillframe.operators.classifiers import Classifier
 from drillframe.operators.features import count_set_aside, usable_rows
 from drillframe.sources.runs import Run
@@ -29,5 +30,5 @@ def note_set_aside(
 def score_split_and_new(classifier: Classifier, split: DataFrame, new: DataFrame) -> DataFrame:
     """Score the train, test and usable new rows with one model; ``is_new`` tells tables apart."""
     unlabelled = usable_rows(new, classifier.features).withColumn("subset", F.lit(NEW))
-    rows = split.unionByName(unlabelled, allowMissingColumns=True)
+    rows = spread(split.unionByName(unlabelled, allowMissingColumns=True))
     return classifier.score(rows.select((F.col("subset") == NEW).alias("is_new"), "*"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drillframe.execution import spread
 from drillframe.operators import counting, ranking
-from drillframe.operators.partitioning import spread
 from drillframe.plans.retail import customers, exports, products, sales
 from drillframe.plans.retail.lines import LINE_COLUMNS
 from drillframe.sources.storage import scratch_folder

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from drillframe.execution import spread
 from drillframe.operators.classifiers import load_classifier
 from drillframe.sources.runs import new_run
 
@@ -16,4 +17,4 @@ def score_with_stored_model(rows: DataFrame, model_folder: str, output: str) ->
     classifier = load_classifier(spark, model_folder)
     with new_run(spark, output) as run:
         run.notes["model"] = classifier.stored_at
-        return run.write("scores", classifier.score(rows))
+        return run.write("scores", classifier.score(spread(rows)))

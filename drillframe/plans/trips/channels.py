@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drillframe.functions.numbers import steady_mean
+from drillframe.execution import spread
+from drillframe.functions.numbers import is_constant, steady_mean, steady_variance
 from drillframe.operators.percentiles import SKETCH_ACCURACY
 from drillframe.operators.reshape import aggregate_each
 from drillframe.sources.inline import inline_table
@@ -16,17 +17,16 @@ USUAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def profile_channels(samples: DataFrame, channels: Sequence[str] = TRIP_CHANNELS) -> DataFrame:
     """Count and describe each well's values of each channel, to show missing and dead sensors."""
-    least, greatest = F.min("value"), F.max("value")
     return aggregate_each(
         samples,
         channels,
         F.count("value").alias("finite_values"),
         (F.count("*") - F.count("value")).alias("missing_values"),
-        least.alias("min_value"),
-        greatest.alias("max_value"),
-        steady_mean(F.avg("value"), least, greatest).alias("mean_value"),
-        F.stddev_samp("value").alias("stddev_value"),
-        F.coalesce(least == greatest, F.lit(False)).alias("is_constant"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        steady_mean("value").alias("mean_value"),
+        F.sqrt(steady_variance("value")).alias("stddev_value"),
+        is_constant("value").alias("is_constant"),
         by=["well_id"],
     ).withColumnRenamed("column_name", "channel")
 
@@ -34,7 +34,7 @@ def profile_channels(samples: DataFrame, channels: Sequence[str] = TRIP_CHANNELS
 def usual_ranges(samples: DataFrame, channels: Sequence[str] = TRIP_CHANNELS) -> DataFrame:
     """Estimate each channel's 5th, 50th and 95th percentile over all wells, by sketch."""
     sketched = aggregate_each(
-        samples,
+        spread(samples.select(*channels)),
         channels,
         F.count("value").alias("finite_values"),
         F.percentile_approx("value", list(USUAL_RANGE.values()), SKETCH_ACCURACY).alias("values"),

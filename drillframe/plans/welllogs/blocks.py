@@ -15,6 +15,7 @@ A block stays in one row, so numbering its records needs no shuffle.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drillframe.execution import spread
 from drillframe.functions.text import (
     count_fields,
     decode_utf8,
@@ -22,7 +23,6 @@ from drillframe.functions.text import (
     record_lines,
     strip_white_space,
 )
-from drillframe.operators.partitioning import spread
 from drillframe.operators.reshape import unnest
 from drillframe.sources.documents import read_documents
 from drillframe.sources.log_xml import parse_log_xml

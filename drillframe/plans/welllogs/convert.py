@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drillframe.execution import cached
 from drillframe.functions.text import count_fields, quote_csv_line
-from drillframe.operators.partitioning import cached
 from drillframe.operators.reshape import unnest
 from drillframe.plans.welllogs.blocks import (
     accepted,

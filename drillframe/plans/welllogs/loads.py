@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from drillframe.operators.partitioning import cached
+from drillframe.execution import cached
 from drillframe.plans.welllogs.blocks import (
     block_statuses,
     csv_blocks,

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drillframe.execution import cached, task_count
 from drillframe.operators.latest import latest_per_key
-from drillframe.operators.partitioning import cached, task_count
 from drillframe.plans.welllogs.blocks import fitting_records, xml_blocks
 from drillframe.sources.merged_table import MergedTable, read_merged_table
 from drillframe.sources.runs import find_current_run

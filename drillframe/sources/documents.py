@@ -5,6 +5,7 @@ file sinks commit one folder after another. A delivery of well logs is millions
 each of which must be accounted for, so here the listing is a DataFrame like any other.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
 from functools import partial
@@ -15,7 +16,7 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillframe.operators.partitioning import task_count
+from drillframe.execution import task_count
 from drillframe.sources.storage import (
     create_file,
     create_folder,
@@ -28,8 +29,9 @@ from drillframe.sources.storage import (
 _LISTING = "file_path string, size bigint, modified_at timestamp, is_folder boolean"
 _LISTING_BATCH = 10_000
 _READ_BATCH_BYTES = 16 << 20
-# Folder levels listed in each step; the folders found are dealt out anew before the next.
-_LISTING_STEPS = (2, None)
+# In each step a task descends until a level holds more folders than this; those are then dealt
+# out anew. So even a tree that lies mostly in one well's folder is listed by many tasks.
+_LISTING_STEPS = (64, 64, math.inf)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -47,8 +49,8 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         F.lit(None).cast("timestamp").alias("modified_at"),
         F.lit(True).alias("is_folder"),
     )
-    for levels in _LISTING_STEPS:
-        step = partial(_open_folders, folder=folder, pattern=pattern, levels=levels)
+    for max_width in _LISTING_STEPS:
+        step = partial(_open_folders, folder=folder, pattern=pattern, max_width=max_width)
         entries = entries.mapInArrow(step, _LISTING).repartition(task_count(spark), "file_path")
     return entries.drop("is_folder")
 
@@ -76,7 +78,7 @@ def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> Da
 
 
 def _open_folders(
-    batches: Iterable[pa.RecordBatch], folder: str, pattern: str, levels: int | None
+    batches: Iterable[pa.RecordBatch], folder: str, pattern: str, max_width: float
 ) -> Iterator[pa.RecordBatch]:
     file_system, root = locate(folder)
     root = root.rstrip("/")
@@ -91,26 +93,28 @@ def _open_folders(
                 "is_folder": not entry.is_file,
             }
             for name in folders
-            for entry in _walk(file_system, f"{root}/{name}", pattern, levels)
+            for entry in _walk(file_system, f"{root}/{name}", pattern, max_width)
         )
         while entries := list(islice(found, _LISTING_BATCH)):
             yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
 def _walk(
-    file_system: FileSystem, folder: str, pattern: str, levels: int | None
+    file_system: FileSystem, folder: str, pattern: str, max_width: float
 ) -> Iterator[FileInfo]:
-    """Yield the matching files within ``levels`` levels, and the folders left unopened."""
-    for entry in file_system.get_file_info(FileSelector(folder)):
-        if entry.base_name.startswith((".", "_")):
-            continue
-        if entry.type != FileType.Directory:
-            if entry.is_file and fnmatchcase(entry.base_name, pattern):
-                yield entry
-        elif levels == 1:
-            yield entry
-        else:
-            yield from _walk(file_system, entry.path, pattern, levels and levels - 1)
+    """Yield the matching files level by level, then the folders of a level too wide to open."""
+    level = [FileInfo(folder, FileType.Directory)]
+    while 0 < len(level) <= max_width:
+        parents, level = level, []
+        for parent in parents:
+            for entry in file_system.get_file_info(FileSelector(parent.path)):
+                if entry.base_name.startswith((".", "_")):
+                    continue
+                if entry.type == FileType.Directory:
+                    level.append(entry)
+                elif entry.is_file and fnmatchcase(entry.base_name, pattern):
+                    yield entry
+    yield from level
 
 
 def _read_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

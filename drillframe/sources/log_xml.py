@@ -36,14 +36,14 @@ def parse_log_xml(xml: Column) -> Column:
 
 
 def _outline_all(documents: pa.Array) -> pa.Array:
-    return pa.array([_outline(document.as_py() or "") for document in documents], _DOCUMENT)
+    return pa.array([_outline(document) for document in documents], _DOCUMENT)
 
 
-def _outline(document: str | bytes) -> dict:
+def _outline(document: pa.Scalar) -> dict:
     try:
-        root = ElementTree.fromstring(document)
+        root = ElementTree.fromstring(document.as_py() or "")
     except (ElementTree.ParseError, LookupError, ValueError):
-        # The last two mean that the document declares an encoding the parser does not have.
+        # The last two mean that the text cannot be decoded.
         return {}
     qualifier, brace, root_name = root.tag.rpartition("}")
     scope = qualifier + brace

@@ -56,7 +56,7 @@ class MergedTable:
             )
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        found = rows.select(self.partition).distinct().take(MAX_PARTITIONS + 1)
+        found = rows.select(self.partition).distinct().orderBy(1).take(MAX_PARTITIONS + 1)
         if len(found) > MAX_PARTITIONS:
             raise ValueError(f"{self.layout} gives over {MAX_PARTITIONS} partitions; use fewer")
         return [str(partition) for (partition,) in found]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from drillframe.execution import cached
 from drillframe.operators.baselines import TrailingBaseline
-from drillframe.operators.partitioning import cached
 from drillframe.sources.runs import Run, find_current_run
 from drillframe.streaming.readings import MESSAGE_KEY, readings_with
 from drillframe.streaming.sinks import data_folder, read_batches, write_batches

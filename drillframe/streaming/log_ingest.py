@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from drillframe.operators.partitioning import cached, task_count
+from drillframe.execution import cached, task_count
 from drillframe.plans.welllogs import blocks
 from drillframe.sources.documents import list_files
 from drillframe.sources.runs import Run

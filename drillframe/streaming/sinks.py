@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from drillframe.operators.partitioning import cached
+from drillframe.execution import cached
 from drillframe.sources.merged_table import MergedTable
 from drillframe.sources.runs import Run, complete_runs, find_current_run, new_run
 

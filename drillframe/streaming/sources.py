@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillframe.operators.partitioning import task_count
+from drillframe.execution import task_count
 from drillframe.sources.tables import SCHEMAS
 
 KAFKA_SCHEME = "kafka://"

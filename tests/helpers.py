@@ -31,9 +31,12 @@ def table(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
 
 
-def store_table(folder, name, rows):
-    """Write a table into a data folder, and return the folder."""
-    pq.write_table(arrow_table(name, rows), Path(folder) / f"{name}.parquet")
+def store_table(folder, name, rows, files=5):
+    """Write a table into a data folder, in several files so that several tasks share it."""
+    path = Path(folder) / f"{name}.parquet"
+    path.mkdir()
+    for part in range(files):
+        pq.write_table(arrow_table(name, rows[part::files]), path / f"{part}.parquet")
     return str(folder)
 
 
@@ -75,7 +78,7 @@ def assert_matches_sql(spark, query, data_dir):
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
-                connection.read_parquet(str(path)).create_view(name)
+                connection.register(name, pq.read_table(path))
         expected = connection.sql(sql_file(query).read_text("utf-8")).to_arrow_table()
     result = query(spark, str(data_dir))
     assert result.columns == expected.column_names

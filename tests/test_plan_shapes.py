@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from drillframe.operators.partitioning import spread
+from drillframe.execution import spread
 from drillframe.plans.failure import queries as failure
 from drillframe.plans.retail import queries as retail
 from drillframe.plans.trips import queries as trips

@@ -100,6 +100,13 @@ def test_documents_are_found_at_any_depth_with_any_name_and_size(spark, tmp_path
     assert_rows(found, wanted.items())
 
 
+def test_wide_levels_are_listed_completely(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "_LISTING_BATCH", 7)
+    paths = [f"{'0/' * depth}{number}/a.xml" for depth in range(4) for number in range(70)]
+    listed = documents.list_files(spark, write_files(tmp_path, dict.fromkeys(paths, "abc")))
+    assert_rows(listed.select("file_path", "size"), [(path, 3) for path in paths])
+
+
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
     assert documents.read_documents(spark, str(tmp_path)).count() == 0
     with pytest.raises(FileNotFoundError):

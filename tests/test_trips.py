@@ -71,6 +71,12 @@ def test_odd_samples_give_what_the_sql_gives(spark, folder, query):
     assert_matches_sql(spark, query, folder)
 
 
+def test_a_constant_channel_has_no_spread_at_all(spark, folder):
+    profile = queries.channel_profile(spark, folder).where("channel = 'swab'")
+    assert set(tuples(profile.select("mean_value", "stddev_value"))) == {(0.1, 0.0)}
+    assert set(tuples(queries.standardized_channels(spark, folder).select("swab"))) == {(0.0,)}
+
+
 def test_estimated_percentiles_stand_close_to_their_ranks(spark, folder, data_root):
     for tables in (folder, str(data_root / "sf0.1")):
         rows = stored_rows(tables, "trip_samples")
@@ -89,7 +95,7 @@ def test_estimated_percentiles_stand_close_to_their_ranks(spark, folder, data_ro
                 assert first <= last and first - slack <= share * count <= last + slack
 
 
-@pytest.mark.parametrize(("factor", "shift"), [(1, 0), (1e-9, 0), (3, 1e6), (1e120, 0)])
+@pytest.mark.parametrize(("factor", "shift"), [(1, 0), (3, 1e6), (1e-300, 0), (5e307, 0)])
 def test_standardizing_ignores_unit_and_origin(spark, factor, shift):
     values = [value * factor + shift for value in (1.0, 2.0, 3.0)]
     rows = inline_table(spark, {"x": [*values, NAN]}, "x double")
