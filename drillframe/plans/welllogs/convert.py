@@ -22,7 +22,7 @@ _CSV_LINE = r'(?:[^"\n]++|"[^"]*+")++'
 
 
 def convert_xml_to_csv(spark: SparkSession, input_folder: str, output: str) -> Run:
-    """Convert a folder tree of XML logs, replacing the output of any earlier conversion.
+    """Convert a folder tree of XML logs, or one file, replacing any earlier conversion.
 
     The run's folder ``csv`` mirrors the input tree: block 2 of ``a/b.xml`` becomes
     ``a/b.xml.2.csv``. Short records are padded with empty fields. Beside it lie three tables: the

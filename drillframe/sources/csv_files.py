@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from drillframe.functions.text import split_csv_line
 from drillframe.functions.times import CLOCK_TIME_FORMAT
 from drillframe.sources.storage import scanned_file_path
 
 MISSING_VALUE = "NA"
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Unless the last option is set, the reader drops NUL characters that stand next to a quote.
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -20,8 +23,10 @@ def read_csv(spark: SparkSession, folder: str, columns: Sequence[str] | None = N
     fields are ignored, empty or missing ones are null, and blank lines are skipped. ``file_path``
     tells where each record came from.
     """
-    records = _reader(spark, columns).csv(folder)
-    return records.select(scanned_file_path(spark, folder).alias("file_path"), "*")
+    if columns is None:
+        columns = _read_header(spark, folder)
+    records = _text_reader(spark, len(columns)).csv(folder)
+    return records.select(scanned_file_path(spark, folder), "*").toDF("file_path", *columns)
 
 
 def read_csv_inferring_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +34,8 @@ def read_csv_inferring_types(spark: SparkSession, folder: str) -> DataFrame:
 
     Fields lose outer white space, and ``NA`` is null. Inference costs a pass over the files.
     """
+    if not _read_header(spark, folder):
+        return spark.range(0).select()
     return _reader(spark).csv(
         folder,
         inferSchema=True,
@@ -52,11 +59,21 @@ def write_csv(rows: DataFrame, folder: str, compression: str | None = None) -> D
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return _reader(rows.sparkSession, rows.columns).csv(folder, multiLine=True, lineSep="\n")
+    reader = _text_reader(rows.sparkSession, len(rows.columns))
+    return reader.csv(folder, multiLine=True, lineSep="\n").toDF(*rows.columns)
 
 
-def _reader(spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrameReader:
-    reader = spark.read.options(**_DIALECT, recursiveFileLookup=True)
-    if columns is None:
-        return reader
-    return reader.schema(StructType([StructField(name, StringType()) for name in columns]))
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, recursiveFileLookup=True)
+
+
+def _text_reader(spark: SparkSession, width: int) -> DataFrameReader:
+    fields = [StructField(f"field_{number}", StringType()) for number in range(width)]
+    return _reader(spark).schema(StructType(fields))
+
+
+def _read_header(spark: SparkSession, folder: str) -> list[str]:
+    """Read one file's header, if there is any; Spark's own way lists every file a second time."""
+    lines = _reader(spark).text(folder).where(F.col("_metadata.file_block_start") == 0)
+    first = lines.select(split_csv_line(F.col("value"))).first()
+    return first[0] if first else []

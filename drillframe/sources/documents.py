@@ -17,15 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillframe.execution import task_count
-from drillframe.sources.storage import (
-    create_file,
-    create_folder,
-    exists,
-    locate,
-    qualify,
-    read_file,
-)
+from drillframe.sources.inline import inline_table
+from drillframe.sources.storage import create_file, create_folder, locate, qualify, read_file
 
+_FILE = "file_path string, modified_at timestamp"
 _LISTING = "file_path string, size bigint, modified_at timestamp, is_folder boolean"
 _LISTING_BATCH = 10_000
 _READ_BATCH_BYTES = 16 << 20
@@ -41,8 +36,8 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     Spark, files and folders whose names start with a dot or an underscore are hidden.
     """
     folder = qualify(spark, folder)
-    if not exists(*locate(folder)):
-        raise FileNotFoundError(f"{folder} does not exist")
+    if _describe(folder).type != FileType.Directory:
+        raise FileNotFoundError(f"there is no folder {folder}")
     entries = spark.range(1, numPartitions=1).select(
         F.lit("").alias("file_path"),
         F.lit(None).cast("bigint").alias("size"),
@@ -55,12 +50,15 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return entries.drop("is_folder")
 
 
-def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read each matching file whole: ``file_path``, ``modified_at`` and its bytes, ``content``."""
-    return list_files(spark, folder, pattern).mapInArrow(
-        partial(_read_files, folder=qualify(spark, folder)),
-        "file_path string, modified_at timestamp, content binary",
-    )
+def read_documents(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """Read one file, or a folder's matching files: ``file_path``, ``modified_at``, ``content``."""
+    path = qualify(spark, path)
+    if (entry := _describe(path)).is_file:
+        folder, _, name = path.rpartition("/")
+        files = inline_table(spark, [(name, entry.mtime)], _FILE)
+    else:
+        folder, files = path, list_files(spark, path, pattern).drop("size")
+    return files.mapInArrow(partial(_read_files, folder=folder), f"{_FILE}, content binary")
 
 
 def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> DataFrame:
@@ -77,6 +75,11 @@ def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> Da
     )
 
 
+def _describe(qualified_path: str) -> FileInfo:
+    file_system, path = locate(qualified_path)
+    return file_system.get_file_info(path)
+
+
 def _open_folders(
     batches: Iterable[pa.RecordBatch], folder: str, pattern: str, max_width: float
 ) -> Iterator[pa.RecordBatch]:
@@ -125,7 +128,7 @@ def _read_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.R
             contents.append(read_file(file_system, f"{root}/{name}"))
             size += len(contents[-1])
             if size >= _READ_BATCH_BYTES or end == len(batch):
-                files = batch[end - len(contents) : end].drop_columns("size")
+                files = batch[end - len(contents) : end]
                 yield files.append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0
 

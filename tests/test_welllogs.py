@@ -153,6 +153,13 @@ def test_conversion_reports_what_it_left_out_and_a_rerun_replaces_it(spark, tmp_
     assert_rows(current_run(spark, output).read("rejected"), [])
 
 
+def test_a_single_file_can_be_converted(spark, tmp_path, output):
+    tree = write_files(tmp_path / "in", {"a.xml": log_xml("A,B", "1"), "b.xml": log_xml("C", "2")})
+    convert.convert_xml_to_csv(spark, f"{tree}/a.xml", output)
+    lines = convert.read_converted_lines(spark, output)
+    assert_rows(lines, [("a.xml", 1, 0, "A,B"), ("a.xml", 1, 1, "1,")])
+
+
 def test_a_delivery_without_a_usable_block_converts_to_nothing(spark, tmp_path, output):
     convert.convert_xml_to_csv(spark, write_files(tmp_path / "in", {"a.xml": ""}), output)
     assert_rows(convert.read_converted_lines(spark, output), [])
