@@ -6,10 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def task_count(spark: SparkSession) -> int:
-    """Choose the number of tasks for work whose size Spark cannot see from its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def core_count(spark: SparkSession) -> int:
+    """Tell how many tasks run at once: the cluster's cores, or ``spark.default.parallelism``."""
+    return spark.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -17,8 +16,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     A large table has enough splits and is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    cores = core_count(rows.sparkSession)
+    if rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores, *keys)
 

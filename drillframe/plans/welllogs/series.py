@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillframe.execution import cached, task_count
+from drillframe.execution import cached, core_count
 from drillframe.operators.latest import latest_per_key
 from drillframe.plans.welllogs.blocks import fitting_records, xml_blocks
 from drillframe.sources.merged_table import MergedTable, read_merged_table
@@ -29,7 +29,7 @@ def merge_log_files(files: DataFrame, folder: str, buckets: int | None = None) -
     spark = files.sparkSession
     if buckets is None:
         stored = find_current_run(spark, folder)
-        buckets = stored.notes["buckets"] if stored else task_count(spark)
+        buckets = stored.notes["buckets"] if stored else core_count(spark)
     logs = files.withColumn("log_folder", F.regexp_extract("file_path", r"(?s)\A(.*)/", 1))
     records = (
         fitting_records(xml_blocks(logs))

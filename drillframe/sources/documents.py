@@ -16,14 +16,24 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillframe.execution import task_count
+from drillframe.execution import core_count
+from drillframe.functions.numbers import sum_or_zero
 from drillframe.sources.inline import inline_table
-from drillframe.sources.storage import create_file, create_folder, locate, qualify, read_file
+from drillframe.sources.storage import (
+    create_file,
+    create_folder,
+    locate,
+    materialize,
+    qualify,
+    read_file,
+)
 
 _FILE = "file_path string, modified_at timestamp"
 _LISTING = "file_path string, size bigint, modified_at timestamp, is_folder boolean"
 _LISTING_BATCH = 10_000
 _READ_BATCH_BYTES = 16 << 20
+_TASK_BYTES = 128 << 20
+_OPEN_COST_BYTES = 16 << 10
 # In each step a task descends until a level holds more folders than this; those are then dealt
 # out anew. So even a tree that lies mostly in one well's folder is listed by many tasks.
 _LISTING_STEPS = (64, 64, math.inf)
@@ -46,8 +56,9 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
     for max_width in _LISTING_STEPS:
         step = partial(_open_folders, folder=folder, pattern=pattern, max_width=max_width)
-        entries = entries.mapInArrow(step, _LISTING).repartition(task_count(spark), "file_path")
-    return entries.drop("is_folder")
+        listed = entries.mapInArrow(step, _LISTING)
+        entries = listed.repartition(core_count(spark), "file_path")
+    return listed.drop("is_folder")
 
 
 def read_documents(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -57,7 +68,7 @@ def read_documents(spark: SparkSession, path: str, pattern: str = "*") -> DataFr
         folder, _, name = path.rpartition("/")
         files = inline_table(spark, [(name, entry.mtime)], _FILE)
     else:
-        folder, files = path, list_files(spark, path, pattern).drop("size")
+        folder, files = path, _deal_out(list_files(spark, path, pattern))
     return files.mapInArrow(partial(_read_files, folder=folder), f"{_FILE}, content binary")
 
 
@@ -75,6 +86,14 @@ def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> Da
     )
 
 
+def _deal_out(listing: DataFrame) -> DataFrame:
+    """Spread files over tasks by their total size; a task that is run again gets the same ones."""
+    files = materialize(listing)
+    (work,) = files.agg(sum_or_zero(F.col("size") + _OPEN_COST_BYTES)).first()
+    tasks = max(core_count(files.sparkSession), math.ceil(work / _TASK_BYTES))
+    return files.drop("size").repartition(tasks, "file_path")
+
+
 def _describe(qualified_path: str) -> FileInfo:
     file_system, path = locate(qualified_path)
     return file_system.get_file_info(path)

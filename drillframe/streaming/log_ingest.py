@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from drillframe.execution import cached, task_count
+from drillframe.execution import cached, core_count
 from drillframe.plans.welllogs import blocks
 from drillframe.sources.documents import list_files
 from drillframe.sources.runs import Run
@@ -103,7 +103,7 @@ def _session_for_small_files(spark: SparkSession) -> SparkSession:
     for name, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(name):
             session.conf.set(name, value)
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", core_count(spark))
     session.conf.set("spark.sql.files.openCostInBytes", "32k")
     return session
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillframe.execution import task_count
+from drillframe.execution import core_count
 from drillframe.sources.tables import SCHEMAS
 
 KAFKA_SCHEME = "kafka://"
@@ -31,7 +31,7 @@ def read_messages(
     broker and in files for a folder; the rest follows in later batches.
     """
     if source.startswith(KAFKA_SCHEME):
-        options = kafka_options(source, topic, batch_limit, task_count(spark))
+        options = kafka_options(source, topic, batch_limit, core_count(spark))
         return from_kafka_envelope(spark.readStream.format("kafka").options(**options).load())
     messages = read_arriving_rows(spark, source, "rig_messages", batch_limit)
     return messages if topic is None else messages.where(F.col("topic") == topic)
