@@ -12,12 +12,13 @@ def core_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out to all cores before costly work, if it has too few splits to occupy them.
+    """Deal a small scan out evenly to all cores before costly work.
 
-    A large table has enough splits and is returned as it is, without a shuffle.
+    With only a split or so per core, one large row group would hold up all the rest. A large table
+    has splits enough to even that out, and is returned as it is, without a shuffle.
     """
     cores = core_count(rows.sparkSession)
-    if rows.rdd.getNumPartitions() >= cores:
+    if rows.rdd.getNumPartitions() >= 2 * cores:
         return rows
     return rows.repartition(cores, *keys)
 

@@ -1,9 +1,10 @@
 """Euclidean k-means on points whose coordinates are columns."""
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drillframe.execution import cached
-from drillframe.functions.points import nearest_centre
 from drillframe.operators.features import feature_array
 from drillframe.operators.splits import DEFAULT_SEED
 from drillframe.sources.inline import inline_table
@@ -56,10 +56,9 @@ def refine_centres(
     early once no centre moves.
     """
     centres = [tuple(map(float, centre)) for centre in start]
-    nearest = nearest_centre(features, F.col("centres"))["cluster_no"]
     with cached(points.select(*features)) as coordinates:
         for _ in range(iterations):
-            members = coordinates.withColumn("centres", _literal(centres)).groupBy(nearest)
+            members = coordinates.groupBy(_nearest(features, centres)["cluster_no"])
             means = {number: tuple(mean) for number, *mean in members.avg(*features).collect()}
             moved = [means.get(number, centre) for number, centre in enumerate(centres)]
             if moved == centres:
@@ -70,8 +69,8 @@ def refine_centres(
 
 def assign_clusters(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
     """Add the nearest centre's ``cluster_no``, its coordinates and the ``squared_distance``."""
-    coordinates = _literal(centres)
-    return points.withColumn("nearest", nearest_centre(features, coordinates)).select(
+    coordinates = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
+    return points.withColumn("nearest", _nearest(features, centres)).select(
         *points.columns,
         "nearest.cluster_no",
         F.get(coordinates, F.col("nearest.cluster_no")).alias("centre"),
@@ -83,12 +82,9 @@ def assign_sweep(
     points: DataFrame, features: Sequence[str], fits: Mapping[int, Centres]
 ) -> DataFrame:
     """Repeat each point for every ``k``, with its ``cluster_no`` and ``squared_distance``."""
-    centres_by_k = F.map_from_arrays(F.lit(list(fits)), F.array(*map(_literal, fits.values())))
-    return (
-        points.select("*", F.explode(centres_by_k).alias("k", "centres"))
-        .withColumn("nearest", nearest_centre(features, F.col("centres")))
-        .select(*points.columns, "k", "nearest.*")
-    )
+    nearest = F.array(*[_nearest(features, centres) for centres in fits.values()])
+    by_k = F.explode_outer(F.map_from_arrays(F.lit(list(fits)), nearest)).alias("k", "nearest")
+    return points.select("*", by_k).select(*points.columns, "k", "nearest.*")
 
 
 def centre_table(
@@ -133,9 +129,21 @@ def profile_sweep(
     )
 
 
-def _literal(centres: Centres) -> Column:
-    """Hand centres to Spark as one constant, instead of a call for each coordinate."""
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+def _nearest(features: Sequence[str], centres: Centres) -> Column:
+    """Give ``cluster_no`` and ``squared_distance`` of the nearest centre; ties go to the first.
+
+    As a Spark expression, the distances to all centres of a sweep are too large to be compiled,
+    and run dozens of times slower than this.
+    """
+    by_axis = np.reshape(centres, (-1, len(features))).T
+
+    def find(*coordinates: pa.Array) -> pa.Array:
+        pairs = zip(coordinates, by_axis, strict=True)
+        distances = sum((values.to_numpy()[:, None] - along) ** 2 for values, along in pairs)
+        found = [distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)]
+        return pa.StructArray.from_arrays(found, ["cluster_no", "squared_distance"])
+
+    return F.arrow_udf(find, "cluster_no int, squared_distance double")(*features)
 
 
 def _fit(vectors: DataFrame, k: int, seed: int) -> Centres:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drillframe.functions.numbers import steady_mean, steady_variance
-from drillframe.functions.points import squared_distance
 from drillframe.sources.storage import materialize
 
 SUMMARIES_PER_BLOCK = 1_000
@@ -34,7 +33,8 @@ def silhouette_by_cluster(
     )
 
     def mean_distance(summary: Column) -> Column:
-        return squared_distance(features, summary["mean"]) + summary["variance"]
+        offsets = (F.col(name) - summary["mean"][axis] for axis, name in enumerate(features))
+        return sum((offset**2 for offset in offsets), summary["variance"])
 
     def within(summary: Column) -> Column:
         without_itself = F.try_divide(summary["members"], summary["members"] - 1)
