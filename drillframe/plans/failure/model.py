@@ -20,7 +20,7 @@ from drillframe.operators.splits import (
     subset,
 )
 from drillframe.plans.holdout import note_set_aside, score_split_and_new
-from drillframe.plans.welllogs.blocks import RECORD_KEY, xml_blocks
+from drillframe.plans.welllogs.blocks import RECORD_KEY, balanced, xml_blocks
 from drillframe.plans.welllogs.values import wide_values
 from drillframe.sources.runs import Run, new_run
 
@@ -128,5 +128,5 @@ def compare_models(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def score_log_records(files: DataFrame, forest: Classifier) -> DataFrame:
     """Score each record of XML well logs that has a value for all the model's features."""
-    records = wide_values(xml_blocks(files), forest.features).select(*RECORD_KEY, *forest.features)
-    return forest.score(records.dropna())
+    records = wide_values(balanced(xml_blocks(files)), forest.features)
+    return forest.score(records.select(*RECORD_KEY, *forest.features).dropna())

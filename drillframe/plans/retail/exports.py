@@ -12,7 +12,7 @@ from drillframe.functions.numbers import INTEGER_TEXT, NUMBER_TEXT, parse_decima
 from drillframe.functions.text import header_line, matches, record_lines, split_csv_line
 from drillframe.functions.times import parse_clock_time
 from drillframe.operators.counting import count_rows, distinct_values
-from drillframe.operators.reshape import unnest
+from drillframe.operators.reshape import deal_out_arrays, is_large_text, unnest
 from drillframe.plans.retail.lines import LINE_COLUMNS
 from drillframe.sources.csv_files import MISSING_VALUE, read_csv, write_csv
 from drillframe.sources.runs import new_run
@@ -103,18 +103,6 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     The type is the first of ``empty``, ``integer``, ``double``, ``timestamp`` and ``string`` that
     fits every value. The header decides how many columns a file has.
     """
-    records = files.select(
-        "file_path",
-        split_csv_line(header_line(F.col("csv_text"))).alias("names"),
-        record_lines(F.col("csv_text")).alias("lines"),
-    ).withColumn("line", F.explode_outer("lines"))
-    cells = unnest(
-        records.withColumn("fields", split_csv_line(F.col("line"))),
-        "names",
-        "column_no",
-        "column_name",
-    ).withColumn("value", _clean(F.get("fields", F.col("column_no") - 1)))
-
     least, greatest = F.min("kind"), F.max("kind")
     inferred_type = (
         F.when(greatest.isNull(), "empty")
@@ -124,7 +112,8 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        cells.withColumn("kind", _kind(F.col("value")))
+        _cells(files)
+        .withColumn("kind", _kind(F.col("value")))
         .groupBy("file_path", "column_no", "column_name")
         .agg(
             F.count("kind").alias("filled"),
@@ -134,6 +123,24 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
+def _cells(files: DataFrame) -> DataFrame:
+    """Give a row per line and header position; a file without records has one null line."""
+    text = F.col("csv_text")
+    split = files.select(
+        "file_path",
+        is_large_text(text).alias("is_large"),
+        split_csv_line(header_line(text)).alias("names"),
+        record_lines(text).alias("lines"),
+    )
+    records = (
+        deal_out_arrays(split, "lines", F.col("is_large"), "lines_before")
+        .withColumn("line", F.explode_outer("lines"))
+        .withColumn("fields", split_csv_line(F.col("line")))
+    )
+    cells = unnest(records, "names", "column_no", "column_name")
+    return cells.withColumn("value", _clean(F.get("fields", F.col("column_no") - 1)))
+
+
 def _clean(field: Column) -> Column:
     trimmed = F.btrim(field, F.lit(" \t"))
     return F.when(~trimmed.isin("", MISSING_VALUE), trimmed)

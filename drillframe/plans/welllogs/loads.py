@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from drillframe.execution import cached
 from drillframe.plans.welllogs.blocks import (
+    balanced,
     block_statuses,
     csv_blocks,
     overlong_records,
@@ -54,6 +55,6 @@ def load_csv_logs(
 
 def _load(blocks: DataFrame, to_values: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
     with cached(blocks), new_run(blocks.sparkSession, output) as run:
-        values = run.write("values", to_values(blocks))
+        values = run.write("values", to_values(balanced(blocks)))
         run.write("quarantine", overlong_records(blocks))
     return values

@@ -52,4 +52,5 @@ def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue every channel name with its reach, fill and range of values."""
-    return values.channel_catalog(blocks.xml_blocks(read_xml_table(spark, data_dir)))
+    parsed = blocks.xml_blocks(read_xml_table(spark, data_dir))
+    return values.channel_catalog(blocks.balanced(parsed))

@@ -67,18 +67,14 @@ def wide_values(blocks: DataFrame, channels: Sequence[str]) -> DataFrame:
 def channel_catalog(blocks: DataFrame) -> DataFrame:
     """Describe every channel name: the wells and files that have it, its fill and its range.
 
-    Values are first reduced per file, which happens within the task that parsed the file.
+    Values are reduced to a row per file and channel before anything is shuffled.
     """
     # The outer explode keeps the headers of blocks without records.
-    records = accepted(blocks).select(
-        "file_path",
-        "well_id",
-        "width",
-        F.split("header", ",").alias("names"),
-        "records",
-    )
-    records = records.withColumn("record", F.explode_outer("records")).withColumn(
-        "fields", F.when(fits_header(F.col("record")), F.split("record", ","))
+    records = (
+        accepted(blocks)
+        .withColumn("names", F.split("header", ","))
+        .withColumn("record", F.explode_outer("records"))
+        .withColumn("fields", F.when(fits_header(F.col("record")), F.split("record", ",")))
     )
     per_file = (
         _field_per_channel(records)

@@ -36,6 +36,13 @@ def test_logs_are_parsed_once_and_never_shuffled(spark, data_dir, step):
     assert "Exchange" not in plan
 
 
+def test_large_and_small_files_part_before_parsing_and_only_the_large_move(spark, data_dir):
+    parsed = blocks.xml_blocks(read_table(spark, data_dir, "well_log_files"))
+    plan = physical_plan(blocks.balanced(parsed))
+    assert len(re.findall(r"DataFilters: .*octet_length\(xml_text", plan)) == 2
+    assert plan.count("Exchange") == 1
+
+
 def test_a_filter_on_the_well_reaches_the_scan_before_any_parsing(spark, data_dir):
     long = values.long_values(blocks.xml_blocks(read_table(spark, data_dir, "well_log_files")))
     assert "EqualTo(well_id,7)" in physical_plan(long.where("well_id = 7"))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from drillframe.operators import reshape
 from drillframe.plans.welllogs import blocks, convert, loads, queries, series
 from drillframe.sources.runs import current_run
 from tests import plain_logs
@@ -43,6 +44,14 @@ def files(folder):
     return stored_rows(folder, "well_log_files")
 
 
+@pytest.fixture(params=["whole", "in pieces"])
+def large_files(request, monkeypatch):
+    """Run a test as usual, and again with most files counting as large and cut into pieces."""
+    if request.param == "in pieces":
+        monkeypatch.setattr(reshape, "LARGE_TEXT_BYTES", 70)
+        monkeypatch.setattr(reshape, "PIECE_LENGTH", 2)
+
+
 @pytest.fixture
 def tree(files, tmp_path):
     return write_files(tmp_path / "tree", {file["file_path"]: file["xml_text"] for file in files})
@@ -86,6 +95,7 @@ def test_records_and_their_fields(spark, folder, files):
     assert_rows(queries.record_fields(spark, folder), fields)
 
 
+@pytest.mark.usefixtures("large_files")
 def test_long_table(spark, folder, files):
     expected = [
         (*block.key, record_no, channel_no, block.file["well_id"], name, field, number(field))
@@ -96,6 +106,7 @@ def test_long_table(spark, folder, files):
     assert_rows(queries.long_table(spark, folder), expected)
 
 
+@pytest.mark.usefixtures("large_files")
 def test_wide_table(spark, folder, files):
     expected = []
     for block in blocks_of(files):
@@ -108,6 +119,7 @@ def test_wide_table(spark, folder, files):
     assert_rows(queries.wide_table(spark, folder), expected)
 
 
+@pytest.mark.usefixtures("large_files")
 def test_channel_catalog(spark, folder, files):
     parsed, expected = blocks_of(files), []
     for channel in {name for block in parsed for name in block.names}:
