@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from drillframe.functions.numbers import sum_or_zero
-from drillframe.functions.text import name_key
+from drillframe.functions.text import matches
 
 LINE_COLUMNS = (
     "invoice_no",
@@ -46,4 +46,4 @@ def is_cancellation() -> Column:
 
 def is_uk() -> Column:
     """Whether the country is the United Kingdom, ignoring ASCII case and outer spaces."""
-    return name_key(F.col("country")) == "united kingdom"
+    return matches(F.col("country"), "(?i) *United Kingdom *")

@@ -75,9 +75,8 @@ def read_documents(spark: SparkSession, path: str, pattern: str = "*") -> DataFr
 def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> DataFrame:
     """Write column ``content`` to the file below ``folder`` that column ``path`` names.
 
-    Rows without a path write nothing. Returns the rows without their content; the files are
-    written when that result is computed, so store it as their index. A task that is run again
-    skips the files it has already written.
+    Returns the rows without their content. The files are written when that result is computed, so
+    store it as their index. A task that is run again skips the files it has already written.
     """
     folder = create_folder(qualify(rows.sparkSession, folder))
     write = partial(_write_files, folder=folder, path=path, content=content)
@@ -158,8 +157,6 @@ def _write_files(
     file_system, root = locate(folder)
     for batch in batches:
         for name, data in zip(batch[path].to_pylist(), batch[content], strict=True):
-            if name is None:
-                continue
             if ".." in name.split("/"):
                 raise ValueError(f"{name!r} would lie outside {folder}")
             create_file(file_system, f"{root}/{name}", data.as_py())

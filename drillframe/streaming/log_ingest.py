@@ -69,31 +69,23 @@ def read_ingested(spark: SparkSession, output: str, table: str) -> DataFrame:
     return read_batches(spark, output, table, TABLES[table])
 
 
-def summarize_ingest(
-    spark: SparkSession, output: str, register: DataFrame | None = None
-) -> DataFrame:
-    """Count each well's stored files, unused files, records and quarantined records.
-
-    A file's well comes from its path and its time from the file system. Where the sender keeps a
-    ``register`` of ``file_path``, ``well_id`` and ``modified_at``, pass it to use those instead.
-    """
+def read_ingested_files(spark: SparkSession, output: str) -> DataFrame:
+    """List the files ingested so far, with their numbers of rows in the two record tables."""
     files = read_ingested(spark, output, "statuses").where(F.col("block_no") <= 1)
-    if register is not None:
-        registered = register.select("file_path", "well_id", "modified_at")
-        files = files.select("file_path").join(registered, "file_path", "left")
     for table in ("records", "quarantine"):
         stored = read_ingested(spark, output, table).groupBy("file_path")
         files = files.join(stored.agg(F.count("*").alias(table)), "file_path", "left")
-    return (
-        files.fillna(0, ["records", "quarantine"])
-        .groupBy("well_id")
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(F.col("records") == 0).alias("unused_files"),
-            F.sum("records").alias("records"),
-            F.sum("quarantine").alias("quarantined"),
-            F.max("modified_at").alias("last_modified"),
-        )
+    return files.fillna(0, ["records", "quarantine"]).drop("block_no", "status")
+
+
+def summarize_wells(ingested_files: DataFrame) -> DataFrame:
+    """Count each well's files, those that added no record, its records and its quarantined ones."""
+    return ingested_files.groupBy("well_id").agg(
+        F.count("*").alias("files"),
+        F.count_if(F.col("records") == 0).alias("unused_files"),
+        F.sum("records").alias("records"),
+        F.sum("quarantine").alias("quarantined"),
+        F.max("modified_at").alias("last_modified"),
     )
 
 

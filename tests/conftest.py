@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         # A half-hour zone with summer time exposes any reliance on the session's time zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -114,10 +114,10 @@ def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
 
 
 def test_writing_documents_twice_gives_the_same_files(spark, output):
-    rows = inline_table(spark, [("a/b.csv", "ø\r\n"), (None, "-")], "path string, text string")
+    rows = inline_table(spark, [("a/b.csv", "ø\r\n")], "path string, text string")
     written = documents.write_documents(rows, output, "path", "text")
     for _ in range(2):
-        assert_rows(written, [("a/b.csv",), (None,)])
+        assert_rows(written, [("a/b.csv",)])
     files = [path for path in Path(output).rglob("*") if path.is_file()]
     assert [(path.name, path.read_bytes()) for path in files] == [("b.csv", "ø\r\n".encode())]
 

@@ -369,7 +369,7 @@ def test_every_arriving_log_is_ingested_once_however_old_or_empty(spark, landing
     arrive("well-2/empty.xml", "", 20)
     ingest()
 
-    summary = log_ingest.summarize_ingest(spark, output)
+    summary = log_ingest.summarize_wells(log_ingest.read_ingested_files(spark, output))
     assert_rows(summary, [(1, 3, 1, 3, 1, at(60)), (2, 2, 2, 0, 0, at(20))])
     quarantine = log_ingest.read_ingested(spark, output, "quarantine")
     assert_rows(quarantine, [("well-1/a b+.xml", 1, 3, "A,B", "1,2,3")])

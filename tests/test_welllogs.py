@@ -1,13 +1,17 @@
 """The well-log jobs against plain Python, on odd documents and on a whole delivery."""
 
 import csv
+import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from drillframe.operators import reshape
 from drillframe.plans.welllogs import blocks, convert, loads, queries, series
+from drillframe.sources import documents
 from drillframe.sources.runs import current_run
+from drillframe.sources.storage import create_file
 from tests import plain_logs
 from tests.helpers import (
     assert_rows,
@@ -165,6 +169,19 @@ def test_conversion_reports_what_it_left_out_and_a_rerun_replaces_it(spark, tmp_
     assert_rows(current_run(spark, output).read("rejected"), [])
 
 
+def test_conversion_survives_workers_that_die_while_writing(spark, tmp_path, output, monkeypatch):
+    def create_then_die(file_system, path, content):
+        create_file(file_system, path, content)
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    monkeypatch.setattr(documents, "create_file", create_then_die)
+    run = convert.convert_xml_to_csv(spark, write_files(tmp_path / "in", ODD_DOCUMENTS), output)
+    expected = plain_logs.csv_lines(ODD_FILES)
+    assert_rows(convert.read_converted_lines(spark, output), expected)
+    assert_rows(run.read("index").drop("csv_path"), {line[:2] for line in expected})
+
+
 def test_a_single_file_can_be_converted(spark, tmp_path, output):
     tree = write_files(tmp_path / "in", {"a.xml": log_xml("A,B", "1"), "b.xml": log_xml("C", "2")})
     convert.convert_xml_to_csv(spark, f"{tree}/a.xml", output)
