@@ -35,31 +35,20 @@ def find_gaps(rows: DataFrame, keys: Sequence[str], time: str, max_seconds: int)
 
 
 def constant_intervals(
-    rows: DataFrame, keys: Sequence[str], time: str, state: str, max_gap_seconds: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    state: str,
+    max_gap_seconds: int,
+    period_seconds: int = 60,
 ) -> DataFrame:
     """Collapse each key's rows, which must differ in time, into intervals of one state.
 
     An interval ends where the state changes or the gap exceeds ``max_gap_seconds``. Gives the
-    keys, ``started_at``, ``ended_at``, the state and ``samples``.
+    keys, ``started_at``, ``ended_at``, the state and ``samples``. One task meets at most a key's
+    rows of one period, or two rows for each of its periods.
     """
-    period = Window.partitionBy(*keys, "period").orderBy(time)
-    marked = rows.select(
-        *keys, time, state, period_no(F.col(time), max_gap_seconds).alias("period")
-    ).withColumns(
-        {
-            "opens_period": F.lag(time).over(period).isNull(),
-            "closes_period": F.lead(time).over(period).isNull(),
-            "piece": _group_no(F.lag(state).over(period) == F.col(state), period),
-        }
-    )
-    pieces = marked.groupBy(*keys, "period", "piece", state).agg(
-        F.min(time).alias("started_at"),
-        F.max(time).alias("ended_at"),
-        F.count("*").alias("samples"),
-        F.bool_or("opens_period").alias("opens_period"),
-        F.bool_or("closes_period").alias("closes_period"),
-    )
-
+    pieces = _pieces_per_period(rows, keys, time, state, min(period_seconds, max_gap_seconds))
     # Pieces at a period's edge meet in their key's null lane. The others are whole intervals
     # already, and stay apart by period.
     lane = F.when(~F.col("opens_period") & ~F.col("closes_period"), F.col("period"))
@@ -95,6 +84,27 @@ def join_close_spans(
     )
 
 
+def _pieces_per_period(
+    rows: DataFrame, keys: Sequence[str], time: str, state: str, seconds: int
+) -> DataFrame:
+    """Collapse the rows of each period, which is too short to hold a gap, by their state."""
+    period = Window.partitionBy(*keys, "period").orderBy(time)
+    marked = rows.withColumn("period", period_no(F.col(time), seconds)).withColumns(
+        {
+            "opens_period": F.lag(time).over(period).isNull(),
+            "closes_period": F.lead(time).over(period).isNull(),
+            "piece": _group_no(F.lag(state).over(period) == F.col(state), period),
+        }
+    )
+    return marked.groupBy(*keys, "period", "piece", state).agg(
+        F.min(time).alias("started_at"),
+        F.max(time).alias("ended_at"),
+        F.count("*").alias("samples"),
+        F.bool_or("opens_period").alias("opens_period"),
+        F.bool_or("closes_period").alias("closes_period"),
+    )
+
+
 def _group_no(continues: Column, in_order: WindowSpec) -> Column:
     """Number groups of consecutive rows; a row that does not continue a group starts the next."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

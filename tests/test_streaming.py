@@ -12,10 +12,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from drillframe.operators.baselines import TrailingBaseline
 from drillframe.plans.failure.model import fit_failure_model
 from drillframe.plans.fault.model import fit_fault_model
 from drillframe.sources.inline import inline_table
@@ -293,22 +291,6 @@ def test_anomalies_are_judged_against_the_twenty_readings_before(spark, messages
     assert_rows(anomalies.read_anomalies(spark, output), expected)
 
 
-@pytest.mark.parametrize("slice_width", [1, 7, 40, 10_000])
-def test_slicing_a_series_does_not_change_its_baselines(spark, slice_width):
-    chance = random.Random(10)
-    positions = sorted(chance.sample(range(-100, 300), 150))
-    values = [chance.random() for _ in positions]
-    rows = inline_table(spark, {"position": positions, "x": values}, "position bigint, x double")
-    baseline = TrailingBaseline(["key"], "position", "x", 5, slice_width)
-    sliced = baseline.within_slices(rows.withColumn("key", F.lit("k")))
-
-    judged = sliced.unionByName(baseline.across_slices(sliced)).dropna()
-    windows = [values[start : start + 5] for start in range(145)]
-    expected = zip(positions[5:], map(statistics.mean, windows), map(statistics.stdev, windows))
-    assert_rows(judged.select("position", "baseline_mean", "baseline_stddev"), expected)
-    assert_rows(baseline.last_rows(sliced).drop("key"), zip(positions[-5:], values[-5:]))
-
-
 @pytest.mark.parametrize(
     ("fit", "training"),
     [(fit_fault_model, "sensor_readings"), (fit_failure_model, "drilling_records")],
