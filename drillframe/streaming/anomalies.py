@@ -1,6 +1,6 @@
 """Detect standpipe pressure that jumps away from its own recent history, without labels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from drillframe.streaming.sinks import data_folder, read_batches, write_batches
 BASELINE_READINGS = 20
 MAX_DEVIATIONS = 4.0
 
+_PARTITION = ("topic", "partition_no")
 _ANOMALIES = (
     "topic string, partition_no int, msg_offset bigint, msg_time timestamp, spp double, "
     "baseline_mean double, baseline_stddev double"
@@ -29,11 +30,11 @@ def start_anomaly_detection(
     """Append the readings that lie over ``max_deviations`` from the readings just before them.
 
     Readings are ordered by offset within each topic and partition, which is how a broker delivers
-    them; a folder's files must arrive in that order too. Each batch stores, with its anomalies,
-    every partition's last readings as the baseline for the next. Unlike per-key state, this lets
-    many tasks share the readings of one busy partition.
+    them. A folder's files must arrive in that order too, or the job fails. Each batch stores, with
+    its anomalies, every partition's last readings as the baseline for the next. Unlike per-key
+    state, this lets many tasks share the readings of one busy partition.
     """
-    baseline = TrailingBaseline(["topic", "partition_no"], "msg_offset", "spp", baseline_readings)
+    baseline = TrailingBaseline(_PARTITION, "msg_offset", "spp", baseline_readings)
     is_anomaly = (
         F.abs(F.col("spp") - F.col("baseline_mean")) > max_deviations * F.col("baseline_stddev")
     )
@@ -42,7 +43,9 @@ def start_anomaly_detection(
         # The carried readings are too few to have a baseline, so none of them is judged again.
         if previous := find_current_run(batch.sparkSession, data_folder(output)):
             batch = batch.unionByName(previous.read("baselines"), allowMissingColumns=True)
-        with cached(baseline.within_slices(batch).where(is_anomaly | F.col("is_edge"))) as sliced:
+        needed = is_anomaly | F.col("is_edge") | _is_carried()
+        with cached(baseline.within_slices(batch).where(needed)) as sliced:
+            _require_offset_order(sliced)
             judged = sliced.unionByName(baseline.across_slices(sliced))
             run.write("anomalies", judged.where(is_anomaly).drop("is_edge"))
             run.write("baselines", baseline.last_rows(sliced))
@@ -54,3 +57,15 @@ def start_anomaly_detection(
 def read_anomalies(spark: SparkSession, output: str) -> DataFrame:
     """Read the anomalies found so far, each with the baseline it was judged against."""
     return read_batches(spark, output, "anomalies", _ANOMALIES)
+
+
+def _is_carried() -> Column:
+    return F.col("msg_time").isNull()
+
+
+def _require_offset_order(readings: DataFrame) -> None:
+    last_carried = F.max(F.when(_is_carried(), F.col("msg_offset")))
+    first_new = F.min(F.when(~_is_carried(), F.col("msg_offset")))
+    partitions = readings.groupBy(*_PARTITION).agg((first_new <= last_carried).alias("goes_back"))
+    if found := partitions.where("goes_back").first():
+        raise ValueError(f"offsets go back in partition {found.partition_no} of {found.topic}")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from drillframe.functions.numbers import sum_or_zero
 from drillframe.functions.text import decode_utf8
+from drillframe.sources.storage import scratch_folder
 from drillframe.sources.tables import SCHEMAS
 from drillframe.streaming.sinks import append_rows, read_appended_rows, start
 from drillframe.streaming.sources import read_messages
@@ -28,13 +29,14 @@ def start_consumer(
 ) -> StreamingQuery:
     """Append the key and value of each message in one topic, as text, to a sink.
 
-    ``sink`` is an output folder or ``console``. The console saves no progress, so it shows the
-    topic from the earliest offset each time.
+    ``sink`` is an output folder or ``console``. The console shows the first rows of each batch,
+    and starts from the earliest offset each time.
     """
     texts = read_messages(spark, source, topic, batch_limit).select(*_key_and_value())
     if sink != CONSOLE:
         return append_rows(texts, sink, drain)
-    return start(spark, texts.writeStream.format(CONSOLE).option("truncate", False), None, drain)
+    console = texts.writeStream.format(CONSOLE).option("truncate", False)
+    return start(spark, console, scratch_folder(spark, CONSOLE), drain)
 
 
 def read_consumed(spark: SparkSession, output: str) -> DataFrame:

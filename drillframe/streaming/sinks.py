@@ -26,11 +26,10 @@ def data_folder(output: str) -> str:
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, output: str | None, drain: bool
+    spark: SparkSession, writer: DataStreamWriter, output: str, drain: bool
 ) -> StreamingQuery:
-    """Start a stream, saving its progress under ``output`` if there is one."""
-    if output is not None:
-        writer = writer.option("checkpointLocation", f"{output}/progress")
+    """Start a stream that saves its progress under ``output``."""
+    writer = writer.option("checkpointLocation", f"{output}/progress")
     if drain:
         writer = writer.trigger(availableNow=True)
     with _default_settings(spark, _STATE_SETTINGS):

@@ -41,9 +41,8 @@ def read_arriving_rows(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the named table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**file_options(files_per_batch)).parquet(
-        folder
-    )
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**file_options(files_per_batch))
+    return reader.parquet(folder)
 
 
 def file_options(files_per_batch: int | None) -> dict[str, str]:

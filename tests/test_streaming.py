@@ -291,6 +291,17 @@ def test_anomalies_are_judged_against_the_twenty_readings_before(spark, messages
     assert_rows(anomalies.read_anomalies(spark, output), expected)
 
 
+def test_anomaly_detection_refuses_offsets_that_go_back(spark, landing, output):
+    def detect(offsets):
+        deliver(landing, [message(offset, spp=1.0) for offset in offsets])
+        stream = sources.read_messages(spark, landing)
+        anomalies.start_anomaly_detection(stream, output, drain=True).awaitTermination()
+
+    detect(range(0, 100, 2))
+    with pytest.raises(StreamingQueryException, match="offsets go back in partition 0 of a"):
+        detect(range(97, 200, 2))
+
+
 @pytest.mark.parametrize(
     ("fit", "training"),
     [(fit_fault_model, "sensor_readings"), (fit_failure_model, "drilling_records")],
