@@ -14,6 +14,7 @@ from drillframe.functions.numbers import steady_mean, steady_variance
 from drillframe.sources.storage import materialize
 
 SUMMARIES_PER_BLOCK = 1_000
+MAX_BROADCAST_BLOCKS = 100
 
 
 def silhouette_by_cluster(
@@ -31,39 +32,22 @@ def silhouette_by_cluster(
     packed = summaries.groupBy(*by, F.pmod(F.xxhash64(cluster), blocks).alias("block")).agg(
         F.collect_list(F.struct(cluster, "members", "mean", "variance")).alias("summaries")
     )
-
-    def mean_distance(summary: Column) -> Column:
-        offsets = (F.col(name) - summary["mean"][axis] for axis, name in enumerate(features))
-        return sum((offset**2 for offset in offsets), summary["variance"])
-
-    def within(summary: Column) -> Column:
-        without_itself = F.try_divide(summary["members"], summary["members"] - 1)
-        return F.when(summary[cluster] == F.col(cluster), mean_distance(summary) * without_itself)
-
-    def between(summary: Column) -> Column:
-        return F.when(summary[cluster] != F.col(cluster), mean_distance(summary))
-
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     distances = (
         points.select(*by, cluster, *features, every_block)
-        .join(packed, [*by, "block"])
-        .withColumns(
-            {
-                "a": F.array_min(F.transform("summaries", within)),
-                "b": F.array_min(F.transform("summaries", between)),
-                "weight": F.array_contains(F.col("summaries")[cluster], F.col(cluster)).cast("int"),
-            }
-        )
+        .join(F.broadcast(packed) if blocks <= MAX_BROADCAST_BLOCKS else packed, [*by, "block"])
+        .withColumns(_distances_in_block(features, cluster))
     )
     if blocks > 1:
         distances = distances.groupBy(*by, cluster, *features).agg(
             F.min("a").alias("a"), F.min("b").alias("b"), F.sum("weight").alias("weight")
         )
     weighted_score = _score(F.col("a"), F.col("b")) * F.col("weight")
-    return distances.groupBy(*by, cluster).agg(
+    scores = distances.groupBy(*by, cluster).agg(
         F.sum("weight").alias("members"),
         (F.sum(weighted_score) / F.sum("weight")).alias("silhouette"),
     )
+    return materialize(scores)
 
 
 def overall_silhouette() -> Column:
@@ -83,6 +67,27 @@ def _summarize(
     )
 
 
+def _distances_in_block(features: Sequence[str], cluster: str) -> dict[str, Column]:
+    """Give ``a`` and ``b`` as far as a block tells; ``weight`` is 1 in the point's own block."""
+
+    def mean_distance(summary: Column) -> Column:
+        offsets = (F.col(name) - summary["mean"][axis] for axis, name in enumerate(features))
+        return sum((offset**2 for offset in offsets), summary["variance"])
+
+    def within(summary: Column) -> Column:
+        without_itself = F.try_divide(summary["members"], summary["members"] - 1)
+        return F.when(summary[cluster] == F.col(cluster), mean_distance(summary) * without_itself)
+
+    def between(summary: Column) -> Column:
+        return F.when(summary[cluster] != F.col(cluster), mean_distance(summary))
+
+    return {
+        "a": F.array_min(F.transform("summaries", within)),
+        "b": F.array_min(F.transform("summaries", between)),
+        "weight": F.array_contains(F.col("summaries")[cluster], F.col(cluster)).cast("int"),
+    }
+
+
 def _score(a: Column, b: Column) -> Column:
     score = F.when(a.isNull() | (a == b), 0.0).otherwise((b - a) / F.greatest(a, b))
     return F.when(b.isNotNull(), score)

@@ -67,7 +67,7 @@ def segment_silhouettes(lines: DataFrame, ks: Iterable[int] = kmeans.SWEEP) -> D
     fits = kmeans.fit_sweep(points, RFM_POINT, ks)
     assigned = kmeans.assign_sweep(points, RFM_POINT, fits)
     clusters = silhouette_by_cluster(assigned, RFM_POINT, "cluster_no", by=["k"])
-    scores = materialize(clusters.groupBy("k").agg(overall_silhouette().alias("silhouette")))
+    scores = clusters.groupBy("k").agg(overall_silhouette().alias("silhouette"))
     best_k = scores.dropna().agg(F.min_by("k", F.struct(-F.col("silhouette"), "k")))
     return (
         kmeans.centre_table(lines.sparkSession, RFM_POINT, fits)

@@ -101,11 +101,8 @@ def raw_xml_blocks(files: DataFrame) -> DataFrame:
     )
     return (
         files.select(*file_columns, parse_log_xml(F.col("xml_text"))["blocks"].alias("blocks"))
-        .select(
-            *file_columns,
-            F.col("blocks").isNotNull().alias("well_formed"),
-            F.posexplode_outer("blocks").alias("position", "block"),
-        )
+        .withColumn("well_formed", F.col("blocks").isNotNull())
+        .select("*", F.posexplode_outer("blocks").alias("position", "block"))
         .select(
             *file_columns,
             F.coalesce(F.col("position") + 1, F.lit(0)).alias("block_no"),

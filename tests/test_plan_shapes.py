@@ -33,6 +33,7 @@ def test_logs_are_parsed_once_and_never_shuffled(spark, data_dir, step):
     plan = physical_plan(step(blocks.xml_blocks(read_table(spark, data_dir, "well_log_files"))))
     assert plan.count("ArrowEvalPython") == 1
     assert plan.count("array_remove(") <= 1
+    assert not re.search(r"Generate .*, \[[^\]]*blocks#", plan)
     assert "Exchange" not in plan
 
 
