@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from drillframe.execution import spread
 from drillframe.operators.classifiers import Classifier
 from drillframe.operators.counting import SKETCH_BITS
-from drillframe.operators.percentiles import approximate_percentiles, exact_percentiles
+from drillframe.operators.percentiles import percentiles
 from drillframe.operators.responses import Response, response_of
 from drillframe.sources.inline import inline_table
 
@@ -21,9 +21,6 @@ GRID_PERCENTILES = (0.05, 0.95)
 
 Grids = Mapping[str, np.ndarray]
 
-# An estimate is one of the values, and in a small table neighbouring values are percentiles apart.
-_MIN_ROWS_TO_ESTIMATE = 1_000
-
 
 def feature_grids(
     rows: DataFrame, features: Sequence[str], points: int = GRID_POINTS, exact: bool = True
@@ -39,10 +36,7 @@ def feature_grids(
     discrete = [name for name, count in zip(features, distinct, strict=True) if count < points]
     continuous = [name for name in features if name not in discrete]
 
-    if exact or row_count < _MIN_ROWS_TO_ESTIMATE:
-        ends = exact_percentiles(rows, continuous, GRID_PERCENTILES, row_count)
-    else:
-        ends = approximate_percentiles(rows, continuous, GRID_PERCENTILES)
+    ends = percentiles(rows, continuous, GRID_PERCENTILES, row_count, exact)
     grids = {name: np.linspace(low, high, points) for name, (low, high) in ends.items()}
     if discrete:
         sets = rows.agg(*[F.collect_set(F.col(name).cast("double")) for name in discrete]).first()

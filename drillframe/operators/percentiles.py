@@ -1,4 +1,4 @@
-"""Exact percentiles in bounded memory.
+"""Percentiles in bounded memory, exact or estimated.
 
 Spark's ``percentile`` gathers every distinct value in one task. Here a sketch proposes values
 around the wanted rank, exact counts place them, and the search goes on between the two closest.
@@ -7,7 +7,7 @@ Each step takes two scans, moves no rows, and narrows the range some thousandfol
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,14 +50,22 @@ class _Range:
         return _Range(self.column, low, self.high, start, self.stop)
 
 
-def exact_percentiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], row_count: int
+def percentiles(
+    rows: DataFrame,
+    columns: Sequence[str],
+    shares: Sequence[float],
+    row_count: int,
+    exact: bool = True,
 ) -> dict[str, list[float]]:
-    """Interpolate each finite column linearly at the zero-based ranks ``share * (n - 1)``."""
+    """Interpolate each finite column linearly at the zero-based ranks ``share * (n - 1)``.
+
+    Without ``exact`` one scan is enough, and each is right to a hundredth of a percentile.
+    """
+    if not columns:
+        return {}
     positions = [share * (row_count - 1) for share in shares]
-    ranks = {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}
-    whole = {_Range(name, -math.inf, math.inf, 0, row_count): sorted(ranks) for name in columns}
-    values = _values_at(rows, whole)
+    ranks = sorted({side(position) for position in positions for side in (math.floor, math.ceil)})
+    values = (_search if exact else _estimate)(rows, columns, ranks, row_count)
 
     def interpolate(name: str, position: float) -> float:
         below, above = values[name, math.floor(position)], values[name, math.ceil(position)]
@@ -66,22 +74,24 @@ def exact_percentiles(
     return {name: [interpolate(name, position) for position in positions] for name in columns}
 
 
-def approximate_percentiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
-) -> dict[str, list[float]]:
-    """Estimate percentiles in one scan, each to within a hundredth of a percentile."""
-    if not columns:
-        return {}
-    estimates = [
-        F.percentile_approx(F.col(name).cast("double"), list(shares), SKETCH_ACCURACY).alias(name)
-        for name in columns
+def _estimate(
+    rows: DataFrame, columns: Sequence[str], ranks: list[int], row_count: int
+) -> dict[tuple[str, int], float]:
+    shares = [(rank + 0.5) / row_count for rank in ranks]
+    sketches = [
+        F.percentile_approx(F.col(name).cast("double"), shares, SKETCH_ACCURACY) for name in columns
     ]
-    return rows.agg(*estimates).first().asDict()
+    return {
+        (name, rank): value
+        for name, values in zip(columns, rows.agg(*sketches).first(), strict=True)
+        for rank, value in zip(ranks, values, strict=True)
+    }
 
 
-def _values_at(
-    rows: DataFrame, searches: Mapping[_Range, list[int]]
+def _search(
+    rows: DataFrame, columns: Sequence[str], ranks: list[int], row_count: int
 ) -> dict[tuple[str, int], float]:
+    searches = {_Range(name, -math.inf, math.inf, 0, row_count): ranks for name in columns}
     found = {}
     while searches:
         proposed = rows.agg(*[span.proposals(ranks) for span, ranks in searches.items()]).first()

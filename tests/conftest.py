@@ -12,6 +12,7 @@ pytest.register_assert_rewrite("tests.helpers")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         # A half-hour zone with summer time exposes any reliance on the session's time zone.

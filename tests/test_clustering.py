@@ -1,5 +1,8 @@
 """K-means and the silhouette against brute force."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import numpy as np
 import pytest
 
@@ -165,6 +168,28 @@ def test_no_points_give_no_clusters(spark, tmp_path, query):
     assert tuples(query(spark, str(tmp_path))) == []
 
 
+def test_customers_who_are_all_alike_form_one_segment_without_a_silhouette(spark, tmp_path):
+    purchase = {
+        "invoice_no": "1",
+        "stock_code": "A",
+        "quantity": 1,
+        "invoice_date": datetime(2024, 1, 1),
+        "unit_price": Decimal("0.1"),
+    }
+    flaws = [{"customer_id": None}, {"invoice_date": None}, {"quantity": -1}, {"unit_price": 0}]
+    lines = [{**purchase, "customer_id": number} for number in range(17)]
+    lines += [{**purchase, "customer_id": 99, **flaw} for flaw in flaws]
+    folder = store_table(tmp_path, "invoice_lines", lines)
+
+    origin = [0.0, 0.0, 0.0]
+    segments = retail.customer_segments(spark, folder)
+    assert_rows(segments, [(number, *origin, 0, origin, 0.0) for number in range(17)])
+    costs = retail.segment_costs(spark, folder)
+    assert_rows(costs, [(k, 0, *origin, 17, 0.0) for k in kmeans.SWEEP])
+    silhouettes = retail.segment_silhouettes(spark, folder)
+    assert_rows(silhouettes, [(k, 0, *origin, None, False) for k in kmeans.SWEEP])
+
+
 def test_activity_codes_get_the_silhouette_of_all_pairs(spark, small_data_dir):
     rows, points = state_samples(spark, small_data_dir, "rigactivitycode")
     rows = rows.assign(score=plain.silhouettes(points, rows.rigactivitycode))

@@ -1,6 +1,7 @@
 """The failure forest: held-out accuracy, and explanations against scoring every changed row."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from drillframe.sources.runs import current_run
 from drillframe.sources.tables import SCHEMAS, read_table
 from tests import plain_logs
 from tests import plain_models as plain
-from tests.helpers import assert_rows, stored_rows, tuples
+from tests.helpers import INF, NAN, assert_rows, store_table, stored_rows, tuples
 
 POINT = ", ".join(f"{name} double" for name in FEATURES)
 
@@ -219,3 +220,23 @@ def test_a_forest_on_one_class_never_splits_and_is_certain(spark, label):
     assert_rows(feature_importances(spark, stump), ranked)
     dependence = Explainer.of(stump, rows).partial_dependence(rows)
     assert_rows(dependence.select("mean_probability"), [(float(label),)] * 6)
+
+
+def test_the_forest_finds_a_planted_rule_among_odd_records(spark, tmp_path):
+    chance = random.Random(13)
+    usable = [
+        {"spp": spp, "rop": 50, "torque": chance.randrange(9), "mud_weight": chance.random()}
+        | {"failure": int(spp >= 3200)}
+        for spp in chance.choices(range(3000, 3400, 10), k=300)
+    ] * 2
+    flaws = [{"spp": None}, {"mud_weight": NAN}, {"mud_weight": INF}, {"failure": 9}]
+    records = usable + [usable[0] | flaw for flaw in [*flaws, {"failure": None}]]
+    rows = [{"id": number, **record} for number, record in enumerate(records)]
+    folder = store_table(tmp_path, "drilling_records", rows)
+
+    ranked = {row[0]: row[1:] for row in tuples(queries.feature_importance(spark, folder))}
+    assert ranked["spp"] == (pytest.approx(1, abs=0.1), 1, 600)
+    assert ranked["rop"] == (0.0, 4, 600)
+    for feature, _, value, probability in tuples(queries.partial_dependence(spark, folder)):
+        expected = value >= 3200 if feature == "spp" else np.mean([r["failure"] for r in usable])
+        assert probability == pytest.approx(float(expected), abs=0.15)

@@ -1,4 +1,4 @@
-"""Exact percentiles and the grids built on them, against NumPy."""
+"""Percentiles and the grids built on them, against NumPy."""
 
 import numpy as np
 import pytest
@@ -23,11 +23,19 @@ def test_percentiles_are_exact_however_coarse_the_sketch(spark, monkeypatch, siz
         "constant": np.full(size, 0.1),
     }
     shares = [0.0, 0.05, 0.5, 1.0]
-    found = percentiles.exact_percentiles(frame(spark, columns), list(columns), shares, size)
+    found = percentiles.percentiles(frame(spark, columns), list(columns), shares, size)
     for name, values in columns.items():
         assert found[name] == pytest.approx(np.quantile(values, shares), rel=1e-12)
 
 
+@pytest.mark.parametrize(("size", "rank_error"), [(100, 0), (3_000, 0), (200_000, 20)])
+def test_estimates_are_within_a_hundredth_of_a_percentile(spark, size, rank_error):
+    rows = spark.range(size).repartition(5)
+    found = percentiles.percentiles(rows, ["id"], [0.05, 0.95], size, exact=False)
+    expected = [0.05 * (size - 1), 0.95 * (size - 1)]
+    assert found["id"] == pytest.approx(expected, rel=1e-12, abs=rank_error)
+
+
 def test_a_grid_lists_up_to_99_values_and_spaces_out_more(spark):
     columns = {f"has_{count}": np.arange(500.0) % count for count in (1, 99, 100)}
     grids = feature_grids(frame(spark, columns), list(columns))
