@@ -28,7 +28,14 @@ _MODEL_TYPES = {
 # Declaring both classes saves MLlib a pass, and keeps class 1 even where no row has it.
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 _VECTOR = "_model_input"
-_OUTPUTS = {"rawPredictionCol": "", "predictionCol": "", "probabilityCol": "_model_output"}
+_PROBABILITIES = "_model_output"
+# Private names keep MLlib's columns from clashing with those of the rows being scored.
+_COLUMNS = {
+    "featuresCol": _VECTOR,
+    "probabilityCol": _PROBABILITIES,
+    "rawPredictionCol": "_model_margin",
+    "predictionCol": "_model_class",
+}
 
 
 class TrainingDataError(ValueError):
@@ -51,10 +58,12 @@ class Classifier:
         is_usable = first_bad_column(self.features).isNull()
         placeholder = F.lit([0.0] * len(self.features))
         values = F.when(is_usable, feature_array(self.features)).otherwise(placeholder)
-        scored = self.model.transform(rows.withColumn(_VECTOR, array_to_vector(values)), self._io())
-        probability = F.when(is_usable, vector_to_array(F.col(_OUTPUTS["probabilityCol"]))[1])
-        return scored.select(*rows.columns, probability.alias("probability")).withColumn(
-            "prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int")
+        scored = self.model.transform(rows.withColumn(_VECTOR, array_to_vector(values)))
+        probability = F.when(is_usable, vector_to_array(F.col(_PROBABILITIES))[1])
+        return (
+            scored.withColumn("probability", probability)
+            .withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
+            .drop(*_COLUMNS.values())
         )
 
     def save(self, run: Run) -> "Classifier":
@@ -63,9 +72,6 @@ class Classifier:
         run.notes.update(model_type=type(self.model).__name__, features=self.features)
         return replace(self, stored_at=run.path("model"))
 
-    def _io(self) -> dict:
-        return {self.model.getParam(name): column for name, column in _OUTPUTS.items()}
-
 
 def load_classifier(spark: SparkSession, output: str) -> Classifier:
     """Load the model that the current run of a training job stored."""
@@ -79,7 +85,7 @@ def fit_logistic(
 ) -> Classifier:
     """Fit a logistic regression with intercept and no penalty on usable rows."""
     _require_rows(rows, label)
-    estimator = LogisticRegression(featuresCol=_VECTOR, maxIter=max_iterations, tol=1e-10)
+    estimator = LogisticRegression(**_COLUMNS, maxIter=max_iterations, tol=1e-10)
     model = estimator.fit(_training_rows(rows, features, label))
     # MLlib answers a single class with an infinite intercept instead of an error.
     if math.isinf(model.intercept):
@@ -104,7 +110,7 @@ def fit_forest(
     Every level costs a pass over the rows, and splits fall on ``max_bins`` quantiles of a feature.
     """
     estimator = RandomForestClassifier(
-        featuresCol=_VECTOR,
+        **_COLUMNS,
         numTrees=trees,
         maxDepth=max_depth,
         maxBins=max_bins,

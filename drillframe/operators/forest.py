@@ -1,7 +1,6 @@
 """Look inside a fitted random forest."""
 
 import math
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +58,8 @@ def forest_nodes(spark: SparkSession, forest: Classifier) -> DataFrame:
         )
     )
     schema = StructType(nodes.schema.fields + StructType.fromDDL(_PATH_COLUMNS).fields)
-    trace = partial(_trace_paths, forest.features)
-    return nodes.groupBy("tree_no").applyInArrow(lambda tree: trace(tree), schema)
+    features = forest.features
+    return nodes.groupBy("tree_no").applyInArrow(lambda tree: _trace_paths(features, tree), schema)
 
 
 def _trace_paths(features: tuple[str, ...], tree: pa.Table) -> pa.Table:

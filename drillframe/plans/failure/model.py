@@ -121,7 +121,7 @@ def compare_models(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     }
     test = spread(subset(split, TEST)).withColumn("majority", F.lit(majority_class(train, LABEL)))
     for name, classifier in classifiers.items():
-        test = classifier.score(test).withColumnRenamed("prediction", name).drop("probability")
+        test = classifier.score(test).withColumnRenamed("prediction", name)
     predictions = test.unpivot(LABEL, [*classifiers, "majority"], "model", "prediction")
     return confusion_counts(predictions, LABEL, by=["model"])
 

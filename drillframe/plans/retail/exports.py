@@ -87,7 +87,7 @@ def load_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
         transactions = stored.drop("unreadable")
         run.write("preview", transactions.limit(PREVIEW_ROWS))
         run.notes["row_count"] = transactions.count()
-    log.info("loaded %d transactions into %s", run.notes["row_count"], run.path("transactions"))
+    log.info("loaded %d transactions", run.notes["row_count"])
     return transactions
 
 

@@ -41,7 +41,8 @@ def wide_values(blocks: DataFrame, channels: Sequence[str]) -> DataFrame:
     """
     columns = [column_name(channel) for channel in channels]
     fixed = [*RECORD_KEY, "well_id"]
-    if len({*columns, *fixed, "sample_time"}) <= len(columns) + len(fixed):
+    names = [*fixed, "sample_time", *columns]
+    if len(set(names)) < len(names):
         raise ValueError(f"the channels {list(channels)} do not give distinct column names")
 
     wanted = F.transform(F.lit([TIME_CHANNEL, *channels]), name_key)

@@ -7,6 +7,7 @@ earlier output in force, and no job has to delete anything at a path that it was
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ from drillframe.sources.storage import (
 
 COMPLETE_MARK = "_COMPLETE.json"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Run:
@@ -70,6 +73,7 @@ def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
     folder = create_folder(run_folder(output, run.number))
     yield run
     create_file(*locate(f"{folder}/{COMPLETE_MARK}"), json.dumps(run.notes).encode())
+    log.info("completed %s", folder)
 
 
 def complete_runs(spark: SparkSession, output: str) -> Iterator[Run]:
