@@ -78,7 +78,7 @@ def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> Da
     Returns the rows without their content. The files are written when that result is computed, so
     store it as their index. A task that is run again skips the files it has already written.
     """
-    folder = create_folder(qualify(rows.sparkSession, folder))
+    folder = create_folder(rows.sparkSession, folder)
     write = partial(_write_files, folder=folder, path=path, content=content)
     return rows.withColumn(content, F.col(content).cast("binary")).mapInArrow(
         write, rows.drop(content).schema

@@ -2,8 +2,9 @@
 
 An output folder holds numbered runs: ``run-000001``, ``run-000002`` and so on. A job writes all
 its tables into a new run and marks it complete at the very end. The last complete run is the
-job's output. So readers never see half a result or a mix of two, a job that fails leaves the
-earlier output in force, and no job has to delete anything at a path that it was given.
+job's output, and the file ``_CURRENT`` names it for readers in any language. So readers never see
+half a result or a mix of two, a job that fails leaves the earlier output in force, and no job has
+to delete anything at a path that it was given.
 """
 
 import json
@@ -13,20 +14,22 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
 from drillframe.sources.storage import (
-    create_file,
     create_folder,
     exists,
-    locate,
+    list_folder,
     qualify,
-    read_file,
+    read_note,
+    write_note,
     write_table,
 )
 
 COMPLETE_MARK = "_COMPLETE.json"
+CURRENT_POINTER = "_CURRENT"
+
+_RUN_NAME = re.compile(r"run-(\d{6,})\n?")
 
 log = logging.getLogger(__name__)
 
@@ -69,21 +72,20 @@ def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
     An output folder takes one writer at a time.
     """
     output = qualify(spark, output)
-    run = Run(spark, output, max(_run_numbers(output), default=0) + 1)
-    folder = create_folder(run_folder(output, run.number))
+    run = Run(spark, output, _last_started(spark, output) + 1)
+    folder = create_folder(spark, run_folder(output, run.number))
     yield run
-    create_file(*locate(f"{folder}/{COMPLETE_MARK}"), json.dumps(run.notes).encode())
+    write_note(spark, run.path(COMPLETE_MARK), json.dumps(run.notes))
+    write_note(spark, f"{output}/{CURRENT_POINTER}", folder.rpartition("/")[2] + "\n")
     log.info("completed %s", folder)
 
 
 def complete_runs(spark: SparkSession, output: str) -> Iterator[Run]:
     """Go through the complete runs, newest first."""
     output = qualify(spark, output)
-    file_system, root = locate(output)
-    for number in sorted(_run_numbers(output), reverse=True):
-        mark = f"{run_folder(root, number)}/{COMPLETE_MARK}"
-        if exists(file_system, mark):
-            yield Run(spark, output, number, json.loads(read_file(file_system, mark)))
+    for number in range(_last_started(spark, output), 0, -1):
+        if notes := read_note(spark, f"{run_folder(output, number)}/{COMPLETE_MARK}"):
+            yield Run(spark, output, number, json.loads(notes))
 
 
 def find_current_run(spark: SparkSession, output: str) -> Run | None:
@@ -108,13 +110,19 @@ def superseded_runs(spark: SparkSession, output: str) -> list[str]:
         needed = set(current.notes.get("partitions", {}).values())
     return [
         run_folder(current.output, number)
-        for number in sorted(_run_numbers(current.output))
+        for number in sorted(_run_numbers(spark, output))
         if number < current.number and number not in needed
     ]
 
 
-def _run_numbers(output: str) -> list[int]:
-    file_system, root = locate(output)
-    entries = file_system.get_file_info(FileSelector(root, allow_not_found=True))
-    names = (re.fullmatch(r"run-(\d+)", entry.base_name) for entry in entries)
-    return [int(name[1]) for name in names if name]
+def _last_started(spark: SparkSession, output: str) -> int:
+    """Count on from the pointer, so that the cost does not grow with the number of past runs."""
+    named = _RUN_NAME.fullmatch(read_note(spark, f"{output}/{CURRENT_POINTER}") or "")
+    number = int(named[1]) if named else max(_run_numbers(spark, output), default=0)
+    while exists(spark, run_folder(output, number + 1)):
+        number += 1
+    return number
+
+
+def _run_numbers(spark: SparkSession, output: str) -> list[int]:
+    return [int(name[1]) for name in map(_RUN_NAME.fullmatch, list_folder(spark, output)) if name]

@@ -1,4 +1,9 @@
-"""Paths on shared storage, and the scratch space of a job."""
+"""Paths on shared storage, and the scratch space of a job.
+
+Functions that take the session go through Hadoop's file systems, with the same schemes, endpoints
+and credentials as Spark's own reads and writes. Those that take an Arrow file system are for tasks
+that handle whole documents, where there is no session.
+"""
 
 import re
 import tempfile
@@ -6,6 +11,7 @@ import uuid
 from functools import cache
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +21,62 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Spell a path out with its scheme, as Spark resolves it, so that tasks find the same place."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system.makeQualified(hadoop_path).toString()
+    file_system, located = _hadoop(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at the path."""
+    file_system, located = _hadoop(spark, path)
+    return file_system.exists(located)
+
+
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and its parents where they are missing, and return its qualified path."""
+    file_system, located = _hadoop(spark, path)
+    if not file_system.mkdirs(located):
+        raise OSError(f"cannot create {path}")
+    return file_system.makeQualified(located).toString()
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Name what lies directly in a folder; a missing folder holds nothing."""
+    file_system, located = _hadoop(spark, path)
+    if not file_system.exists(located):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(located)]
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Add up the sizes of the files below a path."""
+    file_system, located = _hadoop(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """Read a small text file, if there is one."""
+    file_system, located = _hadoop(spark, path)
+    if not file_system.exists(located):
+        return None
+    stream = file_system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file. A new one appears whole; one that exists is written in place."""
+    file_system, located = _hadoop(spark, path)
+    is_new = not file_system.exists(located)
+    draft = located.suffix(f".{uuid.uuid4().hex}.draft") if is_new else located
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if is_new and not file_system.rename(draft, located):
+        raise OSError(f"cannot create {path}")
 
 
 def locate(qualified_path: str) -> tuple[FileSystem, str]:
@@ -29,27 +88,15 @@ def locate(qualified_path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
-def exists(file_system: FileSystem, path: str) -> bool:
-    """Tell whether there is a file or folder at the path."""
-    return file_system.get_file_info(path).type != FileType.NotFound
-
-
 def read_file(file_system: FileSystem, path: str) -> bytes:
     """Read a file's bytes as they are stored."""
     with file_system.open_input_file(path) as stream:
         return stream.read()
 
 
-def create_folder(qualified_path: str) -> str:
-    """Create a folder and its parents where they are missing, and return its path."""
-    file_system, path = locate(qualified_path)
-    file_system.create_dir(path)
-    return qualified_path
-
-
 def create_file(file_system: FileSystem, path: str, content: bytes) -> None:
     """Create a file so that it appears whole or not at all; one that exists is left as it is."""
-    if exists(file_system, path):
+    if file_system.get_file_info(path).type != FileType.NotFound:
         return
     folder = path.rpartition("/")[0]
     file_system.create_dir(folder)
@@ -59,11 +106,11 @@ def create_file(file_system: FileSystem, path: str, content: bytes) -> None:
     file_system.move(draft, path)
 
 
-def scanned_file_path(spark: SparkSession, folder: str) -> Column:
+def scanned_file_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
     """Give the path, relative to ``folder``, of the file that Spark read a row from."""
     prefix = qualify(spark, folder).rstrip("/") + "/"
     steps = len(re.findall("/+", prefix))
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{steps}}}", "")
+    encoded = F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{steps}}}", "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
@@ -88,6 +135,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 @cache
 def _single_machine_scratch() -> str:
     return "file:" + tempfile.mkdtemp(prefix="drillframe-")
