@@ -18,8 +18,8 @@ from drillframe.llm.texts import SPACE, portions
 
 Encoder = Callable[[pa.Array], pa.LargeListArray]
 
-# How much text to hand to an encoder at once.
-ENCODE_BYTES = 16 << 20
+# How much text to hand to an encoder at once; it needs some twenty times as much memory.
+ENCODE_BYTES = 6 << 20
 # The library keeps about a hundred bytes for every token of a call.
 _CALL_BYTES = 256 << 10
 _WORDS_PER_CALL = 256
@@ -118,6 +118,13 @@ def _by_distinct_words(tokenizer: Tokenizer, encode: Encoder) -> Encoder:
     def starts_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
         return (data[at] == SPACE) & is_visible[data[at - 1]]
 
+    def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data == SPACE)
+        is_cut[spaces] = starts_word(data, spaces)
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
     def encode_words(words: pa.Array) -> pa.LargeListArray:
         data, bounds = _bytes_and_bounds(words)
         inner = bounds[1:-1]
@@ -128,12 +135,10 @@ def _by_distinct_words(tokenizer: Tokenizer, encode: Encoder) -> Encoder:
 
     def encode_texts(texts: pa.Array) -> pa.LargeListArray:
         data, bounds = _bytes_and_bounds(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data == SPACE)
-        is_cut[spaces] = starts_word(data, spaces)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = word_cuts(data, bounds)
         words = _cut(data, cuts).dictionary_encode()
+        # Arrow would keep the hash table's memory, of which NumPy and the tokenizer get nothing.
+        pa.default_memory_pool().release_unused()
         ids = encode_words(words.dictionary).take(words.indices)
         text_starts = ids.offsets.take(np.searchsorted(cuts, bounds))
         return pa.LargeListArray.from_arrays(text_starts, ids.values)
