@@ -1,6 +1,6 @@
 """Control how rows are spread over tasks, and keep them for reuse."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,17 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Give the session's number of partitions, for a shuffle that must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out evenly to all cores before costly work.
 
     With only a split or so per core, one large row group would hold up all the rest. A large table
-    has splits enough to even that out, and is returned as it is, without a shuffle.
+    has splits enough to even that out, and is returned as it is, without a shuffle. Use it only
+    before work whose result does not depend on how the rows are divided.
     """
     cores = core_count(rows.sparkSession)
     if rows.rdd.getNumPartitions() >= 2 * cores:
@@ -33,3 +39,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of a block, the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

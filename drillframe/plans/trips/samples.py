@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drillframe.functions.numbers import finite_or_null
-from drillframe.functions.times import DAY, period_no
 from drillframe.operators.latest import latest_per_key
 from drillframe.sources.merged_table import MergedTable
 
-DEFAULT_PARTITION_DAYS = 14
-
 _SAMPLE_KEY = ("well_id", "sample_time")
 _PRECEDENCE = ("loaded_at", "sample_id")
 
@@ -27,25 +24,13 @@ def current_values(samples: DataFrame, *channels: str) -> DataFrame:
     )
 
 
-def upsert_samples(
-    load: DataFrame, folder: str, partition_days: int = DEFAULT_PARTITION_DAYS
-) -> None:
+def upsert_samples(load: DataFrame, folder: str) -> None:
     """Merge a load into the tables ``samples`` and, without a sample time, ``quarantine``.
 
     Loads may come in any order, and applying one again changes neither table, so a load that
-    stopped halfway is simply run again. Only the periods of ``partition_days`` that the load
-    touches are rewritten. Read the tables with ``read_merged_table``.
+    stopped halfway is simply run again. A late row costs no more than any other. Read the tables
+    with ``read_merged_table``.
     """
     has_time = F.col("sample_time").isNotNull()
-    MergedTable(
-        f"{folder}/samples",
-        layout=f"{partition_days} days of sample time",
-        partition=period_no(F.col("sample_time"), partition_days * DAY),
-        combine=current_samples,
-    ).merge(load.where(has_time))
-    MergedTable(
-        f"{folder}/quarantine",
-        layout=f"{partition_days} days of load time",
-        partition=period_no(F.col("loaded_at"), partition_days * DAY),
-        combine=lambda rows: latest_per_key(rows, _PRECEDENCE, ["well_id"]),
-    ).merge(load.where(~has_time))
+    MergedTable(f"{folder}/samples", _SAMPLE_KEY, _PRECEDENCE).merge(load.where(has_time))
+    MergedTable(f"{folder}/quarantine", _PRECEDENCE, ["well_id"]).merge(load.where(~has_time))

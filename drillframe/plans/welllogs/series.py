@@ -1,35 +1,24 @@
 """Merge the overlapping numbered files of each log into one stored series."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillframe.execution import cached, core_count
-from drillframe.operators.latest import latest_per_key
 from drillframe.plans.welllogs.blocks import fitting_records, xml_blocks
 from drillframe.sources.merged_table import MergedTable, read_merged_table
-from drillframe.sources.runs import find_current_run
 
 _SERIES_KEY = ("log_folder", "header", "index_value")
 _PRECEDENCE = ("modified_at", "file_path", "block_no", "record_no")
 
 
-def merge_log_files(files: DataFrame, folder: str, buckets: int | None = None) -> None:
+def merge_log_files(files: DataFrame, folder: str) -> None:
     """Upsert a delivery of XML files into the series stored in ``folder``.
 
     A log is the folder that its files lie in, and a record is known by its header and its first
     field. The most recently modified file wins, then the greatest path, then the last record in
     the document. So deliveries may come in any order, or twice.
 
-    Logs are hashed into ``buckets`` partitions, and only those that a delivery touches are
-    rewritten, so choose several times as many as a delivery has logs. The first delivery fixes
-    their number, which by default grows with the cluster.
+    A delivery is appended, so its cost does not grow with the stored history.
     """
-    spark = files.sparkSession
-    if buckets is None:
-        stored = find_current_run(spark, folder)
-        buckets = stored.notes["buckets"] if stored else core_count(spark)
     logs = files.withColumn("log_folder", F.regexp_extract("file_path", r"(?s)\A(.*)/", 1))
     records = (
         fitting_records(xml_blocks(logs))
@@ -37,14 +26,7 @@ def merge_log_files(files: DataFrame, folder: str, buckets: int | None = None) -
         .where(F.col("index_value") != "")
         .select(*_SERIES_KEY, "record", *_PRECEDENCE)
     )
-    table = MergedTable(
-        folder,
-        layout=f"{buckets} buckets of logs",
-        partition=F.pmod(F.xxhash64("log_folder"), buckets),
-        combine=partial(latest_per_key, keys=_SERIES_KEY, order=_PRECEDENCE),
-    )
-    with cached(records):
-        table.merge(records, {"buckets": buckets})
+    MergedTable(folder, _SERIES_KEY, _PRECEDENCE).merge(records)
 
 
 def read_log_series(spark: SparkSession, folder: str) -> DataFrame:

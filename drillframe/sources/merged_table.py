@@ -1,78 +1,66 @@
-"""A Parquet table that takes upserts, rewriting only the partitions that a load touches."""
+"""A Parquet table that takes upserts at a cost that follows the load, not the stored history.
 
-from collections.abc import Callable, Iterable, Mapping
+A load appends its own winners, and readers keep the newest version of each key. Once there are
+many such parts, the recent ones are rewritten as one. An older part joins in only when the newer
+ones have grown to its size, so a row is rewritten about once each time the table doubles.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from drillframe.operators.latest import latest_per_key
 from drillframe.sources.runs import Run, current_run, find_current_run, new_run, run_folder
+from drillframe.sources.storage import stored_bytes
 
-MAX_PARTITIONS = 100_000
+MAX_PARTS = 32
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table and the rule by which new rows are merged into it.
-
-    Each merge is one run of ``folder``. It writes the touched partitions anew and notes, for every
-    partition, which run holds its current rows. A merge that stops halfway changes nothing.
+    """A stored table with one current row for each value of ``keys``: the greatest in ``order``.
 
-    Attributes:
-        folder: Where the table is stored.
-        layout: Names the partitioning, so that a table is never continued with another one.
-        partition: A whole number computed from the key, the same for all versions of a row.
-        combine: Reduces stored and new rows together to one row per key.
+    Each merge is one run of ``folder``, so a merge that stops halfway changes nothing.
     """
 
     folder: str
-    layout: str
-    partition: Column
-    combine: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    order: Sequence[str]
 
     def merge(self, changes: DataFrame, notes: Mapping | None = None) -> None:
-        """Merge new rows into the table, storing ``notes`` with the same commit.
-
-        ``changes`` is read twice, first for its partitions, so cache it if it is costly to compute.
-        """
+        """Merge new rows into the table, storing ``notes`` with the same commit."""
         spark = changes.sparkSession
+        rule = {"keys": list(self.keys), "order": list(self.order)}
         previous = find_current_run(spark, self.folder)
-        if previous and previous.notes.get("layout") != self.layout:
-            stored = previous.notes.get("layout")
-            raise ValueError(f"{self.folder} is partitioned by {stored}, not by {self.layout}")
+        if previous and previous.notes.get("rule") != rule:
+            raise ValueError(f"{self.folder} is merged by {previous.notes.get('rule')}, not {rule}")
+        parts, sizes = (previous.parts, previous.notes["sizes"]) if previous else ([], [])
+        kept = _parts_to_keep(sizes)
+        if kept < len(parts):
+            changes = changes.unionByName(_read(previous, parts[kept:]))
         with new_run(spark, self.folder) as run:
-            touched = self._partitions_of(changes)
-            rows = changes.unionByName(_read(previous, touched)) if previous else changes
-            merged = self.combine(rows)
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            placed = merged.withColumn("part", self.partition).hint("rebalance", "part")
-            placed.write.partitionBy("part").parquet(run.path("rows"))
-            holders = previous.notes["partitions"] if previous else {}
-            run.notes.update(
-                notes or {},
-                layout=self.layout,
-                schema=merged.schema.jsonValue(),
-                partitions={**holders, **dict.fromkeys(touched, run.number)},
-            )
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        found = rows.select(self.partition).distinct().orderBy(1).take(MAX_PARTITIONS + 1)
-        if len(found) > MAX_PARTITIONS:
-            raise ValueError(f"{self.layout} gives over {MAX_PARTITIONS} partitions; use fewer")
-        return [str(partition) for (partition,) in found]
+            stored = run.write("rows", latest_per_key(changes, **rule))
+            run.build_on(parts[:kept])
+            sizes = [*sizes[:kept], stored_bytes(spark, run.path("rows"))]
+            run.notes.update(notes or {}, rule=rule, schema=stored.schema.jsonValue(), sizes=sizes)
 
 
 def read_merged_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the table as its last complete merge left it."""
+    """Read the table as its last complete merge left it; filters on the keys reach the files."""
     run = current_run(spark, folder)
-    return _read(run, run.notes["partitions"])
+    versions = _read(run, run.parts)
+    return versions if len(run.parts) == 1 else latest_per_key(versions, **run.notes["rule"])
+
+
+def _parts_to_keep(sizes: Sequence[int]) -> int:
+    if len(sizes) < MAX_PARTS:
+        return len(sizes)
+    outgrown = (number for number, size in enumerate(sizes) if size <= sum(sizes[number + 1 :]))
+    return next(outgrown, len(sizes) - 1)
 
 
-def _read(run: Run, partitions: Iterable[str]) -> DataFrame:
-    holders = run.notes["partitions"]
-    paths = [
-        f"{run_folder(run.output, holders[partition])}/rows/part={partition}"
-        for partition in partitions
-        if partition in holders
-    ]
+def _read(run: Run, parts: Sequence[int]) -> DataFrame:
+    paths = [f"{run_folder(run.output, number)}/rows" for number in parts]
     return run.spark.read.schema(StructType.fromJson(run.notes["schema"])).parquet(*paths)

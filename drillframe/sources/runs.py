@@ -10,12 +10,14 @@ to delete anything at a path that it was given.
 import json
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from drillframe.execution import default_settings
 from drillframe.sources.storage import (
     create_folder,
     exists,
@@ -30,17 +32,14 @@ COMPLETE_MARK = "_COMPLETE.json"
 CURRENT_POINTER = "_CURRENT"
 
 _RUN_NAME = re.compile(r"run-(\d{6,})\n?")
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass
 class Run:
-    """One run of a job: a folder of tables, and notes that are stored when it completes.
-
-    Two notes say that a run builds on earlier ones instead of replacing them: ``appends`` keeps
-    all of them, and ``partitions`` maps each partition of a table to the run that holds it.
-    """
+    """One run of a job: a folder of tables, and notes that are stored when it completes."""
 
     spark: SparkSession
     output: str
@@ -55,10 +54,41 @@ class Run:
         """Write a Parquet table and return it as stored."""
         return write_table(rows, self.path(name))
 
+    def write_together(self, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> None:
+        """Write several tables, each with its given columns, in one pass over costly rows.
+
+        The column ``table`` says where a row belongs, and it goes to ``tables/table=<name>``.
+        """
+        # With a file open for each table, a task does not have to sort its rows by table.
+        with default_settings(self.spark, {_OPEN_FILES: str(len(tables) + 1)}):
+            rows.write.partitionBy("table").parquet(self.path("tables"))
+        for name, columns in tables.items():
+            create_folder(self.spark, self.path(f"tables/table={name}"))
+            self.notes.setdefault("tables", {})[name] = rows.select(*columns).schema.jsonValue()
+
     def read(self, name: str) -> DataFrame:
         """Read a Parquet table of this run."""
+        if schema := self.notes.get("tables", {}).get(name):
+            reader = self.spark.read.schema(StructType.fromJson(schema))
+            return reader.parquet(self.path(f"tables/table={name}"))
         return self.spark.read.parquet(self.path(name))
 
+    def build_on(self, earlier: Sequence[int]) -> None:
+        """Note that this run adds to those earlier ones instead of replacing them."""
+        spans: list[list[int]] = []
+        for number in earlier:
+            if spans and spans[-1][1] == number:
+                spans[-1][1] += 1
+            else:
+                spans.append([number, number + 1])
+        self.notes["builds_on"] = spans
+
+    @property
+    def parts(self) -> list[int]:
+        """Number the runs that make up this output, oldest first and this one last."""
+        spans = self.notes.get("builds_on", [])
+        return [*(number for span in spans for number in range(*span)), self.number]
+
 
 def run_folder(output: str, number: int) -> str:
     """Locate a run by its number."""
@@ -80,17 +110,13 @@ def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
     log.info("completed %s", folder)
 
 
-def complete_runs(spark: SparkSession, output: str) -> Iterator[Run]:
-    """Go through the complete runs, newest first."""
+def find_current_run(spark: SparkSession, output: str) -> Run | None:
+    """Give the last complete run, if there is one."""
     output = qualify(spark, output)
     for number in range(_last_started(spark, output), 0, -1):
         if notes := read_note(spark, f"{run_folder(output, number)}/{COMPLETE_MARK}"):
-            yield Run(spark, output, number, json.loads(notes))
-
-
-def find_current_run(spark: SparkSession, output: str) -> Run | None:
-    """Give the last complete run, if there is one."""
-    return next(complete_runs(spark, output), None)
+            return Run(spark, output, number, json.loads(notes))
+    return None
 
 
 def current_run(spark: SparkSession, output: str) -> Run:
@@ -104,10 +130,7 @@ def current_run(spark: SparkSession, output: str) -> Run:
 def superseded_runs(spark: SparkSession, output: str) -> list[str]:
     """List the earlier runs that the current output does not draw on, and that may be removed."""
     current = current_run(spark, output)
-    if current.notes.get("appends"):
-        needed = {run.number for run in complete_runs(spark, output)}
-    else:
-        needed = set(current.notes.get("partitions", {}).values())
+    needed = set(current.parts)
     return [
         run_folder(current.output, number)
         for number in sorted(_run_numbers(spark, output))

@@ -1,5 +1,7 @@
 """Detect standpipe pressure that jumps away from its own recent history, without labels."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from drillframe.execution import cached
 from drillframe.operators.baselines import TrailingBaseline
 from drillframe.sources.runs import Run, find_current_run
+from drillframe.sources.storage import create_folder
 from drillframe.streaming.readings import MESSAGE_KEY, readings_with
 from drillframe.streaming.sinks import data_folder, read_batches, write_batches
 
@@ -14,10 +17,10 @@ BASELINE_READINGS = 20
 MAX_DEVIATIONS = 4.0
 
 _PARTITION = ("topic", "partition_no")
-_ANOMALIES = (
-    "topic string, partition_no int, msg_offset bigint, msg_time timestamp, spp double, "
-    "baseline_mean double, baseline_stddev double"
-)
+_READINGS = "topic string, partition_no int, msg_offset bigint, msg_time timestamp, spp double"
+_ANOMALIES = f"{_READINGS}, baseline_mean double, baseline_stddev double"
+
+log = logging.getLogger(__name__)
 
 
 def start_anomaly_detection(
@@ -30,25 +33,40 @@ def start_anomaly_detection(
     """Append the readings that lie over ``max_deviations`` from the readings just before them.
 
     Readings are ordered by offset within each topic and partition, which is how a broker delivers
-    them. A folder's files must arrive in that order too, or the job fails. Each batch stores, with
-    its anomalies, every partition's last readings as the baseline for the next. Unlike per-key
-    state, this lets many tasks share the readings of one busy partition.
+    them. If a folder's files bring offsets that an earlier batch has passed, those readings go to
+    a quarantine with a warning, and the job goes on. Each batch stores, with its anomalies, every
+    partition's last readings as the baseline for the next. Unlike per-key state, this lets many
+    tasks share the readings of one busy partition.
     """
     baseline = TrailingBaseline(_PARTITION, "msg_offset", "spp", baseline_readings)
     is_anomaly = (
         F.abs(F.col("spp") - F.col("baseline_mean")) > max_deviations * F.col("baseline_stddev")
     )
 
-    def detect(batch: DataFrame, run: Run) -> None:
+    def sliced_readings(readings: DataFrame, carried: DataFrame) -> DataFrame:
         # The carried readings are too few to have a baseline, so none of them is judged again.
-        if previous := find_current_run(batch.sparkSession, data_folder(output)):
-            batch = batch.unionByName(previous.read("baselines"), allowMissingColumns=True)
-        needed = is_anomaly | F.col("is_edge") | _is_carried()
-        with cached(baseline.within_slices(batch).where(needed)) as sliced:
-            _require_offset_order(sliced)
-            judged = sliced.unionByName(baseline.across_slices(sliced))
-            run.write("anomalies", judged.where(is_anomaly).drop("is_edge"))
-            run.write("baselines", baseline.last_rows(sliced))
+        sliced = baseline.within_slices(readings.unionByName(carried, allowMissingColumns=True))
+        return sliced.where(is_anomaly | F.col("is_edge") | _is_carried())
+
+    def store(sliced: DataFrame, run: Run) -> None:
+        judged = sliced.unionByName(baseline.across_slices(sliced))
+        run.write("anomalies", judged.where(is_anomaly).drop("is_edge"))
+        run.write("baselines", baseline.last_rows(sliced))
+
+    def detect(batch: DataFrame, run: Run) -> None:
+        previous = find_current_run(run.spark, run.output)
+        carried = previous.read("baselines") if previous else batch.limit(0)
+        with cached(sliced_readings(batch, carried)) as sliced:
+            if not _goes_back(sliced):
+                create_folder(run.spark, run.path("quarantine"))
+                return store(sliced, run)
+        reached = carried.groupBy(*_PARTITION).agg(F.max("msg_offset").alias("reached"))
+        placed = batch.join(reached, list(_PARTITION), "left")
+        is_behind = (F.col("msg_offset") <= F.col("reached")).eqNullSafe(True)
+        behind = run.write("quarantine", placed.where(is_behind).drop("reached"))
+        log.warning("quarantined %d readings whose offsets were already passed", behind.count())
+        with cached(sliced_readings(placed.where(~is_behind).drop("reached"), carried)) as sliced:
+            return store(sliced, run)
 
     readings = readings_with(messages, ["spp"]).select(*MESSAGE_KEY, "msg_time", "spp")
     return write_batches(readings, detect, output, drain)
@@ -59,13 +77,17 @@ def read_anomalies(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, output, "anomalies", _ANOMALIES)
 
 
+def read_out_of_order(spark: SparkSession, output: str) -> DataFrame:
+    """Read the quarantined readings; to have them judged, run the job again into a new output."""
+    return read_batches(spark, output, "quarantine", _READINGS)
+
+
 def _is_carried() -> Column:
     return F.col("msg_time").isNull()
 
 
-def _require_offset_order(readings: DataFrame) -> None:
+def _goes_back(readings: DataFrame) -> bool:
     last_carried = F.max(F.when(_is_carried(), F.col("msg_offset")))
     first_new = F.min(F.when(~_is_carried(), F.col("msg_offset")))
     partitions = readings.groupBy(*_PARTITION).agg((first_new <= last_carried).alias("goes_back"))
-    if found := partitions.where("goes_back").first():
-        raise ValueError(f"offsets go back in partition {found.partition_no} of {found.topic}")
+    return not partitions.where("goes_back").isEmpty()

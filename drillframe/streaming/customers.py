@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from drillframe.sources.merged_table import MergedTable, read_merged_table
+from drillframe.sources.runs import find_current_run
 from drillframe.streaming.sinks import data_folder, merge_batches
 
 
@@ -23,8 +24,15 @@ def start_country_customers(lines: DataFrame, output: str, drain: bool = False)
             (F.min("batch_time") == F.max("batch_time")).alias("is_first_seen"),
         )
     )
-    table = MergedTable(data_folder(output), "nothing", F.lit(0), _add_up)
-    return merge_batches(touched, table, output, drain, prepare=_country_changes)
+
+    def new_totals(batch: DataFrame) -> DataFrame:
+        changes, spark = _country_changes(batch), batch.sparkSession
+        if find_current_run(spark, data_folder(output)) is None:
+            return changes
+        return _add_up(changes.unionByName(read_country_customers(spark, output)))
+
+    table = MergedTable(data_folder(output), ["country"], ["line_count"])
+    return merge_batches(touched, table, output, drain, prepare=new_totals)
 
 
 def read_country_customers(spark: SparkSession, output: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Watch a landing folder and append the records of each arriving XML well log to a table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,9 +10,11 @@ from drillframe.plans.welllogs import blocks
 from drillframe.sources.documents import list_files
 from drillframe.sources.runs import Run
 from drillframe.sources.storage import scanned_file_path
-from drillframe.streaming.sinks import read_batches, write_batches
+from drillframe.streaming.sinks import appended_run, read_batches, write_batches
 from drillframe.streaming.sources import file_options
 
+HIDDEN = "hidden"
+
 _RECORDS = "file_path string, block_no int, record_no int, header string, record string"
 TABLES = {
     "statuses": (
@@ -29,11 +31,15 @@ def start_log_ingest(
     output: str,
     drain: bool = False,
     files_per_batch: int | None = None,
+    modified_at: Column | None = None,
 ) -> StreamingQuery:
     """Ingest every XML file below ``landing`` once, however old it is when it arrives.
 
     Its records go to ``records``, those longer than their header to ``quarantine``, and the
     verdict on each file and block to ``statuses``. Files must be moved into the folder whole.
+    Empty and hidden files are left to ``audit_landing``.
+
+    Where the store does not keep a file's own time, ``modified_at`` derives it from ``file_path``.
     """
     arrivals = (
         _session_for_small_files(spark)
@@ -49,9 +55,7 @@ def start_log_ingest(
     )
 
     def ingest(batch: DataFrame, run: Run) -> None:
-        files = batch.unionByName(
-            _unreported_empty_files(batch.sparkSession, landing, output), allowMissingColumns=True
-        ).withColumn("well_id", blocks.well_of_path(F.col("file_path")))
+        files = batch.withColumns(_origin(modified_at))
         with cached(blocks.xml_blocks(files)) as parsed:
             tables = {
                 "statuses": parsed,
@@ -64,9 +68,29 @@ def start_log_ingest(
     return write_batches(arrivals, ingest, output, drain)
 
 
+def audit_landing(
+    spark: SparkSession, landing: str, output: str, modified_at: Column | None = None
+) -> DataFrame:
+    """Add the statuses of the files that a stream cannot see, and return the new ones.
+
+    Spark's file source gives no row for an empty file, which is ``malformed``, or for one whose
+    name or folder starts with a dot or an underscore, which is ``hidden``. Finding those takes a
+    listing of the whole tree, so run this now and then beside the stream, not with every batch.
+    """
+    is_hidden = F.col("file_path").rlike(r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))")
+    unseen = list_files(spark, landing, blocks.XML_FILES).where(is_hidden | (F.col("size") == 0))
+    status = F.when(is_hidden, HIDDEN).otherwise(blocks.MALFORMED)
+    statuses = unseen.withColumns({**_origin(modified_at), "block_no": F.lit(0), "status": status})
+    reported = _audited(spark, output)
+    with appended_run(spark, _audit_folder(output)) as run:
+        new = statuses.join(reported, "file_path", "left_anti")
+        return run.write("statuses", new.select(*reported.columns))
+
+
 def read_ingested(spark: SparkSession, output: str, table: str) -> DataFrame:
     """Read ``statuses``, ``records`` or ``quarantine`` as stored so far."""
-    return read_batches(spark, output, table, TABLES[table])
+    stored = read_batches(spark, output, table, TABLES[table])
+    return stored.union(_audited(spark, output)) if table == "statuses" else stored
 
 
 def read_ingested_files(spark: SparkSession, output: str) -> DataFrame:
@@ -89,6 +113,19 @@ def summarize_wells(ingested_files: DataFrame) -> DataFrame:
     )
 
 
+def _origin(modified_at: Column | None) -> dict[str, Column]:
+    well = {"well_id": blocks.well_of_path(F.col("file_path"))}
+    return well if modified_at is None else {**well, "modified_at": modified_at}
+
+
+def _audit_folder(output: str) -> str:
+    return f"{output}/audit"
+
+
+def _audited(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(spark, _audit_folder(output), "statuses", TABLES["statuses"])
+
+
 def _session_for_small_files(spark: SparkSession) -> SparkSession:
     """Copy the session; by default Spark starts a task to list each file, and one to read 32."""
     session = spark.newSession()
@@ -98,10 +135,3 @@ def _session_for_small_files(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", core_count(spark))
     session.conf.set("spark.sql.files.openCostInBytes", "32k")
     return session
-
-
-def _unreported_empty_files(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """Find the empty files, which start a batch but which Spark's file source gives no row for."""
-    empty = list_files(spark, landing, blocks.XML_FILES).where(F.col("size") == 0).drop("size")
-    reported = read_ingested(spark, output, "statuses").where(F.col("status") == blocks.MALFORMED)
-    return empty.join(reported, "file_path", "left_anti")

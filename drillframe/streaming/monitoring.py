@@ -1,13 +1,9 @@
 """Keep tables about each well up to date: window figures, the latest reading, alarm episodes."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from drillframe.functions.times import DAY, period_no
-from drillframe.operators.latest import latest_per_key
 from drillframe.operators.sequences import join_close_spans
 from drillframe.plans.failure.model import ALARM_SPP
 from drillframe.sources.merged_table import MergedTable, read_merged_table
@@ -91,12 +87,8 @@ def read_alarm_episodes(spark: SparkSession, output: str) -> DataFrame:
 def start_latest_readings(messages: DataFrame, output: str, drain: bool = False) -> StreamingQuery:
     """Keep each topic's newest reading by sender time; a late one never replaces a newer one."""
     readings = parse_messages(messages).where(F.col("status") == OK)
-    newest = partial(latest_per_key, keys=["topic"], order=_RECENCY)
-    # Nearly every well reports in every batch, so partitions would spare no rewriting.
-    table = MergedTable(data_folder(output), "nothing", F.lit(0), newest)
-    return merge_batches(
-        readings.select("topic", *_RECENCY, *MEASURES), table, output, drain, prepare=newest
-    )
+    table = MergedTable(data_folder(output), ["topic"], _RECENCY)
+    return merge_batches(readings.select("topic", *_RECENCY, *MEASURES), table, output, drain)
 
 
 def read_latest_readings(spark: SparkSession, output: str) -> DataFrame:
@@ -112,7 +104,7 @@ def _keep_windows(
     drain: bool,
     max_delay: str | None,
 ) -> StreamingQuery:
-    """Aggregate by topic and window, and upsert the changed windows into a table split by day."""
+    """Aggregate by topic and window, and store only the windows that each batch changes."""
     if max_delay:
         messages = messages.withWatermark("msg_time", max_delay)
     windows = (
@@ -121,10 +113,5 @@ def _keep_windows(
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "window_start")
     )
-    table = MergedTable(
-        data_folder(output),
-        layout="day of the window",
-        partition=period_no(F.col("window_start"), DAY),
-        combine=partial(latest_per_key, keys=["topic", "window_start"], order=["messages"]),
-    )
+    table = MergedTable(data_folder(output), ["topic", "window_start"], ["messages"])
     return merge_batches(windows, table, output, drain)

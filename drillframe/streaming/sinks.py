@@ -1,14 +1,14 @@
 """Start streams so that each batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from drillframe.execution import cached
+from drillframe.execution import default_settings
 from drillframe.sources.merged_table import MergedTable
-from drillframe.sources.runs import Run, complete_runs, find_current_run, new_run
+from drillframe.sources.runs import Run, find_current_run, new_run, run_folder
 
 # Late rows count however late they are, so state is long-lived: keep it on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -32,7 +32,8 @@ def start(
     writer = writer.option("checkpointLocation", f"{output}/progress")
     if drain:
         writer = writer.trigger(availableNow=True)
-    with _default_settings(spark, _STATE_SETTINGS):
+    # A stream copies the settings as it starts.
+    with default_settings(spark, _STATE_SETTINGS):
         return writer.start()
 
 
@@ -59,8 +60,7 @@ def merge_batches(
     """Upsert each batch's new and updated rows, after ``prepare``, into a stored table."""
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        with cached(prepare(batch)) as changes:
-            table.merge(changes, {"batch_no": batch_no})
+        table.merge(prepare(batch), {"batch_no": batch_no})
 
     return _each_batch_once(rows, merge, table.folder, output, drain)
 
@@ -71,16 +71,26 @@ def write_batches(
     """Give each batch a run of its own, so that all the tables it writes appear together."""
 
     def write_run(batch: DataFrame, batch_no: int) -> None:
-        with new_run(batch.sparkSession, data_folder(output)) as run:
-            run.notes.update(batch_no=batch_no, appends=True)
+        with appended_run(batch.sparkSession, output) as run:
+            run.notes["batch_no"] = batch_no
             write(batch, run)
 
     return _each_batch_once(rows, write_run, data_folder(output), output, drain)
 
 
+@contextmanager
+def appended_run(spark: SparkSession, output: str) -> Iterator[Run]:
+    """Open a run whose tables ``read_batches`` adds to those of the runs before it."""
+    previous = find_current_run(spark, data_folder(output))
+    with new_run(spark, data_folder(output)) as run:
+        run.build_on(previous.parts if previous else [])
+        yield run
+
+
 def read_batches(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
     """Read one table of all the batches that ``write_batches`` has completed."""
-    paths = [run.path(name) for run in complete_runs(spark, data_folder(output))]
+    last = find_current_run(spark, data_folder(output))
+    paths = [f"{run_folder(last.output, number)}/{name}" for number in last.parts] if last else []
     return spark.read.schema(schema).parquet(*paths)
 
 
@@ -100,16 +110,3 @@ def _each_batch_once(
 
     writer = rows.writeStream.outputMode("update").foreachBatch(store_unless_replayed)
     return start(rows.sparkSession, writer, output, drain)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open; a stream copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -79,10 +79,10 @@ def test_log_loads(run, spark, logs, output, arguments, table, columns, expected
 
 
 def test_upserts(run, spark, logs, path_of, tmp_path):
-    run("merge-logs", logs, tmp_path / "series", "--buckets", 3)
+    run("merge-logs", logs, tmp_path / "series")
     run("merge-logs", logs, tmp_path / "series")
     assert_rows(read_merged_table(spark, f"{tmp_path}/series").select("record"), [("1,2",)])
-    run("upsert-trips", path_of("trip_samples"), tmp_path / "trips", "--partition-days", 90)
+    run("upsert-trips", path_of("trip_samples"), tmp_path / "trips")
     assert not read_merged_table(spark, f"{tmp_path}/trips/samples").isEmpty()
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from drillframe.plans.failure.model import fit_failure_model
 from drillframe.plans.fault.model import fit_fault_model
 from drillframe.sources.inline import inline_table
+from drillframe.sources.runs import current_run
 from drillframe.sources.tables import read_table
 from drillframe.streaming import (
     anomalies,
@@ -244,6 +246,16 @@ def test_late_messages_update_their_own_window(spark, messages, replay):
     assert_rows(monitoring.read_window_stats(spark, output), expected)
 
 
+def test_a_batch_stores_only_the_windows_that_it_changes(spark, landing, output):
+    for rows in ([message(n, 300 * n) for n in range(100)], [message(100, 1)]):
+        deliver(landing, rows)
+        stream = sources.read_messages(spark, landing)
+        monitoring.start_window_stats(stream, output, drain=True).awaitTermination()
+    last_batch = current_run(spark, f"{output}/data").read("rows")
+    assert_rows(last_batch.select("window_start", "messages"), [(at(0), 2)])
+    assert monitoring.read_window_stats(spark, output).count() == 100
+
+
 def test_a_maximum_delay_closes_old_windows(spark, replay):
     rows = [message(1, 0), message(2, 9_000), message(3, 10)]
     output = replay(partial(monitoring.start_window_stats, max_delay="1 hour"), rows)
@@ -291,15 +303,17 @@ def test_anomalies_are_judged_against_the_twenty_readings_before(spark, messages
     assert_rows(anomalies.read_anomalies(spark, output), expected)
 
 
-def test_anomaly_detection_refuses_offsets_that_go_back(spark, landing, output):
+def test_offsets_that_go_back_are_quarantined_and_detection_goes_on(spark, landing, output):
     def detect(offsets):
-        deliver(landing, [message(offset, spp=1.0) for offset in offsets])
+        deliver(landing, [message(offset, spp=1.0 + (offset in (95, 201))) for offset in offsets])
         stream = sources.read_messages(spark, landing)
         anomalies.start_anomaly_detection(stream, output, drain=True).awaitTermination()
 
     detect(range(0, 100, 2))
-    with pytest.raises(StreamingQueryException, match="offsets go back in partition 0 of a"):
-        detect(range(97, 200, 2))
+    detect(range(95, 200, 2))
+    detect([201])
+    assert_rows(anomalies.read_out_of_order(spark, output).select("msg_offset"), [(95,), (97,)])
+    assert_rows(anomalies.read_anomalies(spark, output).select("msg_offset"), [(201,)])
 
 
 @pytest.mark.parametrize(
@@ -349,7 +363,12 @@ def test_every_arriving_log_is_ingested_once_however_old_or_empty(spark, landing
         os.utime(Path(landing, path), (at(seconds).timestamp(),) * 2)
 
     def ingest():
-        log_ingest.start_log_ingest(spark, landing, output, drain=True).awaitTermination()
+        # A batch may neither list the landing tree again nor read what earlier ones stored.
+        with patch.multiple(log_ingest, list_files=None, read_batches=None):
+            log_ingest.start_log_ingest(spark, landing, output, drain=True).awaitTermination()
+
+    def audit():
+        return log_ingest.audit_landing(spark, landing, output).select("file_path", "status")
 
     arrive("well-1/a b+.xml", log_xml("A,B", "1,2", "1,2", "1,2,3", " "), 50)
     arrive("well-1/empty.xml", "", 60)
@@ -359,10 +378,13 @@ def test_every_arriving_log_is_ingested_once_however_old_or_empty(spark, landing
     with pytest.raises(StreamingQueryException, match="planned crash"):
         ingest()
     ingest()
+    assert_rows(audit(), [("well-1/empty.xml", "malformed")])
     arrive("well-2/empty.xml", "", 20)
+    arrive("well-2/_rig/a.xml", log_xml("A", "7"), 15)
     ingest()
+    assert_rows(audit(), [("well-2/empty.xml", "malformed"), ("well-2/_rig/a.xml", "hidden")])
 
     summary = log_ingest.summarize_wells(log_ingest.read_ingested_files(spark, output))
-    assert_rows(summary, [(1, 3, 1, 3, 1, at(60)), (2, 2, 2, 0, 0, at(20))])
+    assert_rows(summary, [(1, 3, 1, 3, 1, at(60)), (2, 3, 3, 0, 0, at(20))])
     quarantine = log_ingest.read_ingested(spark, output, "quarantine")
     assert_rows(quarantine, [("well-1/a b+.xml", 1, 3, "A,B", "1,2,3")])
