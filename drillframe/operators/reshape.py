@@ -5,12 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drillframe.execution import core_count
 from drillframe.functions.numbers import finite_or_null
 
-LARGE_TEXT_BYTES = 4 << 20
-PIECE_LENGTH = 5_000
-
 
 def unnest(rows: DataFrame, array: str, position: str, element: str) -> DataFrame:
     """Replace an array column by one row per element, with its position counted from 1."""
@@ -23,28 +19,6 @@ def unnest(rows: DataFrame, array: str, position: str, element: str) -> DataFram
     )
 
 
-def deal_out_arrays(rows: DataFrame, array: str, is_large: Column, start: str) -> DataFrame:
-    """Cut the arrays of the large rows into pieces, and deal those out to all cores.
-
-    Adds the number of elements before each piece as ``start``. The other rows are one piece each
-    and are not shuffled. ``rows`` is read twice, so it should be cached, or else ``is_large``
-    should be a cheap test that Spark can apply before any costly step.
-    """
-    last = F.greatest(F.array_size(array) - 1, F.lit(0))
-    pieces = (
-        rows.where(is_large)
-        .withColumn(start, F.explode_outer(F.sequence(F.lit(0), last, F.lit(PIECE_LENGTH))))
-        .withColumn(array, F.slice(array, F.col(start) + 1, PIECE_LENGTH))
-        .repartition(core_count(rows.sparkSession))
-    )
-    return rows.where(~is_large).withColumn(start, F.lit(0)).unionByName(pieces)
-
-
-def is_large_text(text: Column) -> Column:
-    """Tell whether a document is so large that several tasks should share its records."""
-    return F.octet_length(text) > LARGE_TEXT_BYTES
-
-
 def aggregate_each(
     rows: DataFrame, columns: Sequence[str], *aggregates: Column, by: Sequence[str] = ()
 ) -> DataFrame:

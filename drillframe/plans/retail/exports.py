@@ -12,9 +12,9 @@ from drillframe.functions.numbers import INTEGER_TEXT, NUMBER_TEXT, parse_decima
 from drillframe.functions.text import header_line, matches, record_lines, split_csv_line
 from drillframe.functions.times import parse_clock_time
 from drillframe.operators.counting import count_rows, distinct_values
-from drillframe.operators.reshape import deal_out_arrays, is_large_text, unnest
+from drillframe.operators.reshape import unnest
 from drillframe.plans.retail.lines import LINE_COLUMNS
-from drillframe.sources.csv_files import MISSING_VALUE, read_csv, write_csv
+from drillframe.sources.csv_files import clean_field, read_csv, write_csv
 from drillframe.sources.runs import new_run
 from drillframe.sources.storage import materialize
 
@@ -60,7 +60,7 @@ def type_records(records: DataFrame) -> DataFrame:
     A value that cannot be read becomes null. ``bad_fields`` counts those, and ``unreadable`` maps
     each one's column to its text.
     """
-    cleaned = records.withColumns({name: _clean(F.col(name)) for name in LINE_COLUMNS})
+    cleaned = records.withColumns({name: clean_field(F.col(name)) for name in LINE_COLUMNS})
     typed = cleaned.withColumn("texts", F.struct(*_PARSERS)).withColumns(
         {name: parse(F.col(name)) for name, parse in _PARSERS.items()}
     )
@@ -128,22 +128,13 @@ def _cells(files: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     split = files.select(
         "file_path",
-        is_large_text(text).alias("is_large"),
         split_csv_line(header_line(text)).alias("names"),
         record_lines(text).alias("lines"),
     )
-    records = (
-        deal_out_arrays(split, "lines", F.col("is_large"), "lines_before")
-        .withColumn("line", F.explode_outer("lines"))
-        .withColumn("fields", split_csv_line(F.col("line")))
-    )
+    records = split.withColumn("line", F.explode_outer("lines"))
+    records = records.withColumn("fields", split_csv_line(F.col("line")))
     cells = unnest(records, "names", "column_no", "column_name")
-    return cells.withColumn("value", _clean(F.get("fields", F.col("column_no") - 1)))
-
-
-def _clean(field: Column) -> Column:
-    trimmed = F.btrim(field, F.lit(" \t"))
-    return F.when(~trimmed.isin("", MISSING_VALUE), trimmed)
+    return cells.withColumn("value", clean_field(F.get("fields", F.col("column_no") - 1)))
 
 
 def _kind(value: Column) -> Column:

@@ -8,7 +8,6 @@ starts from a table of blocks, which has the files' own columns (``file_path`` a
 - ``status``: ``ok``, or the reason why the file or block cannot be used
 - ``header`` and its ``width`` in fields
 - ``records``: the non-blank records in document order, and the number of ``blank_records``
-- ``in_large_file``, and ``records_before``, which is 0 until ``balanced`` cuts a block into pieces
 
 A block is one row, so numbering its records needs no shuffle.
 """
@@ -24,7 +23,7 @@ from drillframe.functions.text import (
     record_lines,
     strip_white_space,
 )
-from drillframe.operators.reshape import deal_out_arrays, is_large_text, unnest
+from drillframe.operators.reshape import unnest
 from drillframe.sources.documents import read_documents
 from drillframe.sources.log_xml import parse_log_xml
 from drillframe.sources.tables import read_table
@@ -117,8 +116,8 @@ def xml_blocks(files: DataFrame) -> DataFrame:
     """Turn files with ``xml_text`` into blocks. Records lose their outer white space."""
     stripped = F.transform("data", strip_white_space)
     return (
-        raw_xml_blocks(files.withColumn("in_large_file", is_large_text(F.col("xml_text"))))
-        .withColumns({"width": count_fields(F.col("header")), "records_before": F.lit(0)})
+        raw_xml_blocks(files)
+        .withColumn("width", count_fields(F.col("header")))
         .withColumn("records", F.array_remove(stripped, ""))
         .withColumn("blank_records", F.array_size("data") - F.array_size("records"))
         .drop("data")
@@ -130,17 +129,12 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     return (
         files.withColumns({"block_no": F.lit(1), "status": F.lit(OK), "header": header_line(text)})
-        .withColumns({"width": count_fields(F.col("header")), "records_before": F.lit(0)})
-        .withColumns({"records": record_lines(text), "in_large_file": is_large_text(text)})
+        .withColumn("width", count_fields(F.col("header")))
+        .withColumn("records", record_lines(text))
         .drop("csv_text")
     )
 
 
-def balanced(blocks: DataFrame) -> DataFrame:
-    """Spread the records of large files over all cores, before work on each of their fields."""
-    return deal_out_arrays(blocks, "records", F.col("in_large_file"), "records_before")
-
-
 def accepted(blocks: DataFrame) -> DataFrame:
     """Keep the blocks that have a header."""
     return blocks.where(F.col("status") == OK)
@@ -179,11 +173,8 @@ def header_channels(blocks: DataFrame) -> DataFrame:
 
 def all_records(blocks: DataFrame) -> DataFrame:
     """Give a row per record, with ``record_no`` from 1 in its block and its ``field_count``."""
-    return (
-        unnest(accepted(blocks), "records", "record_no", "record")
-        .withColumn("record_no", F.col("records_before") + F.col("record_no"))
-        .withColumn("field_count", count_fields(F.col("record")))
-    )
+    records = unnest(accepted(blocks), "records", "record_no", "record")
+    return records.withColumn("field_count", count_fields(F.col("record")))
 
 
 def fits_header(record: Column) -> Column:

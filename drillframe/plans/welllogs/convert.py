@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillframe.execution import cached
 from drillframe.functions.text import count_fields, quote_csv_line
 from drillframe.operators.reshape import unnest
 from drillframe.plans.welllogs.blocks import (
+    OK,
+    RECORD_KEY,
     accepted,
     fits_header,
-    overlong_records,
     read_xml_logs,
     rejected,
     xml_blocks,
@@ -29,25 +29,33 @@ def convert_xml_to_csv(spark: SparkSession, input_folder: str, output: str) -> R
     ``index`` of the CSV files, the ``rejected`` files and blocks with their reasons, and the
     ``quarantine`` of records that are longer than their header.
 
-    The task that parses a document also writes its CSV files, so no content is shuffled.
+    The task that parses a document also writes its CSV files, so no content is shuffled or cached.
+    It hands on only a small ``outcome`` per block, from which the three tables follow.
     """
-    blocks = xml_blocks(read_xml_logs(spark, input_folder))
-    with cached(blocks), new_run(spark, output) as run:
-        documents = accepted(blocks).select(
-            "file_path",
-            "block_no",
-            F.concat_ws(".", "file_path", "block_no", F.lit("csv")).alias("csv_path"),
-            _csv_text().alias("csv_text"),
-        )
-        run.write("index", write_documents(documents, run.path("csv"), "csv_path", "csv_text"))
+    is_ok = F.col("status") == OK
+    csv_path = F.concat_ws(".", "file_path", "block_no", F.lit("csv"))
+    documents = xml_blocks(read_xml_logs(spark, input_folder)).select(
+        "file_path",
+        "block_no",
+        "status",
+        "header",
+        _overlong().alias("overlong"),
+        F.when(is_ok, csv_path).alias("csv_path"),
+        F.when(is_ok, _csv_text()).alias("csv_text"),
+    )
+    with new_run(spark, output) as run:
+        written = write_documents(documents, run.path("csv"), "csv_path", "csv_text")
+        blocks = run.write("outcome", written)
+        overlong = blocks.select("*", F.inline("overlong"))
+        run.write("index", accepted(blocks).select("file_path", "block_no", "csv_path"))
         run.write("rejected", rejected(blocks))
-        run.write("quarantine", overlong_records(blocks))
+        run.write("quarantine", overlong.select(*RECORD_KEY, "header", "record"))
     return run
 
 
 def read_converted_lines(spark: SparkSession, output: str) -> DataFrame:
     """Read the current conversion back, a row per CSV line; the header has ``line_no`` 0."""
-    documents = read_documents(spark, current_run(spark, output).path("csv")).select(
+    documents = read_documents(spark, current_run(spark, output).path("csv"), "*.csv").select(
         F.regexp_extract("file_path", _CSV_PATH, 1).alias("file_path"),
         F.regexp_extract("file_path", _CSV_PATH, 2).cast("int").alias("block_no"),
         F.regexp_extract_all(F.col("content").cast("string"), F.lit(_CSV_LINE), 0).alias("lines"),
@@ -56,6 +64,14 @@ def read_converted_lines(spark: SparkSession, output: str) -> DataFrame:
     return lines.withColumn("line_no", F.col("line_no") - 1)
 
 
+def _overlong() -> Column:
+    def numbered(record: Column, index: Column) -> Column:
+        entry = F.struct((index + 1).alias("record_no"), record.alias("record"))
+        return F.when(~fits_header(record), entry)
+
+    return F.array_compact(F.transform("records", numbered))
+
+
 def _csv_text() -> Column:
     def padded(record: Column) -> Column:
         return F.concat(record, F.repeat(F.lit(","), F.col("width") - count_fields(record)))

@@ -4,20 +4,19 @@ Each writes a new run of its output folder, which replaces the earlier one, and
 table as stored.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from drillframe.execution import cached
 from drillframe.plans.welllogs.blocks import (
-    balanced,
+    RECORD_KEY,
     block_statuses,
     csv_blocks,
-    overlong_records,
     rejected,
     xml_blocks,
 )
-from drillframe.plans.welllogs.values import long_values, wide_values
+from drillframe.plans.welllogs.values import OVERLONG_COLUMNS, long_values, wide_values
 from drillframe.sources.runs import new_run
 from drillframe.sources.tables import TRIP_CHANNELS
 
@@ -34,27 +33,31 @@ def validate_logs(files: DataFrame, output: str) -> DataFrame:
 
 def load_long_table(files: DataFrame, output: str) -> DataFrame:
     """Write XML logs as one long table of ``values``, and overlong records to ``quarantine``."""
-    return _load(xml_blocks(files), long_values, output)
+    return _load(long_values(xml_blocks(files), keep_overlong=True), output)
 
 
 def load_wide_table(
     files: DataFrame, output: str, channels: Sequence[str] = USUAL_CHANNELS
 ) -> DataFrame:
     """Write chosen channels of XML logs as ``values``, and overlong records to ``quarantine``."""
-    return _load(xml_blocks(files), lambda blocks: wide_values(blocks, channels), output)
+    return _load(wide_values(xml_blocks(files), channels, keep_overlong=True), output)
 
 
 def load_csv_logs(
     files: DataFrame, output: str, channels: Sequence[str] = TRIP_CHANNELS
 ) -> DataFrame:
     """Write CSV logs, each read by its own header, as ``values`` with their ``quarantine``."""
-    return _load(
-        csv_blocks(files), lambda blocks: wide_values(blocks, channels).drop("block_no"), output
-    )
-
-
-def _load(blocks: DataFrame, to_values: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
-    with cached(blocks), new_run(blocks.sparkSession, output) as run:
-        values = run.write("values", to_values(balanced(blocks)))
-        run.write("quarantine", overlong_records(blocks))
-    return values
+    values = wide_values(csv_blocks(files), channels, keep_overlong=True)
+    return _load(values, output, without=["block_no"])
+
+
+def _load(rows: DataFrame, output: str, without: Sequence[str] = ()) -> DataFrame:
+    """Store values and overlong records in one pass, so that no log is parsed twice or cached."""
+    table = F.when(F.col("record").isNull(), "values").otherwise("quarantine")
+    tables = {
+        "values": rows.drop(*OVERLONG_COLUMNS, *without).columns,
+        "quarantine": [*RECORD_KEY, *OVERLONG_COLUMNS],
+    }
+    with new_run(rows.sparkSession, output) as run:
+        run.write_together(rows.withColumn("table", table), tables)
+    return run.read("values")

@@ -10,9 +10,10 @@ from drillframe.functions.numbers import parse_number
 from drillframe.functions.text import name_key
 from drillframe.functions.times import parse_instant
 from drillframe.operators.reshape import unnest
-from drillframe.plans.welllogs.blocks import RECORD_KEY, accepted, fits_header, fitting_records
+from drillframe.plans.welllogs.blocks import RECORD_KEY, accepted, all_records, fits_header
 
 TIME_CHANNEL = "Time"
+OVERLONG_COLUMNS = ("header", "record")
 
 
 def column_name(channel: str) -> str:
@@ -20,28 +21,32 @@ def column_name(channel: str) -> str:
     return re.sub(r"\W+", "_", channel.strip()).lower()
 
 
-def long_values(blocks: DataFrame) -> DataFrame:
+def long_values(blocks: DataFrame, keep_overlong: bool = False) -> DataFrame:
     """Give a row per record and header position, so logs with any headers share one table.
 
     ``raw_value`` is the field as written, null past the end of a short record. ``number_value`` is
-    its value if it is a finite decimal number.
+    its value if it is a finite decimal number. With ``keep_overlong``, a record that is longer than
+    its header gives one row too, the only kind in which ``header`` and ``record`` are filled.
     """
-    records = fitting_records(blocks.withColumn("names", F.split("header", ",")))
-    return _field_per_channel(records.withColumn("fields", F.split("record", ","))).select(
-        *RECORD_KEY, "channel_no", "well_id", "channel", "raw_value", "number_value"
-    )
+    records = _records(blocks.withColumn("names", F.split("header", ",")), keep_overlong)
+    cells = _field_per_channel(records).where(F.col("fits") | (F.col("channel_no") == 1))
+    columns = [*RECORD_KEY, "channel_no", "well_id", "channel", "raw_value", "number_value"]
+    return cells.select(*columns, *_overlong_columns(keep_overlong))
 
 
-def wide_values(blocks: DataFrame, channels: Sequence[str]) -> DataFrame:
+def wide_values(
+    blocks: DataFrame, channels: Sequence[str], keep_overlong: bool = False
+) -> DataFrame:
     """Give a row per record with ``sample_time`` and a double column for each chosen channel.
 
     Each block's own header says where a channel is: the first name that matches, ignoring ASCII
     case and outer spaces. A channel that is absent or unreadable is null. Positions are looked
-    up once per block, and nothing is pivoted or shuffled.
+    up once per block, and nothing is pivoted or shuffled. ``keep_overlong`` is as for
+    ``long_values``.
     """
     columns = [column_name(channel) for channel in channels]
     fixed = [*RECORD_KEY, "well_id"]
-    names = [*fixed, "sample_time", *columns]
+    names = [*fixed, "sample_time", *columns, *OVERLONG_COLUMNS, "table"]
     if len(set(names)) < len(names):
         raise ValueError(f"the channels {list(channels)} do not give distinct column names")
 
@@ -54,14 +59,11 @@ def wide_values(blocks: DataFrame, channels: Sequence[str]) -> DataFrame:
     def field(index: int) -> Column:
         return F.get("fields", F.col("positions")[index])
 
-    return (
-        fitting_records(located)
-        .withColumn("fields", F.split("record", ","))
-        .select(
-            *fixed,
-            parse_instant(field(0)).alias("sample_time"),
-            *[parse_number(field(index)).alias(name) for index, name in enumerate(columns, 1)],
-        )
+    return _records(located, keep_overlong).select(
+        *fixed,
+        parse_instant(field(0)).alias("sample_time"),
+        *[parse_number(field(index)).alias(name) for index, name in enumerate(columns, 1)],
+        *_overlong_columns(keep_overlong),
     )
 
 
@@ -97,6 +99,18 @@ def channel_catalog(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _records(blocks: DataFrame, keep_overlong: bool) -> DataFrame:
+    records = all_records(blocks).withColumns(
+        {"fits": fits_header(F.col("record")), "fields": F.split("record", ",")}
+    )
+    return records if keep_overlong else records.where("fits")
+
+
+def _overlong_columns(are_wanted: bool) -> list[Column]:
+    names = OVERLONG_COLUMNS if are_wanted else ()
+    return [F.when(~F.col("fits"), F.col(name)).alias(name) for name in names]
+
+
 def _field_per_channel(records: DataFrame) -> DataFrame:
     return (
         unnest(records, "names", "channel_no", "channel")

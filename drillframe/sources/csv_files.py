@@ -1,48 +1,83 @@
 """CSV files with a header, in which a doubled quote is a quote and a backslash is ordinary."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from drillframe.functions.text import split_csv_line
-from drillframe.functions.times import CLOCK_TIME_FORMAT
+from drillframe.functions.numbers import parse_integer, parse_number
+from drillframe.functions.text import matches, split_csv_line
+from drillframe.functions.times import CLOCK_TIME_FORMAT, parse_clock_time, parse_instant
 from drillframe.sources.storage import scanned_file_path
 
 MISSING_VALUE = "NA"
 
+# The types that a column can be given, narrowest first. Each gives null for text it cannot read.
+_PARSERS = (
+    lambda text: parse_integer(text, "int"),
+    lambda text: parse_integer(text, "bigint"),
+    parse_number,
+    lambda text: F.when(matches(text, r"\d{4}-\d\d-\d\d"), text.try_cast("date")),
+    parse_clock_time,
+    parse_instant,
+    lambda text: F.when(matches(text, "(?i)true|false"), text.try_cast("boolean")),
+)
+
 # Unless the last option is set, the reader drops NUL characters that stand next to a quote.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a folder tree of plain or gzip CSV files, a record to a line, every column as text.
+    """Read a folder tree of plain or gzip CSV files, every column as text.
+
+    A file's first line is its header, and every other non-empty line is a record, even one of white
+    space. Lines end in LF or CRLF; a lone CR is part of its field. Spark's CSV reader does otherwise
+    on both counts, so the lines are streamed as text and split here.
 
     ``columns`` names the fields by position; without it the names come from the header. Extra
-    fields are ignored, empty or missing ones are null, and blank lines are skipped. ``file_path``
-    tells where each record came from.
+    fields are ignored, and empty or missing ones are null. ``file_path`` tells where each record
+    came from.
     """
     if columns is None:
         columns = _read_header(spark, folder)
-    records = _text_reader(spark, len(columns)).csv(folder)
-    return records.select(scanned_file_path(spark, folder), "*").toDF("file_path", *columns)
+    # Spark copies an expression into each filter that uses it, but not from behind an explode.
+    fields = F.when(~_is_header() & (_line() != ""), F.array(split_csv_line(_line())))
+    lines = _lines(spark, folder).select(scanned_file_path(spark, folder), fields)
+    records = lines.toDF("path", "fields").select("path", F.explode_outer("fields").alias("fields"))
+    texts = [F.nullif(F.get("fields", number), F.lit("")) for number in range(len(columns))]
+    return records.where("fields IS NOT NULL").select("path", *texts).toDF("file_path", *columns)
 
 
 def read_csv_inferring_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Read CSV files, giving each column the narrowest type that fits all its values.
+    """Read the records of ``read_csv``, giving each column the narrowest type that fits them all.
 
-    Fields lose outer white space, and ``NA`` is null. Inference costs a pass over the files.
+    Fields lose outer spaces and tabs, and ``NA`` is null. Inference costs a pass over the files.
     """
-    if not _read_header(spark, folder):
+    names = _read_header(spark, folder)
+    if not names:
         return spark.range(0).select()
-    return _reader(spark).csv(
-        folder,
-        inferSchema=True,
-        nullValue=MISSING_VALUE,
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
+    fields = [f"field_{number}" for number in range(len(names))]
+    texts = read_csv(spark, folder, fields).select(*(clean_field(F.col(f)).alias(f) for f in fields))
+
+    def narrowest(text: Column) -> Column:
+        fits = (F.count(parse(text)) == F.nullifzero(F.count(text)) for parse in _PARSERS)
+        return F.coalesce(*(F.when(all_fit, number) for number, all_fit in enumerate(fits)))
+
+    choices = texts.agg(*(narrowest(F.col(field)) for field in fields)).first()
+    typed = (
+        F.col(field) if choice is None else _PARSERS[choice](F.col(field))
+        for field, choice in zip(fields, choices, strict=True)
     )
+    return texts.select(*typed).toDF(*names)
+
+
+def clean_field(field: Column) -> Column:
+    """Remove outer spaces and tabs; what is then empty or ``NA`` becomes null."""
+    trimmed = F.btrim(field, F.lit(" \t"))
+    return F.when(~trimmed.isin("", MISSING_VALUE), trimmed)
 
 
 def write_csv(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
@@ -59,21 +94,38 @@ def write_csv(rows: DataFrame, folder: str, compression: str | None = None) -> D
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    reader = _text_reader(rows.sparkSession, len(rows.columns))
-    return reader.csv(folder, multiLine=True, lineSep="\n").toDF(*rows.columns)
+    texts = StructType([StructField(name, StringType()) for name in rows.columns])
+    reader = rows.sparkSession.read.options(**_DIALECT).schema(texts)
+    return reader.csv(folder, multiLine=True, lineSep="\n")
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+
+
+def _line() -> Column:
+    value = F.col("value")
+    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, recursiveFileLookup=True)
+def _is_header() -> Column:
+    """Mark each file's first line. A task reads one split after another, and each in order."""
 
+    @F.arrow_udf("boolean")
+    def opens_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in batches:
+            splits = batch.to_numpy()
+            yield pa.array(np.append(splits[0] != last, splits[1:] != splits[:-1]))
+            last = splits[-1]
 
-def _text_reader(spark: SparkSession, width: int) -> DataFrameReader:
-    fields = [StructField(f"field_{number}", StringType()) for number in range(width)]
-    return _reader(spark).schema(StructType(fields))
+    start = F.col("_metadata.file_block_start")
+    split = F.xxhash64("_metadata.file_path", start)
+    return opens_split.asNondeterministic()(split) & (start == 0)
 
 
 def _read_header(spark: SparkSession, folder: str) -> list[str]:
-    """Read one file's header, if there is any; Spark's own way lists every file a second time."""
-    lines = _reader(spark).text(folder).where(F.col("_metadata.file_block_start") == 0)
-    first = lines.select(split_csv_line(F.col("value"))).first()
+    """Read one file's header, if there is any."""
+    lines = _lines(spark, folder).where(F.col("_metadata.file_block_start") == 0)
+    first = lines.select(split_csv_line(_line())).first()
     return first[0] if first else []

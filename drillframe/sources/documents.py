@@ -42,8 +42,8 @@ _LISTING_STEPS = (64, 64, math.inf)
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """List the files below ``folder`` whose names match a glob pattern.
 
-    Gives ``file_path`` (relative to the folder), ``size`` and ``modified_at``. As everywhere in
-    Spark, files and folders whose names start with a dot or an underscore are hidden.
+    Gives ``file_path`` (relative to the folder), ``size`` and ``modified_at``. Unlike in Spark's
+    file sources, a name that starts with a dot or an underscore hides nothing.
     """
     folder = qualify(spark, folder)
     if _describe(folder).type != FileType.Directory:
@@ -73,7 +73,7 @@ def read_documents(spark: SparkSession, path: str, pattern: str = "*") -> DataFr
 
 
 def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> DataFrame:
-    """Write column ``content`` to the file below ``folder`` that column ``path`` names.
+    """Write column ``content`` to the file below ``folder`` that column ``path`` names, if any.
 
     Returns the rows without their content. The files are written when that result is computed, so
     store it as their index. A task that is run again skips the files it has already written.
@@ -129,8 +129,6 @@ def _walk(
         parents, level = level, []
         for parent in parents:
             for entry in file_system.get_file_info(FileSelector(parent.path)):
-                if entry.base_name.startswith((".", "_")):
-                    continue
                 if entry.type == FileType.Directory:
                     level.append(entry)
                 elif entry.is_file and fnmatchcase(entry.base_name, pattern):
@@ -157,6 +155,8 @@ def _write_files(
     file_system, root = locate(folder)
     for batch in batches:
         for name, data in zip(batch[path].to_pylist(), batch[content], strict=True):
+            if name is None:
+                continue
             if ".." in name.split("/"):
                 raise ValueError(f"{name!r} would lie outside {folder}")
             create_file(file_system, f"{root}/{name}", data.as_py())

@@ -18,7 +18,7 @@ def inline_table(spark: SparkSession, data: InlineData, schema: str) -> DataFram
     if isinstance(data, Mapping):
         if set(data) != set(fields.names):
             raise ValueError(f"expected the columns {fields.names}, got {list(data)}")
-        columns = [data[name] for name in fields.names]
+        columns = [list(data[name]) for name in fields.names]
     else:
         rows = list(data)
         if any(len(row) != len(fields) for row in rows):

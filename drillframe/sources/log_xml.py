@@ -5,6 +5,7 @@ namespaces apart, and ``xpath`` fails the whole job on one malformed document. S
 XML parser pulls out the raw texts, and everything else happens in Spark expressions.
 """
 
+import re
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+_DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z][\w.-]*)""")
 _BLOCK = pa.struct({"header": pa.string(), "data": pa.list_(pa.string())})
 _DOCUMENT = pa.struct(
     {
@@ -41,7 +43,7 @@ def _outline_all(documents: pa.Array) -> pa.Array:
 
 def _outline(document: pa.Scalar) -> dict:
     try:
-        root = ElementTree.fromstring(document.as_py() or "")
+        root = _parse(document.as_py() or "")
     except (ElementTree.ParseError, LookupError, ValueError):
         # The last two mean that the text cannot be decoded.
         return {}
@@ -64,5 +66,12 @@ def _outline(document: pa.Scalar) -> dict:
     }
 
 
+def _parse(document: str | bytes) -> ElementTree.Element:
+    """Decode by the declared encoding first: the parser itself knows few with multi-byte signs."""
+    if isinstance(document, bytes) and (declared := _DECLARED_ENCODING.match(document)):
+        document = document.decode(declared[1].decode())
+    return ElementTree.fromstring(document)
+
+
 def _child_texts(parent: ElementTree.Element, tag: str) -> list[str]:
     return [child.text or "" for child in parent if child.tag == tag]

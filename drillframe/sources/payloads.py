@@ -2,15 +2,17 @@
 
 ``from_json`` stops at the first closing brace and ignores what follows. So a payload is parsed as
 the first element of an array, and is whole only if an end mark is the second and last element.
+The mark is drawn afresh in every process, so no sender can forge it.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end_of_payload_5c1f0b7e"
+_END_MARK = f"end_{secrets.token_hex(8)}"
 
 
 def with_json_numbers(

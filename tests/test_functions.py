@@ -166,6 +166,7 @@ def test_payloads_must_be_exactly_one_json_object(spark):
     texts = [
         *["", " ", "{}", "null", "7", '""', "[]", '[{"spp":1}]', "PING", "\ufeff{}"],
         *['{"spp":1} x', '{"spp":1}{"spp":2}', '{"spp":1},{"spp":2}', '{"spp":1}]}', '{"spp":1,}'],
+        '{"spp":1},{"end_of_payload_5c1f0b7e":true}]} junk',
         *["{'spp':1}", '{"spp":NaN}', '{"spp":01}', '{"spp":+1}', '{"spp":1', '{"a":"\t"}'],
         *['{"spp":"12","rop":3}', '{"spp":"NaN","rop":3}', '{"spp":"","rop":3}', '{"SPP":1}'],
         *['{"spp":[1],"rop":3}', '{"spp":{"rop":1},"rop":3}', '{"spp":true,"rop":null}'],

@@ -9,6 +9,7 @@ from drillframe.plans.failure import queries as failure
 from drillframe.plans.retail import queries as retail
 from drillframe.plans.trips import queries as trips
 from drillframe.plans.welllogs import blocks, values
+from drillframe.plans.welllogs import queries as welllogs
 from drillframe.sources.tables import read_table
 from drillframe.streaming.readings import MEASURES, parse_messages, readings_with
 from tests.helpers import physical_plan
@@ -26,6 +27,7 @@ def unabridged_plans(spark):
         blocks.header_channels,
         blocks.overlong_records,
         values.long_values,
+        lambda parsed: values.long_values(parsed, keep_overlong=True),
         lambda parsed: values.wide_values(parsed, ["SPP", "ROP"]).dropna(),
     ],
 )
@@ -37,11 +39,15 @@ def test_logs_are_parsed_once_and_never_shuffled(spark, data_dir, step):
     assert "Exchange" not in plan
 
 
-def test_large_and_small_files_part_before_parsing_and_only_the_large_move(spark, data_dir):
-    parsed = blocks.xml_blocks(read_table(spark, data_dir, "well_log_files"))
-    plan = physical_plan(blocks.balanced(parsed))
-    assert len(re.findall(r"DataFilters: .*octet_length\(xml_text", plan)) == 2
-    assert plan.count("Exchange") == 1
+@pytest.mark.parametrize(
+    "query", [welllogs.channel_catalog, failure.log_record_scores, retail.export_column_types]
+)
+def test_documents_are_scanned_once(spark, small_data_dir, query):
+    assert physical_plan(query(spark, small_data_dir)).count("FileScan") == 1
+
+
+def test_customers_are_assigned_to_segments_without_python(spark, small_data_dir):
+    assert "Python" not in physical_plan(retail.customer_segments(spark, small_data_dir))
 
 
 def test_a_filter_on_the_well_reaches_the_scan_before_any_parsing(spark, data_dir):

@@ -1,29 +1,26 @@
 """Runs, merged tables, document trees and scratch space."""
 
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from drillframe.operators.latest import latest_per_key
-from drillframe.sources import documents
+from drillframe.sources import documents, merged_table, runs
 from drillframe.sources.inline import inline_table
 from drillframe.sources.merged_table import MergedTable, read_merged_table
 from drillframe.sources.runs import current_run, find_current_run, new_run, superseded_runs
-from drillframe.sources.storage import SCRATCH_SETTING, scratch_folder
+from drillframe.sources.storage import SCRATCH_SETTING, scratch_folder, write_note
 from tests.helpers import assert_rows, tuples, write_files
 
-NEWEST = partial(latest_per_key, keys=["key"], order=["version"])
-
 
 def versions(spark, *rows):
     return inline_table(spark, rows, "key int, version int")
 
 
-def by_tens(folder, combine=NEWEST):
-    return MergedTable(folder, "tens", F.floor(F.col("key") / 10), combine)
+def newest(folder):
+    return MergedTable(folder, ["key"], ["version"])
 
 
 def test_a_rerun_replaces_the_output_and_leaves_other_files_alone(spark, output):
@@ -49,52 +46,72 @@ def test_a_failed_run_leaves_the_earlier_output_in_force(spark, output):
         assert run.number == 3
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, output):
-    by_tens(output).merge(versions(spark, (1, 5), (-11, 5), (21, 5)))
-    by_tens(output).merge(versions(spark, (21, 6), (22, 1), (21, 4)))
-    by_tens(output).merge(versions(spark))
-    assert_rows(read_merged_table(spark, output), [(1, 5), (-11, 5), (21, 6), (22, 1)])
-    assert [path.name for path in Path(output).glob("run-000002/rows/part=*")] == ["part=2"]
+def test_any_reader_finds_the_current_output_through_the_pointer(spark, output):
+    for size in (5, 2):
+        with new_run(spark, output) as run:
+            run.write("ids", spark.range(size))
+    current = Path(output, Path(output, "_CURRENT").read_text().strip())
+    assert pq.read_table(current / "ids").num_rows == 2
+
+
+def test_runs_are_found_without_a_listing_even_if_the_pointer_lags(spark, output, monkeypatch):
+    for _ in range(3):
+        with new_run(spark, output):
+            monkeypatch.setattr(runs, "list_folder", None)
+    write_note(spark, f"{output}/_CURRENT", "run-000001\n")
+    assert current_run(spark, output).number == 3
 
 
-def test_a_merge_that_stops_halfway_changes_nothing(spark, output):
-    def failing(rows):
-        return NEWEST(rows).where(F.assert_true(F.col("version") < 9, "lost").isNull())
+def test_runs_work_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    spark.conf.set("fs.viewfs.mounttable.tests.link./out", tmp_path.as_uri())
+    with new_run(spark, "viewfs://tests/out/job") as run:
+        run.write("ids", spark.range(2))
+    assert_rows(current_run(spark, "viewfs://tests/out/job").read("ids"), [(0,), (1,)])
+
 
-    by_tens(output).merge(versions(spark, (1, 1)))
+def test_small_loads_neither_read_nor_rewrite_a_long_history(spark, output, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_PARTS", 4)
+    expected = dict.fromkeys(range(20_000), 5)
+    newest(output).merge(versions(spark, *expected.items()))
+    # While the small loads arrive, the history is deliberately unreadable.
+    history = {path: path.read_bytes() for path in Path(output).glob("run-000001/rows/*.parquet")}
+    write_files(output, dict.fromkeys(history, "unreadable"))
+    for number in range(6):
+        newest(output).merge(versions(spark, (number, 6), (number, 3), (99, 4), (-1, number)))
+        expected |= {number: 6, -1: number}
+    newest(output).merge(versions(spark))
+    write_files(output, history)
+
+    assert_rows(read_merged_table(spark, output), expected.items())
+    parts = current_run(spark, output).parts
+    assert parts[0] == 1 and len(parts) <= 4
+    superseded = [int(folder[-6:]) for folder in superseded_runs(spark, output)]
+    assert sorted(superseded + parts) == list(range(1, 9))
+
+
+def test_a_merge_that_stops_halfway_changes_nothing(spark, output):
+    newest(output).merge(versions(spark, (1, 1)))
     load = versions(spark, (1, 2), (11, 9))
     with pytest.raises(Exception, match="lost"):
-        by_tens(output, failing).merge(load)
+        newest(output).merge(load.where(F.assert_true(F.col("version") < 9, "lost").isNull()))
     assert_rows(read_merged_table(spark, output), [(1, 1)])
-    by_tens(output).merge(load)
+    newest(output).merge(load)
     assert_rows(read_merged_table(spark, output), [(1, 2), (11, 9)])
+    assert [Path(folder).name for folder in superseded_runs(spark, output)] == ["run-000002"]
 
 
-def test_only_runs_that_nothing_reads_are_superseded(spark, tmp_path):
-    def superseded(name):
-        return [Path(folder).name for folder in superseded_runs(spark, str(tmp_path / name))]
-
-    for key in (1, 11, 12):
-        by_tens(str(tmp_path / "merged")).merge(versions(spark, (key, 1)))
-        for name in ("replaced", "appended"):
-            with new_run(spark, str(tmp_path / name)) as run:
-                run.notes["appends"] = name == "appended"
-    assert superseded("merged") == ["run-000002"]
-    assert superseded("replaced") == ["run-000001", "run-000002"]
-    assert superseded("appended") == []
-
-
-def test_a_table_refuses_another_partitioning(spark, output):
-    by_tens(output).merge(versions(spark, (1, 1)))
-    with pytest.raises(ValueError, match="partitioned by tens"):
-        MergedTable(output, "keys", F.col("key"), NEWEST).merge(versions(spark, (1, 2)))
+def test_a_table_refuses_another_rule(spark, output):
+    newest(output).merge(versions(spark, (1, 1)))
+    with pytest.raises(ValueError, match="is merged by"):
+        MergedTable(output, ["version"], ["key"]).merge(versions(spark, (1, 2)))
 
 
 def test_documents_are_found_at_any_depth_with_any_name_and_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(documents, "_READ_BATCH_BYTES", 4)
     wanted = {f"a/b/{number}.xml": b"x" * number for number in range(30)}
     wanted |= {"top.xml": b"\xff", "a/b/c/d/e/f.xml": b"deep", "ø 100%/[x]+y:z.xml": b"odd"}
-    unwanted = {"a/notes.txt": b"-", "a/.part.xml": b"-", "_staging/a.xml": b"-"}
+    wanted |= {"a/.dot.xml": b"dot", "_0001.xml": b"score", "_rig/a.xml": b"below"}
+    unwanted = {"a/notes.txt": b"-"}
     folder = write_files(tmp_path / "in put", wanted | unwanted)
     found = documents.read_documents(spark, folder, "*.xml").select("file_path", "content")
     assert_rows(found, wanted.items())

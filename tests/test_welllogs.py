@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from drillframe.operators import reshape
 from drillframe.plans.welllogs import blocks, convert, loads, queries, series
 from drillframe.sources import documents
 from drillframe.sources.runs import current_run
@@ -48,12 +47,10 @@ def files(folder):
     return stored_rows(folder, "well_log_files")
 
 
-@pytest.fixture(params=["whole", "in pieces"])
-def large_files(request, monkeypatch):
-    """Run a test as usual, and again with most files counting as large and cut into pieces."""
-    if request.param == "in pieces":
-        monkeypatch.setattr(reshape, "LARGE_TEXT_BYTES", 70)
-        monkeypatch.setattr(reshape, "PIECE_LENGTH", 2)
+@pytest.fixture(autouse=True)
+def nothing_is_cached(spark, monkeypatch):
+    """A cache of the parsed logs would be a second copy of the corpus on the executors."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
 
 
 @pytest.fixture
@@ -99,7 +96,6 @@ def test_records_and_their_fields(spark, folder, files):
     assert_rows(queries.record_fields(spark, folder), fields)
 
 
-@pytest.mark.usefixtures("large_files")
 def test_long_table(spark, folder, files):
     expected = [
         (*block.key, record_no, channel_no, block.file["well_id"], name, field, number(field))
@@ -110,7 +106,6 @@ def test_long_table(spark, folder, files):
     assert_rows(queries.long_table(spark, folder), expected)
 
 
-@pytest.mark.usefixtures("large_files")
 def test_wide_table(spark, folder, files):
     expected = []
     for block in blocks_of(files):
@@ -123,7 +118,6 @@ def test_wide_table(spark, folder, files):
     assert_rows(queries.wide_table(spark, folder), expected)
 
 
-@pytest.mark.usefixtures("large_files")
 def test_channel_catalog(spark, folder, files):
     parsed, expected = blocks_of(files), []
     for channel in {name for block in parsed for name in block.names}:
@@ -207,6 +201,15 @@ def test_files_are_read_in_the_encoding_they_declare(spark, tmp_path):
     assert_rows(found.select("well_id", "status", "header"), expected)
 
 
+@pytest.mark.parametrize("encoding", ["Shift_JIS", "GB2312", "ISO-2022-JP"])
+def test_multi_byte_encodings_and_underscore_names_are_converted(spark, tmp_path, output, encoding):
+    text = f'<?xml version="1.0" encoding="{encoding}"?>{log_xml("深度", "1")}'
+    tree = write_files(tmp_path / "in", {"_rig/_0001.xml": text.encode(encoding)})
+    convert.convert_xml_to_csv(spark, tree, output)
+    lines = convert.read_converted_lines(spark, output)
+    assert_rows(lines, [("_rig/_0001.xml", 1, 0, "深度"), ("_rig/_0001.xml", 1, 1, "1")])
+
+
 def test_a_document_cannot_pull_in_another_file(spark, tmp_path):
     entity = f'<!DOCTYPE logs [<!ENTITY e SYSTEM "file://{tmp_path}/private.txt">]>'
     tree = write_files(tmp_path, {"private.txt": "1", "a.xml": entity + log_xml("A", "&e;")})
