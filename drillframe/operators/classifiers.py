@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -14,12 +15,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillframe.execution import spread
 from drillframe.operators.features import CLASSES, feature_array, first_bad_column
+from drillframe.operators.newton import FeatureRange, maximize_likelihood
 from drillframe.operators.splits import DEFAULT_SEED
 from drillframe.sources.runs import Run, current_run
 
 DECISION_THRESHOLD = 0.5
+MIN_FOREST_PARTITIONS = 8
+FOREST_PARTITION_ROWS = 250_000
 
 _MODEL_TYPES = {
     model_type.__name__: model_type
@@ -83,17 +86,31 @@ def load_classifier(spark: SparkSession, output: str) -> Classifier:
 def fit_logistic(
     rows: DataFrame, features: Sequence[str], label: str, max_iterations: int = 100
 ) -> Classifier:
-    """Fit a logistic regression with intercept and no penalty on usable rows."""
-    _require_rows(rows, label)
-    estimator = LogisticRegression(**_COLUMNS, maxIter=max_iterations, tol=1e-10)
-    model = estimator.fit(_training_rows(rows, features, label))
-    # MLlib answers a single class with an infinite intercept instead of an error.
-    if math.isinf(model.intercept):
+    """Fit a logistic regression with intercept and no penalty on usable rows.
+
+    MLlib's answer is checked against the gradient over all rows, and taken on to the optimum if it
+    is not there. Where a feature has values far out, which MLlib cannot scale, that starts from 0.
+    """
+    least, greatest, *quantiles = rows.agg(
+        F.min(label), F.max(label), *map(FeatureRange.aggregate, features)
+    ).first()
+    if least is None:
+        raise _no_rows(label)
+    if least == greatest:
         raise TrainingDataError(
             "cannot fit a logistic regression on only one class: "
-            f"{label} is {rows.first()[label]} in every training row"
+            f"{label} is {least} in every training row"
         )
-    return Classifier(tuple(features), model)
+    ranges = list(map(FeatureRange.of, features, quantiles))
+    start = np.zeros(len(features) + 1)
+    if not any(span.has_far_values for span in ranges):
+        estimator = LogisticRegression(**_COLUMNS, maxIter=max_iterations, tol=1e-10)
+        model = estimator.fit(_training_rows(rows, features, label))
+        start = np.append(model.intercept, model.coefficients.toArray())
+    best = maximize_likelihood(rows, ranges, label, start, max_iterations)
+    if best is None:
+        raise TrainingDataError(f"the fit of {label} found no optimum in {max_iterations} steps")
+    return Classifier(tuple(features), _logistic_model(rows.sparkSession, best))
 
 
 def fit_forest(
@@ -104,10 +121,15 @@ def fit_forest(
     max_depth: int = 8,
     max_bins: int = 64,
     seed: int = DEFAULT_SEED,
+    key: str | None = None,
 ) -> Classifier:
     """Fit bootstrapped trees on usable rows, each Gini split choosing among √p of p features.
 
     Every level costs a pass over the rows, and splits fall on ``max_bins`` quantiles of a feature.
+
+    MLlib draws its bootstraps per partition. So the rows are always hashed, by ``key`` or else by
+    their values, into a partition per ``FOREST_PARTITION_ROWS`` rows (``MIN_FOREST_PARTITIONS`` at
+    least): the same rows and seed give the same forest, whatever the files and the cluster.
     """
     estimator = RandomForestClassifier(
         **_COLUMNS,
@@ -120,10 +142,13 @@ def fit_forest(
         cacheNodeIds=True,
         seed=seed,
     )
-    _require_rows(rows, label)
+    if not (row_count := rows.count()):
+        raise _no_rows(label)
+    partitions = max(MIN_FOREST_PARTITIONS, math.ceil(row_count / FOREST_PARTITION_ROWS))
+    dealt = rows.repartition(partitions, *([key] if key else [*features, label]))
     # In a fixed order, a task that is run again draws the same bootstrap. Similar rows also take
     # the same paths through the trees, which saves about a fifth of the time.
-    ordered = spread(rows.select(*features, label)).sortWithinPartitions(*features, label)
+    ordered = dealt.select(*features, label).sortWithinPartitions(*features, label)
     return Classifier(tuple(features), estimator.fit(_training_rows(ordered, features, label)))
 
 
@@ -133,9 +158,17 @@ def majority_class(rows: DataFrame, label: str) -> int:
     return int(2 * ones > total)
 
 
-def _require_rows(rows: DataFrame, label: str) -> None:
-    if rows.isEmpty():
-        raise TrainingDataError(f"there are no usable rows to learn {label} from")
+def _no_rows(label: str) -> TrainingDataError:
+    return TrainingDataError(f"there are no usable rows to learn {label} from")
+
+
+def _logistic_model(spark: SparkSession, coefficients: np.ndarray) -> LogisticRegressionModel:
+    """Make an MLlib model of given coefficients, intercept first, to be stored and applied."""
+    intercept, *weights = coefficients.tolist()
+    ml = spark._jvm.org.apache.spark.ml
+    vector = spark._jvm.org.apache.spark.mllib.linalg.Vectors.parse(str(weights)).asML()
+    model = ml.classification.LogisticRegressionModel("logistic", vector, intercept)
+    return LogisticRegressionModel(model)._resetUid("logistic")._set(**_COLUMNS)
 
 
 def _training_rows(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from drillframe.operators.classifiers import TrainingDataError
+from drillframe.operators.classifiers import TrainingDataError, fit_logistic
 from drillframe.operators.features import assemble_features, count_set_aside, usable_rows
 from drillframe.operators.metrics import classification_report
 from drillframe.plans.fault import model, queries
@@ -152,3 +152,31 @@ def test_partial_dependence_is_the_mean_over_all_rows(spark, data_dir, known, be
         for grid_no, value in enumerate(plain.grid(points[:, axis]), start=1):
             chances = plain.logistic_probability(best_fit, plain.with_feature(points, axis, value))
             assert found[feature, grid_no] == pytest.approx((value, chances.mean()), abs=1e-7)
+
+
+def fitted_probabilities(spark, data_dir, extra_rows, points):
+    table = read_table(spark, data_dir, "sensor_readings").union(readings(spark, extra_rows))
+    fit = model.fit_fault_model(table).model
+    return plain.logistic_probability(np.append(fit.intercept, fit.coefficients), points)
+
+
+@pytest.mark.parametrize("huge", [1e15, 3.4e38, 1e300])
+def test_a_huge_value_that_agrees_with_the_rest_leaves_the_fit_alone(
+    spark, data_dir, known, best_fit, huge
+):
+    found = fitted_probabilities(spark, data_dir, [(-1, huge, 107.0, 1)], known[1])
+    np.testing.assert_allclose(found, plain.logistic_probability(best_fit, known[1]), atol=1e-4)
+
+
+def test_a_huge_value_that_contradicts_the_rest_cancels_only_its_own_feature(spark, data_dir, known):
+    _, points, labels = known
+    found = fitted_probabilities(spark, data_dir, [(-1, 1e15, 107.0, 1), (-2, 86.0, 3.4e38, 0)], points)
+    by_temperature = plain.logistic_coefficients(points[:, :1], labels)
+    expected = plain.logistic_probability(by_temperature, points[:, :1])
+    np.testing.assert_allclose(found, expected, atol=1e-4)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, data_dir):
+    usable = model.usable_readings(read_table(spark, data_dir, "sensor_readings"))
+    with pytest.raises(TrainingDataError, match="no optimum in 1 steps"):
+        fit_logistic(usable, FEATURES, LABEL, max_iterations=1)
