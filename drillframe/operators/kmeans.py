@@ -32,14 +32,20 @@ def fit_centres(
 
 
 def fit_sweep(
-    points: DataFrame, features: Sequence[str], ks: Iterable[int] = SWEEP, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    features: Sequence[str],
+    ks: Iterable[int] = SWEEP,
+    seed: int = DEFAULT_SEED,
+    concurrent_fits: int = 8,
 ) -> dict[int, Centres]:
-    """Fit centres for each k. The fits run side by side, so none waits on another's last task."""
-    if points.isEmpty():
-        return {k: [] for k in ks}
-    # MLlib caches uncached input in a form that it iterates over twice as fast as a cached table.
+    """Fit centres for each k, reading the points once into one cached copy that all fits share.
+
+    Up to ``concurrent_fits`` run side by side, so that none waits on another's last task.
+    """
     vectors = points.select(array_to_vector(feature_array(features)).alias("features"))
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+    with cached(vectors), ThreadPoolExecutor(concurrent_fits) as pool:
+        if not vectors.count():
+            return {k: [] for k in ks}
         fits = {
             k: pool.submit(inheritable_thread_target(points.sparkSession)(_fit), vectors, k, seed)
             for k in ks
@@ -82,7 +88,7 @@ def assign_sweep(
     points: DataFrame, features: Sequence[str], fits: Mapping[int, Centres]
 ) -> DataFrame:
     """Repeat each point for every ``k``, with its ``cluster_no`` and ``squared_distance``."""
-    nearest = F.array(*[_nearest(features, centres) for centres in fits.values()])
+    nearest = F.array(*[_nearest_in_batches(features, centres) for centres in fits.values()])
     by_k = F.explode_outer(F.map_from_arrays(F.lit(list(fits)), nearest)).alias("k", "nearest")
     return points.select("*", by_k).select(*points.columns, "k", "nearest.*")
 
@@ -130,7 +136,19 @@ def profile_sweep(
 
 
 def _nearest(features: Sequence[str], centres: Centres) -> Column:
-    """Give ``cluster_no`` and ``squared_distance`` of the nearest centre; ties go to the first.
+    """Give ``squared_distance`` and ``cluster_no`` of the nearest centre; ties go to the first."""
+
+    def candidate(cluster_no: int, centre: Sequence[float]) -> Column:
+        offsets = [F.col(name) - along for name, along in zip(features, centre, strict=True)]
+        distance = sum(offset * offset for offset in offsets)
+        return F.struct(distance.alias("squared_distance"), F.lit(cluster_no).alias("cluster_no"))
+
+    candidates = F.array(*(candidate(*numbered) for numbered in enumerate(centres)))
+    return F.array_min(candidates.cast("array<struct<squared_distance: double, cluster_no: int>>"))
+
+
+def _nearest_in_batches(features: Sequence[str], centres: Centres) -> Column:
+    """Do as ``_nearest`` does, for a sweep.
 
     As a Spark expression, the distances to all centres of a sweep are too large to be compiled,
     and run dozens of times slower than this.

@@ -221,3 +221,17 @@ def test_the_silhouette_copes_with_lone_repeated_and_coinciding_points(
 def test_one_cluster_has_no_silhouette(spark):
     points = inline_table(spark, [(0, 0, 1), (1, 1, 1)], "x double, y double, cluster int")
     assert_rows(silhouette.silhouette_by_cluster(points, XY, "cluster"), [(1, 2, None)])
+
+
+def test_a_sweep_reads_its_points_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    points = plane(spark, [(n % 17, n % 5) for n in range(200)])
+    fits = kmeans.fit_sweep(points.mapInArrow(count, points.schema), XY, [2, 3, 4])
+    assert list(map(len, fits.values())) == [2, 3, 4]
+    assert rows_read.value == 200
