@@ -10,13 +10,14 @@ from drillframe.operators.classifiers import load_classifier
 from drillframe.operators.splits import DEFAULT_SEED
 from drillframe.plans.failure import model as failure
 from drillframe.plans.failure import queries as failure_queries
+from drillframe.plans.failure import tuning
 from drillframe.plans.fault import model as fault
 from drillframe.plans.fault import queries as fault_queries
 from drillframe.plans.retail import customers, exports
 from drillframe.plans.retail import queries as retail_queries
 from drillframe.plans.scoring import score_with_stored_model
 from drillframe.plans.trips import queries as trip_queries
-from drillframe.plans.trips.samples import DEFAULT_PARTITION_DAYS, upsert_samples
+from drillframe.plans.trips.samples import upsert_samples
 from drillframe.plans.welllogs import blocks, convert, loads, series
 from drillframe.plans.welllogs import queries as welllog_queries
 from drillframe.sources.runs import current_run, new_run, superseded_runs
@@ -25,6 +26,7 @@ from drillframe.streaming.customers import start_country_customers
 from drillframe.streaming.sources import read_arriving_rows, read_messages
 
 COMMANDS: list[Callable] = []
+FILES_PER_BATCH = 100_000
 
 QUERIES = {
     f"{module.__package__.rpartition('.')[2]}.{name}": function
@@ -97,19 +99,15 @@ def load_csv_logs(spark: SparkSession, csv_folder: str, output: str) -> None:
 
 
 @command
-def merge_logs(
-    spark: SparkSession, xml_folder: str, output: str, buckets: int | None = None
-) -> None:
+def merge_logs(spark: SparkSession, xml_folder: str, output: str) -> None:
     """Upsert a delivery of overlapping XML files into the stored series of each log."""
-    series.merge_log_files(blocks.read_xml_logs(spark, xml_folder), output, buckets)
+    series.merge_log_files(blocks.read_xml_logs(spark, xml_folder), output)
 
 
 @command
-def upsert_trips(
-    spark: SparkSession, load: str, output: str, partition_days: int = DEFAULT_PARTITION_DAYS
-) -> None:
+def upsert_trips(spark: SparkSession, load: str, output: str) -> None:
     """Upsert a load of trip samples, keeping one row per well and sample time."""
-    upsert_samples(spark.read.parquet(load), output, partition_days)
+    upsert_samples(spark.read.parquet(load), output)
 
 
 @command
@@ -152,15 +150,34 @@ def fault_workflow(
 
 @command
 def failure_workflow(
-    spark: SparkSession, labelled: str, new: str, output: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    labelled: str,
+    new: str,
+    output: str,
+    seed: int = DEFAULT_SEED,
+    test_share: float = failure.TEST_SHARE,
+    features: Sequence[str] = failure.FEATURES,
+    trees: int = failure.ForestSettings.trees,
+    max_depth: int = failure.ForestSettings.max_depth,
+    max_bins: int = failure.ForestSettings.max_bins,
 ) -> None:
     """Train, test and explain the failure forest, and score new drilling records."""
     tables = spark.read.parquet(labelled), spark.read.parquet(new)
-    run = failure.run_failure_workflow(*tables, output, seed)
+    settings = failure.ForestSettings(features, trees, max_depth, max_bins)
+    run = failure.run_failure_workflow(*tables, output, seed, settings, test_share)
     run.read("report").orderBy("label").show()
     run.read("importances").orderBy("importance_rank").show()
 
 
+@command
+def tune_forest(
+    spark: SparkSession, labelled: str, output: str, test_share: float = failure.TEST_SHARE
+) -> None:
+    """Compare forest settings on one held-out set, and store the most accurate forest."""
+    run = tuning.tune_forest(spark.read.parquet(labelled), output, test_share=test_share)
+    run.read("settings").orderBy("setting_no").show(truncate=False)
+
+
 @command
 def train(spark: SparkSession, model: str, labelled: str, output: str) -> None:
     """Fit the 'fault' or the 'failure' model on all usable rows, and store it."""
@@ -217,15 +234,33 @@ def stream_scores(
 
 
 @command
-def stream_logs(spark: SparkSession, landing: str, output: str, drain: bool = False) -> None:
+def stream_logs(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    drain: bool = False,
+    batch_limit: int = FILES_PER_BATCH,
+) -> None:
     """Append the records of each XML well log that arrives in a folder."""
-    log_ingest.start_log_ingest(spark, landing, output, drain).awaitTermination()
+    log_ingest.start_log_ingest(spark, landing, output, drain, batch_limit).awaitTermination()
+
+
+@command
+def audit_logs(spark: SparkSession, landing: str, output: str) -> None:
+    """Report the empty and hidden files in a landing folder, which stream-logs cannot see."""
+    log_ingest.audit_landing(spark, landing, output).show(truncate=False)
 
 
 @command
-def stream_customers(spark: SparkSession, landing: str, output: str, drain: bool = False) -> None:
+def stream_customers(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    drain: bool = False,
+    batch_limit: int = FILES_PER_BATCH,
+) -> None:
     """Keep the customers per country current as files of invoice lines arrive in a folder."""
-    lines = read_arriving_rows(spark, landing, "invoice_lines")
+    lines = read_arriving_rows(spark, landing, "invoice_lines", batch_limit)
     start_country_customers(lines, output, drain).awaitTermination()
 
 

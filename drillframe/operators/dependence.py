@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from drillframe.execution import spread
 from drillframe.operators.classifiers import Classifier
@@ -15,12 +16,32 @@ from drillframe.operators.counting import SKETCH_BITS
 from drillframe.operators.percentiles import percentiles
 from drillframe.operators.responses import Response, response_of
 from drillframe.sources.inline import inline_table
+from drillframe.sources.runs import Run
 
 GRID_POINTS = 100
 GRID_PERCENTILES = (0.05, 0.95)
 
 Grids = Mapping[str, np.ndarray]
 
+_CURVES, _SUMS = "individual_curves", "curve_sums"
+_CURVE = pa.schema(
+    {
+        "feature": pa.string(),
+        "grid_points": pa.int32(),
+        "curve": pa.list_(pa.float64()),
+        "own_probability": pa.float64(),
+    }
+)
+_SUM = pa.schema(
+    {
+        "feature": pa.string(),
+        "grid_no": pa.int32(),
+        "grid_value": pa.float64(),
+        "total": pa.float64(),
+        "row_count": pa.int64(),
+    }
+)
+
 
 def feature_grids(
     rows: DataFrame, features: Sequence[str], points: int = GRID_POINTS, exact: bool = True
@@ -74,68 +95,68 @@ class Explainer:
         Gives the grid table with ``mean_probability`` and ``row_count``. Each task hands on only
         its sums, so all features take one scan and no rows are shuffled.
         """
-        sums = spread(rows.select(*self.grids)).mapInArrow(
-            partial(_sum_curves, response=self.response, grids=self.grids),
-            "feature string, grid_no int, grid_value double, total double, row_count bigint",
-        )
-        return sums.groupBy("feature", "grid_no", "grid_value").agg(
-            (F.sum("total") / F.sum("row_count")).alias("mean_probability"),
-            F.sum("row_count").alias("row_count"),
-        )
+        return _mean_curves(self._curves(rows))
 
     def individual_curves(self, rows: DataFrame, key: str) -> DataFrame:
         """Give each usable row's ``curve`` along each ``feature``, and its ``own_probability``."""
-        key_type = rows.schema[key].dataType.simpleString()
-        return spread(rows.select(key, *self.grids)).mapInArrow(
-            partial(_list_curves, response=self.response, grids=self.grids, key=key),
-            f"`{key}` {key_type}, feature string, grid_points int, curve array<double>, "
-            "own_probability double",
-        )
-
-
-def _points(batch: pa.RecordBatch, features: Iterable[str]) -> np.ndarray:
-    return np.column_stack([batch[name].to_numpy().astype(float) for name in features])
-
-
-def _sum_curves(
-    batches: Iterable[pa.RecordBatch], response: Response, grids: Grids
+        return self._curves(rows, key).where(F.col("table") == _CURVES).select(key, *_CURVE.names)
+
+    def write_explanation(self, run: Run, rows: DataFrame, key: str) -> None:
+        """Store ``individual_curves`` and ``partial_dependence``, computing each curve once."""
+        tables = {_CURVES: [key, *_CURVE.names], _SUMS: _SUM.names}
+        run.write_together(self._curves(rows, key), tables)
+        run.write("partial_dependence", _mean_curves(run.read(_SUMS)))
+
+    def _curves(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Give each task's sums and, with a key, each row's curves; ``table`` tells them apart."""
+        keys = [key] if key else []
+        schema = pa.unify_schemas([to_arrow_schema(rows.select(*keys).schema), _CURVE, _SUM])
+        schema = pa.schema([("table", pa.string()), *(one.with_nullable(True) for one in schema)])
+        trace = partial(_trace, response=self.response, grids=self.grids, key=key, schema=schema)
+        return spread(rows.select(*keys, *self.grids)).mapInArrow(trace, from_arrow_schema(schema))
+
+
+def _mean_curves(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("feature", "grid_no", "grid_value").agg(
+        (F.sum("total") / F.sum("row_count")).alias("mean_probability"),
+        F.sum("row_count").alias("row_count"),
+    )
+
+
+def _trace(
+    batches: Iterable[pa.RecordBatch],
+    response: Response,
+    grids: Grids,
+    key: str | None,
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    totals = {feature: np.zeros(len(grid)) for feature, grid in grids.items()}
-    row_count = 0
+    def rows_of(table: str, feature: str, count: int, columns: dict) -> pa.RecordBatch:
+        blank = {field.name: pa.nulls(count, field.type) for field in schema}
+        names = {"table": pa.repeat(table, count), "feature": pa.repeat(feature, count)}
+        return pa.record_batch(blank | names | columns, schema=schema)
+
+    totals, row_count = {feature: np.zeros(len(grid)) for feature, grid in grids.items()}, 0
     for batch in batches:
-        points = _points(batch, grids)
+        points = np.column_stack([batch[name].to_numpy().astype(float) for name in grids])
+        own_probability = response.probabilities(points) if key else None
         row_count += len(points)
-        for axis, (feature, grid) in enumerate(grids.items()):
-            totals[feature] += response.curves(points, axis, grid).sum(axis=0)
-    if not row_count:
-        return
-    for feature, grid in grids.items():
-        yield pa.record_batch(
-            {
-                "feature": pa.repeat(feature, len(grid)),
-                "grid_no": np.arange(1, len(grid) + 1, dtype=np.int32),
-                "grid_value": grid,
-                "total": totals[feature],
-                "row_count": pa.repeat(row_count, len(grid)),
-            }
-        )
-
-
-def _list_curves(
-    batches: Iterable[pa.RecordBatch], response: Response, grids: Grids, key: str
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        points = _points(batch, grids)
-        own_probability = response.probabilities(points)
         for axis, (feature, grid) in enumerate(grids.items()):
             curves = response.curves(points, axis, grid)
-            offsets = np.arange(len(points) + 1, dtype=np.int32) * len(grid)
-            yield pa.record_batch(
-                {
+            totals[feature] += curves.sum(axis=0)
+            if key:
+                offsets = np.arange(len(points) + 1, dtype=np.int32) * len(grid)
+                columns = {
                     key: batch[key],
-                    "feature": pa.repeat(feature, len(points)),
                     "grid_points": np.full(len(points), len(grid), np.int32),
                     "curve": pa.ListArray.from_arrays(offsets, curves.ravel()),
                     "own_probability": own_probability,
                 }
-            )
+                yield rows_of(_CURVES, feature, len(points), columns)
+    for feature, grid in grids.items() if row_count else ():
+        columns = {
+            "grid_no": np.arange(1, len(grid) + 1, dtype=np.int32),
+            "grid_value": grid,
+            "total": totals[feature],
+            "row_count": pa.repeat(row_count, len(grid)),
+        }
+        yield rows_of(_SUMS, feature, len(grid), columns)

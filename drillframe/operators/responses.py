@@ -7,7 +7,7 @@ answers them together, instead of copying each row hundreds of times and scoring
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
@@ -102,7 +102,8 @@ class LookupResponse:
         return np.broadcast_to(self._look_up(coordinates), (len(points), len(grid)))
 
     def _look_up(self, coordinates: list[np.ndarray]) -> np.ndarray:
-        return self._table[tuple(map(np.searchsorted, self.thresholds, coordinates))]
+        votes = self._table[tuple(map(np.searchsorted, self.thresholds, coordinates))]
+        return votes / (self.leaves.trees / _VOTE_UNIT)
 
     @cached_property
     def _table(self) -> np.ndarray:
@@ -115,9 +116,11 @@ class LookupResponse:
         for at_stop in product((False, True), repeat=len(edges)):
             corner = tuple(map(np.where, at_stop, stops, starts))
             np.add.at(table, corner, -votes if sum(at_stop) % 2 else votes)
-        for axis in range(table.ndim):
-            np.cumsum(table, axis=axis, out=table)
-        return table / (self.leaves.trees / _VOTE_UNIT)
+        # Along all but the last axis, adding whole slabs is several times faster than ``cumsum``.
+        for axis in range(table.ndim - 1):
+            for before, slab in pairwise(np.moveaxis(table, axis, 0)):
+                slab += before
+        return np.cumsum(table, axis=-1, out=table)
 
 
 Response = LogisticResponse | LeafResponse | LookupResponse

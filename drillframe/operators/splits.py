@@ -10,6 +10,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from drillframe.execution import shuffle_partitions
+
 TRAIN = "train"
 TEST = "test"
 DEFAULT_SEED = 42
@@ -17,6 +19,12 @@ DEFAULT_SEED = 42
 _LOT_BITS = 60
 _HISTOGRAM_BITS = 12
 _MAX_SORTED_ROWS = 100_000
+_COPIES_PER_BLOCK = 100_000
+_EXACT_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def random_split(
@@ -43,6 +51,26 @@ def exact_split(
     return _with_subset(rows, (lot < last.lot) | ((lot == last.lot) & (F.col(key) <= last.key)))
 
 
+def with_row_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Add a unique ``key`` to a table that has none, so that it can be split repeatably.
+
+    The key is the digest of a row's values with the row's number among its equals. Equal records
+    are counted, not gathered, and their copies are dealt out again in blocks, so one record may make
+    up any share of the table.
+    """
+    digest = F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256)
+    records = rows.select(digest.alias("digest"), F.struct("*").alias("record"))
+    counted = records.groupBy("digest").agg(F.first("record").alias("record"), F.count("*").alias("n"))
+    blocks = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(_COPIES_PER_BLOCK)))
+    last = F.least(F.col("first") + _COPIES_PER_BLOCK, "n") - 1
+    return (
+        counted.withColumn("first", blocks)
+        .repartition(shuffle_partitions(rows.sparkSession), "digest", "first")
+        .withColumn("copy_no", F.explode(F.sequence("first", last)))
+        .select("record.*", F.concat_ws(" ", "digest", "copy_no").alias(key))
+    )
+
+
 def subset(rows: DataFrame, name: str) -> DataFrame:
     """Select one side of a split."""
     return rows.where(F.col("subset") == name)

@@ -1,11 +1,13 @@
 """Train, evaluate, explain and apply the failure forest."""
 
 import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drillframe.execution import spread
+from drillframe.execution import cached, spread
 from drillframe.operators.classifiers import Classifier, fit_forest, fit_logistic, majority_class
 from drillframe.operators.dependence import Explainer
 from drillframe.operators.features import CLASSES, usable_rows
@@ -16,13 +18,17 @@ from drillframe.operators.splits import (
     TEST,
     TRAIN,
     exact_split,
+    random_split,
     sample_exactly,
     subset,
+    with_row_keys,
 )
 from drillframe.plans.holdout import note_set_aside, score_split_and_new
-from drillframe.plans.welllogs.blocks import RECORD_KEY, balanced, xml_blocks
+from drillframe.plans.welllogs.blocks import RECORD_KEY, xml_blocks
 from drillframe.plans.welllogs.values import wide_values
+from drillframe.sources.inline import inline_table
 from drillframe.sources.runs import Run, new_run
+from drillframe.sources.storage import materialize
 
 FEATURES = ("spp", "rop", "torque", "mud_weight")
 LABEL = "failure"
@@ -33,25 +39,70 @@ DEPENDENCE_SAMPLE = 10_000
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class ForestSettings:
+    """Which of the drilling measures a forest looks at, and how large it grows."""
+
+    features: Sequence[str] = FEATURES
+    trees: int = 100
+    max_depth: int = 8
+    max_bins: int = 64
+
+    def __post_init__(self) -> None:
+        if not self.features or not set(self.features) <= set(FEATURES):
+            raise ValueError(f"choose the features from {FEATURES}, not {self.features}")
+
+
 def usable_records(records: DataFrame) -> DataFrame:
     """Keep the records with finite features and a label of 0 or 1."""
     return usable_rows(records, FEATURES, LABEL)
 
 
-def split_records(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Hold out exactly 30% of the records, rounded up, for testing."""
-    return exact_split(records, "id", TEST_SHARE, seed)
+def split_records(
+    records: DataFrame, seed: int = DEFAULT_SEED, test_share: float = TEST_SHARE
+) -> DataFrame:
+    """Hold out exactly ``test_share`` of the records, rounded up, for testing."""
+    return exact_split(records, "id", test_share, seed)
+
 
+def split_without_ids(
+    records: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Split a table that has no key, twice: ``exact_subset`` by count, ``chance_subset`` by chance.
 
-def fit_failure_model(records: DataFrame, seed: int = DEFAULT_SEED) -> Classifier:
+    Equal records are drawn separately, and a rerun gives the same rows however they are stored.
+    """
+    keyed = materialize(with_row_keys(records, "row_key"))
+    exact = exact_split(keyed, "row_key", test_share, seed).withColumnRenamed("subset", "exact_subset")
+    both = random_split(exact, "row_key", test_share, seed)
+    return both.withColumnRenamed("subset", "chance_subset").drop("row_key")
+
+
+def fit_failure_model(
+    records: DataFrame, seed: int = DEFAULT_SEED, settings: ForestSettings = ForestSettings()
+) -> Classifier:
     """Fit the forest on the usable records."""
-    return fit_forest(usable_records(records), FEATURES, LABEL, seed=seed)
+    key = "id" if "id" in records.columns else None
+    return fit_forest(usable_records(records), label=LABEL, seed=seed, key=key, **asdict(settings))
 
 
-def train_failure_model(records: DataFrame, output: str, seed: int = DEFAULT_SEED) -> Classifier:
+def train_failure_model(
+    records: DataFrame,
+    output: str,
+    seed: int = DEFAULT_SEED,
+    settings: ForestSettings = ForestSettings(),
+) -> Classifier:
     """Fit the forest on all usable records and store it for later scoring jobs."""
     with new_run(records.sparkSession, output) as run:
-        return fit_failure_model(records, seed).save(run)
+        run.notes["settings"] = asdict(settings)
+        return fit_failure_model(records, seed, settings).save(run)
+
+
+def score_cases(records: DataFrame, cases: Mapping[str, Sequence]) -> DataFrame:
+    """Score what-if cases, given as a named column per measure, numbering them from 1."""
+    numbered = {"case_no": range(1, len(cases[FEATURES[0]]) + 1), **cases}
+    schema = "case_no int, spp bigint, rop bigint, torque bigint, mud_weight double"
+    return fit_failure_model(records).score(inline_table(records.sparkSession, numbered, schema))
 
 
 def score_held_out(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -61,30 +112,34 @@ def score_held_out(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def run_failure_workflow(
-    labelled: DataFrame, new: DataFrame, output: str, seed: int = DEFAULT_SEED
+    labelled: DataFrame,
+    new: DataFrame,
+    output: str,
+    seed: int = DEFAULT_SEED,
+    settings: ForestSettings = ForestSettings(),
+    test_share: float = TEST_SHARE,
 ) -> Run:
-    """Train on 70% of the labelled records, test on the rest, explain, and score the new ones.
+    """Hold out a share of the labelled records, train on the rest, explain, and score new ones.
 
     The run holds the ``model``, the ``scores`` of all usable rows, the ``report`` on the test
     rows, the ``importances``, and over the train rows the ``partial_dependence`` with its grid and
     the ``individual_curves``. Its notes give the accuracy and the numbers of rows set aside.
     """
     spark = labelled.sparkSession
-    with new_run(spark, output) as run:
+    with cached(labelled.select("id", *FEATURES, LABEL)) as labelled, new_run(spark, output) as run:
         note_set_aside(run, labelled, new, FEATURES, LABEL)
-        split = split_records(usable_records(labelled), seed)
+        split = split_records(usable_records(labelled), seed, test_share)
         train = subset(split, TRAIN)
-        forest = fit_failure_model(train, seed).save(run)
+        forest = fit_failure_model(train, seed, settings).save(run)
+        run.notes["settings"] = asdict(settings)
 
         scores = run.write("scores", score_split_and_new(forest, split, new).drop(*FEATURES))
         report = run.write("report", classification_report(subset(scores, TEST), LABEL, CLASSES))
         run.notes["accuracy"] = report.first().accuracy
         log.info("test accuracy: %.4f", run.notes["accuracy"])
 
-        explainer = Explainer.of(forest, train)
         run.write("importances", feature_importances(spark, forest).coalesce(1))
-        run.write("partial_dependence", explainer.partial_dependence(train))
-        run.write("individual_curves", explainer.individual_curves(train, "id"))
+        Explainer.of(forest, train).write_explanation(run, train, "id")
     return run
 
 
@@ -128,5 +183,5 @@ def compare_models(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def score_log_records(files: DataFrame, forest: Classifier) -> DataFrame:
     """Score each record of XML well logs that has a value for all the model's features."""
-    records = wide_values(balanced(xml_blocks(files)), forest.features)
+    records = wide_values(xml_blocks(files), forest.features)
     return forest.score(records.select(*RECORD_KEY, *forest.features).dropna())

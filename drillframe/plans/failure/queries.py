@@ -1,18 +1,31 @@
 """Queries on the labelled and the new drilling records."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from drillframe.operators.counting import count_rows
 from drillframe.operators.dependence import Explainer
+from drillframe.operators.drift import feature_drift
 from drillframe.operators.features import CLASSES
 from drillframe.operators.forest import feature_importances, forest_nodes
 from drillframe.operators.metrics import classification_report, confusion_counts
 from drillframe.plans.failure import model
+from drillframe.plans.failure.tuning import tune_forest
+from drillframe.plans.fault import model as fault
 from drillframe.plans.scoring import score_with_stored_model
 from drillframe.plans.welllogs.blocks import read_xml_table
 from drillframe.sources.storage import scratch_folder
 from drillframe.sources.tables import read_table
 
+# A usual, a heavy and an in-between operating point.
+WHAT_IF_CASES = {
+    "spp": (3100, 3200, 3150),
+    "rop": (52, 48, 50),
+    "torque": (1050, 1120, 1085),
+    "mud_weight": (10.4, 11.2, 10.9),
+}
+
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the features and the label of the records that the forest learns from."""
@@ -24,6 +37,32 @@ def record_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.split_records(_records(spark, data_dir))
 
 
+def keyless_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the records without their ids, repeats and all, both by exact count and by chance."""
+    return model.split_without_ids(_records(spark, data_dir).drop("id"))
+
+
+def tuning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the records with forests of four settings, and mark the best on the held-out ones."""
+    return tune_forest(_records(spark, data_dir), scratch_folder(spark, "tuning")).read("scores")
+
+
+def what_if_scores(
+    spark: SparkSession, data_dir: str, cases: Mapping[str, Sequence] = WHAT_IF_CASES
+) -> DataFrame:
+    """Score a few what-if drilling cases with the forest trained on the whole table."""
+    return model.score_cases(_records(spark, data_dir), cases)
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far new rows have drifted from training rows, for both models' features."""
+    sensors = (read_table(spark, data_dir, name) for name in ("sensor_readings", "sensor_new"))
+    drilling = _records(spark, data_dir), read_table(spark, data_dir, "drilling_new")
+    return feature_drift(*sensors, fault.FEATURES, fault.LABEL).union(
+        feature_drift(*drilling, model.FEATURES, model.LABEL)
+    )
+
+
 def workflow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and explain the forest, and give the scores of labelled and new records."""
     new = read_table(spark, data_dir, "drilling_new")

@@ -43,6 +43,11 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.hourly_rollup(_samples(spark, data_dir))
 
 
+def regular_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the logs on a five-minute grid for modelling, interpolating gaps of up to half an hour."""
+    return timeline.regular_series(_samples(spark, data_dir))
+
+
 def rig_state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each sample to one of four operating states found by k-means."""
     return rig_states.cluster_rig_states(_samples(spark, data_dir))

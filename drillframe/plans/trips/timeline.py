@@ -1,14 +1,18 @@
 """Reduce irregularly sampled trip logs to trips, activities, hours and silences."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drillframe.functions.numbers import is_finite
 from drillframe.functions.times import HOUR, floor_time
+from drillframe.operators.resampling import resample
 from drillframe.operators.sequences import constant_intervals, find_gaps
 from drillframe.plans.trips.samples import current_values
 
 MAX_GAP_SECONDS = 1_800
+MODEL_CHANNELS = ("depth", "hkld_avg", "flowout", "trippvt", "trippull_avg", "triprun_avg")
 
 
 def sampling_gaps(samples: DataFrame, max_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
@@ -60,6 +64,18 @@ def hourly_rollup(samples: DataFrame) -> DataFrame:
     )
 
 
+def regular_series(
+    samples: DataFrame,
+    channels: Sequence[str] = MODEL_CHANNELS,
+    step_seconds: int = 300,
+    max_gap_seconds: int = MAX_GAP_SECONDS,
+) -> DataFrame:
+    """Put each well's channels and activity on a time grid, bridging short gaps but no silences."""
+    values = current_values(samples, *channels, "rigactivitycode")
+    series = ["well_id"], "sample_time", channels, ["rigactivitycode"]
+    return resample(values, *series, step_seconds, max_gap_seconds)
+
+
 def _earliest(value: Column) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), F.col("sample_time")))
 

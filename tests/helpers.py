@@ -74,12 +74,12 @@ def sql_file(query):
 
 def assert_matches_sql(spark, query, data_dir):
     """Assert that a query gives the columns and rows of its SQL statement, run by DuckDB."""
+    statement = sql_file(query).read_text("utf-8")
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.register(name, pq.read_table(path))
-        expected = connection.sql(sql_file(query).read_text("utf-8")).to_arrow_table()
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.register(path.stem, pq.read_table(path))
+        expected = connection.sql(statement).to_arrow_table()
     result = query(spark, str(data_dir))
     assert result.columns == expected.column_names
     assert_rows(result, tuples(expected))

@@ -6,19 +6,29 @@ import random
 import numpy as np
 import pytest
 
+from drillframe.execution import default_settings
 from drillframe.operators import responses
 from drillframe.operators.classifiers import fit_forest, fit_logistic, load_classifier
 from drillframe.operators.dependence import Explainer
 from drillframe.operators.forest import feature_importances, forest_nodes
 from drillframe.plans.failure import model, queries
-from drillframe.plans.failure.model import FEATURES, LABEL
+from drillframe.plans.failure.model import FEATURES, LABEL, ForestSettings
+from drillframe.plans.failure.tuning import tune_forest
 from drillframe.plans.scoring import score_with_stored_model
 from drillframe.sources.inline import inline_table
 from drillframe.sources.runs import current_run
 from drillframe.sources.tables import SCHEMAS, read_table
 from tests import plain_logs
 from tests import plain_models as plain
-from tests.helpers import INF, NAN, assert_rows, store_table, stored_rows, tuples
+from tests.helpers import (
+    INF,
+    NAN,
+    assert_matches_sql,
+    assert_rows,
+    store_table,
+    stored_rows,
+    tuples,
+)
 
 POINT = ", ".join(f"{name} double" for name in FEATURES)
 
@@ -240,3 +250,67 @@ def test_the_forest_finds_a_planted_rule_among_odd_records(spark, tmp_path):
     for feature, _, value, probability in tuples(queries.partial_dependence(spark, folder)):
         expected = value >= 3200 if feature == "spp" else np.mean([r["failure"] for r in usable])
         assert probability == pytest.approx(float(expected), abs=0.15)
+
+
+def test_the_report_is_that_of_the_workflows_held_out_scores(spark, data_dir, scores):
+    test = scores[scores.subset == "test"]
+    expected = plain.report(test.failure, test.prediction, [0, 1])
+    assert_rows(queries.held_out_report(spark, data_dir), expected)
+
+
+def test_neither_the_files_nor_the_held_out_labels_change_the_forest(spark, small_data_dir, tmp_path):
+    def held_out_scores(folder):
+        scored = model.score_held_out(read_table(spark, folder, "drilling_records"))
+        return dict(tuples(scored.select("id", "probability")))
+
+    from_one_file = held_out_scores(small_data_dir)
+    flipped = [
+        row | {LABEL: 1 - row[LABEL]} if row["id"] in from_one_file else row
+        for row in reversed(stored_rows(small_data_dir, "drilling_records"))
+    ]
+    assert held_out_scores(store_table(tmp_path, "drilling_records", flipped, 8)) == from_one_file
+
+
+def test_stored_and_inline_scores_come_from_the_forest_of_all_records(spark, small_data_dir):
+    whole = model.fit_failure_model(read_table(spark, small_data_dir, "drilling_records"))
+    expected = whole.score(read_table(spark, small_data_dir, "drilling_new"))
+    assert_rows(queries.stored_model_scores(spark, small_data_dir), tuples(expected))
+    cases = list(zip(*queries.WHAT_IF_CASES.values(), strict=True))
+    chances = enumerate(zip(cases, score_points(spark, whole, cases), strict=True), start=1)
+    expected = [(case_no, *case, chance, int(chance > 0.5)) for case_no, (case, chance) in chances]
+    assert_rows(queries.what_if_scores(spark, small_data_dir), expected)
+
+
+def test_tuning_keeps_the_first_of_the_most_accurate_forests(spark, small_data_dir, output):
+    good = ForestSettings(("torque", "spp"), trees=7, max_depth=3)
+    records = read_table(spark, small_data_dir, "drilling_records")
+    run = tune_forest(records, output, [ForestSettings(("rop",), 3, 2), good, good], test_share=0.5)
+    scores = run.read("scores").toPandas()
+    assert (scores.groupby("id").subset.nunique() == 1).all()
+    assert set(scores[scores.is_best].setting_no) == {2}
+    for setting in run.read("settings").collect():
+        test = scores[(scores.setting_no == setting.setting_no) & (scores.subset == "test")]
+        assert len(test) == math.ceil(len(scores) / 3 / 2)
+        assert set(test.accuracy) == {setting.accuracy} == {(test.prediction == test.failure).mean()}
+    best = load_classifier(spark, output)
+    assert (best.features, best.model.getNumTrees) == (good.features, 7)
+    assert run.notes["settings"]["max_depth"] == 3
+
+
+def test_drift_is_exact_on_ties_gaps_and_a_side_without_rows(spark, tmp_path):
+    chance = random.Random(14)
+
+    def records(count, shift):
+        return [
+            {"spp": chance.randrange(40) + shift, "rop": 50, "torque": chance.choice([1, 2, None])}
+            | {"mud_weight": chance.choice([NAN, INF, -0.0, 0.0, chance.gauss(0, 1 + shift)])}
+            | {"failure": chance.choice([0, 1, 1, 9, None])}
+            for _ in range(count)
+        ]
+
+    store_table(tmp_path, "drilling_records", records(900, 0))
+    store_table(tmp_path, "drilling_new", records(400, 5))
+    store_table(tmp_path, "sensor_readings", [])
+    store_table(tmp_path, "sensor_new", [{"temperature": 1.0, "pressure": 2.0}, {"pressure": 2.0}])
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_matches_sql(spark, queries.input_drift, tmp_path)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from drillframe.operators import splits
 from drillframe.operators.splits import TEST, exact_split, random_split, sample_exactly, subset
+from drillframe.plans.failure.model import split_without_ids
 from drillframe.plans.failure.queries import record_split
 from drillframe.plans.fault.queries import reading_split
-from tests.helpers import assert_rows, stored_rows
+from drillframe.sources.inline import inline_table
+from tests.helpers import assert_rows, stored_rows, tuples
 
 
 def held_out(split):
@@ -59,3 +61,20 @@ def test_a_share_must_lie_between_0_and_1(spark, split):
 def test_splitting_keeps_every_row_unchanged(spark, data_dir, query, name):
     rows = stored_rows(data_dir, name)
     assert_rows(query(spark, data_dir).drop("subset"), [row.values() for row in rows])
+
+
+def test_a_table_without_a_key_is_split_repeatably_with_equal_records_apart(spark, monkeypatch):
+    monkeypatch.setattr(splits, "_COPIES_PER_BLOCK", 300)
+    records = [(float(n // 2),) for n in range(2, 4002)] + [(None,)] * 2000 + [(-0.0,), (0.0,)]
+    table = inline_table(spark, records, "value double")
+    split = split_without_ids(table)
+    assert_rows(split.select("value"), records)
+    assert_rows(split_without_ids(table.repartition(5)), tuples(split))
+
+    rows = split.toPandas()
+    assert (rows.exact_subset == TEST).sum() == math.ceil(0.3 * len(records))
+    assert sorted(math.copysign(1, zero) for zero in rows.value[rows.value == 0]) == [-1, 1]
+    for name in ("exact_subset", "chance_subset"):
+        assert (rows[name][rows.value.isna()] == TEST).sum() == pytest.approx(600, abs=80)
+        on_both_sides = rows.groupby("value")[name].nunique() == 2
+        assert on_both_sides.sum() == pytest.approx(0.42 * 2000, abs=80)

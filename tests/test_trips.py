@@ -65,6 +65,7 @@ def folder(samples, tmp_path_factory):
         queries.trip_summary,
         queries.activity_intervals,
         queries.hourly_rollup,
+        queries.regular_series,
     ],
 )
 def test_odd_samples_give_what_the_sql_gives(spark, folder, query):
