@@ -17,6 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drillframe.execution import shuffle_partitions
 from drillframe.sources.inline import inline_table
 from drillframe.sources.storage import materialize
 
@@ -41,6 +42,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, max_residents: int =
         _home("fingerprint", 0).alias("anchor"), F.col("fingerprint").alias("left")
     )
     visitors = fingerprints.select(F.col("fingerprint").alias("right"))
+    # A split of so narrow a table holds millions of rows, each about to be repeated many times.
+    visitors = visitors.repartition(shuffle_partitions(fingerprints.sparkSession), "right")
     # Two fingerprints need to meet only once, so it is the one with the lower home that travels.
     visitors = _visits(visitors, 0, max_distance, "anchor").where("anchor >= home").drop("home")
 

@@ -64,7 +64,8 @@ class LanguageModel:
                 columns = [names.take(best), pa.array(score.clip(0, 1).round(4))]
                 yield pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-        return language(F.when(_has_letter(text), whole_text(text)))
+        # The mark keeps Spark from moving or repeating the scoring for a filter on its result.
+        return language.asNondeterministic()(F.when(_has_letter(text), whole_text(text)))
 
 
 def fit_language_model(
@@ -97,7 +98,8 @@ def fit_language_model(
     landmarks = _Landmarks(_collect_spectra(landmark_texts, longest_gram))
     moments = _kernel_moments(sample, landmarks, languages, longest_gram)
     squares, targets = np.hsplit(moments, [len(moments)])
-    coefficients = np.linalg.lstsq(squares + ridge * landmarks.own_kernel(), targets, rcond=1e-10)[0]
+    penalised = squares + ridge * landmarks.own_kernel()
+    coefficients = np.linalg.lstsq(penalised, targets, rcond=1e-10)[0]
     return LanguageModel(languages, longest_gram, landmarks.grams, landmarks.weigh(coefficients))
 
 
