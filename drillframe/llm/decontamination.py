@@ -81,7 +81,8 @@ def find_leaks(
         _leaks_by_block(texts, blocks, rule)
         .select("text_digest", F.inline("leaks"))
         .groupBy("text_digest", "item_id")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+        .agg(F.min("start"), F.max("end"), F.min("edits"))
+        .toDF("text_digest", *_LEAK.names)
     )
     by_text = by_item.groupBy("text_digest").agg(
         F.sort_array(F.collect_list(F.struct(*_LEAK.names))).alias("leaks")

@@ -35,7 +35,8 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("bigint")
     def shingle_votes(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
+        values = [_simhash(text.as_py() or b"", shingle_words) for text in texts]
+        return pa.array(values, pa.int64())
 
     return shingle_votes(F.to_binary(text, F.lit("utf-8")))
 
@@ -51,7 +52,8 @@ def group_near_copies(
     get their row.
     """
     texts = spread(documents.select("doc_id", "text"), "doc_id")
-    hashed = materialize(texts.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    hashed = materialize(texts.select("doc_id", fingerprint))
     firsts = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(close_pairs(firsts, max_distance))
     members = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -82,7 +84,8 @@ def drop_near_copies(
     single = having_id(special, "anti")
     if special.where("stays").isEmpty():
         return single
-    repeated = having_id(special.where("stays"), "semi").select("doc_id", F.struct("*").alias("row"))
+    repeated = having_id(special.where("stays"), "semi")
+    repeated = repeated.select("doc_id", F.struct("*").alias("row"))
     return single.union(repeated.groupBy("doc_id").agg(F.min("row").alias("row")).select("row.*"))
 
 

@@ -42,7 +42,8 @@ class TreeSettings:
     A branch keeps its name if it has ``min_urls`` URLs and is either an only child or differs from
     its siblings' share of bad pages by ``min_z`` standard errors. Segments beyond ``max_depth``
     become one ``**``. A template's share of bad pages is drawn towards its host's, and the host's
-    towards that of all pages, as if by ``prior_pages`` more labels; from ``reject_at`` it is blocked.
+    towards that of all pages, as if by ``prior_pages`` more labels. A template is blocked if
+    that share reaches ``reject_at``.
     """
 
     min_urls: int = 5

@@ -76,8 +76,9 @@ def write_archives(
     content = F.unhex(F.sha2("payload", 256)).alias("content")
     keys = rows.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", content)
     keys = materialize(keys.distinct())
-    originals = keys.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*"))
-    originals = materialize(originals.where(F.col("count(1)") > 1).select("content", "original"))
+    copies = F.count("*").alias("copies")
+    originals = keys.groupBy("content").agg(F.max("page_id").alias("original"), copies)
+    originals = materialize(originals.where("copies > 1").drop("copies"))
     revisits = lookup_side(keys.join(originals, "content").where("page_id < original"), 48)
 
     records = spread(rows, "page_id").select("*", content)
@@ -118,8 +119,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Index the captures among records from ``read_archives``, following revisits to their origin.
 
     Gives ``page_id``, ``payload_bytes`` and ``payload_digest`` of the full payload,
-    ``record_type``, ``refers_to`` (the response's ``page_id``, for a revisit) and ``url``. A revisit
-    whose response is not among the records keeps its stated digest and has no size.
+    ``record_type``, ``refers_to`` (the response's ``page_id``, for a revisit) and ``url``. A
+    revisit whose response is not among the records keeps its stated digest and has no size.
     """
     captures = materialize(
         records.where(F.col("record_type").isin("response", "revisit")).select(
@@ -207,17 +208,18 @@ def _describe(record: Record) -> dict:
     if headers.get("content-type", "").startswith("application/http"):
         head, _, payload = record.block.partition(BLANK_LINE)
         http_headers = head.decode("latin-1")
+    record_type = headers.get("warc-type")
     stated_digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
     page_id, url = headers.get("page-id", ""), headers.get("warc-target-uri")
     is_id = re.fullmatch(r"-?[0-9]{1,19}", page_id) and -(2**63) <= int(page_id) < 2**63
     return place | {
-        "record_type": headers.get("warc-type"),
+        "record_type": record_type,
         "record_id": headers.get("warc-record-id"),
         "refers_to_id": headers.get("warc-refers-to"),
         "page_id": int(page_id) if is_id else None,
         "url": None if url == _NO_URL else url,
         "captured_at": headers.get("warc-date"),
         "http_headers": http_headers,
-        "payload_digest": stated_digest if headers.get("warc-type") == "revisit" else _sha1(payload),
+        "payload_digest": stated_digest if record_type == "revisit" else _sha1(payload),
         "payload": payload,
     }

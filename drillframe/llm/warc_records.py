@@ -21,7 +21,7 @@ _INFLATE_BYTES = 1 << 13
 
 
 class Record(NamedTuple):
-    """The bytes from ``offset`` to ``end`` of a file; without headers, they hold no valid record."""
+    """The bytes from ``offset`` to ``end`` of a file; without headers, they are damaged."""
 
     offset: int
     end: int
@@ -69,7 +69,7 @@ class ArchiveFile:
         return end
 
     def _next_valid(self, start: int, end: int) -> int:
-        """Find the first gzip magic in a range that decodes as a record, or else the range's end."""
+        """Find the first gzip magic in a range that decodes as a record, or else its end."""
         while start < end:
             found = self._read(start, _INFLATE_BYTES + len(GZIP_MAGIC) - 1).find(GZIP_MAGIC)
             if found < 0:

@@ -29,7 +29,7 @@ ODD_TEXTS = [
 
 
 def documents(spark, rows, *extra_columns):
-    """Make a table of several partitions from ``(doc_id, text)`` rows, with more columns if named."""
+    """Make a table of several partitions from ``(doc_id, text)`` rows and extra columns."""
     table = inline_table(spark, list(rows), "doc_id bigint, text string").repartition(3)
     return with_columns(table, *extra_columns)
 

@@ -24,7 +24,7 @@ def test_adjacent_turns_of_a_role_merge_and_only_assistant_texts_are_under_the_m
         "<|im_start|>user\nhi<|im_sep|><\\|<|im_end|>\n"
         "<|im_start|>assistant\na<|im_sep|>bc<|im_end|>\n"
     )
-    assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["a", "bc"]
+    assert [row.formatted[at : at + length] for at, length in row.loss_spans] == ["a", "bc"]
 
 
 def test_any_turns_read_back_exactly(spark):
@@ -37,7 +37,8 @@ def test_any_turns_read_back_exactly(spark):
     rows += rows[:30]
     expected = {}
     for conv_id, turn, role, text in rows:
-        expected.setdefault(conv_id, []).append((-2 if turn is None else turn, role or "", text or ""))
+        place = -2 if turn is None else turn
+        expected.setdefault(conv_id, []).append((place, role or "", text or ""))
 
     table = with_columns(turns(spark, rows), "turns", "segment", "formatted")
     found = format_conversations(table).select(

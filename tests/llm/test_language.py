@@ -21,7 +21,8 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(labelled(spark, [*TRAINING, (None, "xx"), ("12", "yy"), ("zz", None)]))
+    unusable = [(None, "xx"), ("12", "yy"), ("zz", None)]
+    return fit_language_model(labelled(spark, TRAINING + unusable))
 
 
 def kernel(left, right):

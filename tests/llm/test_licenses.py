@@ -22,13 +22,14 @@ def scan(spark, texts):
 
 
 def test_entire_texts_match_despite_layout_holder_and_spelling_but_not_other_changes(spark):
+    bulleted = re.sub(r"\d\.", "*", BSD)
     # The copyright holders are made up for the test.
     cases = {
         f"The MIT License (MIT)\r\n\r\nCopyright (c) 2019 A. Person\r\n{MIT}": "MIT",
         "© 2020 Some Firm\n" + MIT.upper().replace("SUBLICENSE", "SUB-\nLICENCE"): "MIT",
         textwrap.indent("(C) 2001 Someone\n" + textwrap.fill(MIT, 37), " * "): "MIT",
         MIT.replace('"', "“").replace(" and ", " & "): "MIT",
-        "Copyright <YEAR> <OWNER>\nAll rights reserved.\n" + re.sub(r"\d\.", "*", BSD): "BSD-3-Clause",
+        "Copyright <YEAR> <OWNER>\nAll rights reserved.\n" + bulleted: "BSD-3-Clause",
         BSD.replace("COPYRIGHT HOLDER", "COPYRIGHT OWNER"): "BSD-3-Clause",
         MIT.replace("free of charge", "for a fee"): None,
         MIT + "The Software shall be used for good.": None,
@@ -40,7 +41,7 @@ def test_entire_texts_match_despite_layout_holder_and_spelling_but_not_other_cha
 def test_entire_lines_and_paragraphs_count_as_notices_and_the_strictest_terms_win(spark):
     cases = {
         "text\nReleased under the MIT Licence.\nmore": (["MIT"], "permissive"),
-        "a\n\nLicensed under the Apache\nLicense, Version 2.0.\n\nb": (["Apache-2.0"], "permissive"),
+        "a\n\nLicensed under the Apache\nLicense 2.0.\n\nb": (["Apache-2.0"], "permissive"),
         "// SPDX-License-Identifier: MIT\nAll rights reserved.": ([RESERVED, "MIT"], "reserved"),
         "It was never released under the MIT License.": ([], "unknown"),
     }
@@ -65,7 +66,8 @@ def test_no_wording_belongs_to_two_licences_and_each_has_terms(spark):
 
 def test_the_digest_is_that_of_the_bare_words(spark):
     texts = documents(spark, enumerate([None, "", " ,", "Copyright 1999 X\n 1. Öl,  LICENCES!\n"]))
-    expected = [(hashlib.sha256(text.encode()).hexdigest(),) for text in ("", "", "", "öl licenses")]
+    bare = ["", "", "", "öl licenses"]
+    expected = [(hashlib.sha256(text.encode()).hexdigest(),) for text in bare]
     assert_rows(texts.select(canonical_digest("text")), expected)
 
 

@@ -67,7 +67,8 @@ def test_sequences_hold_exactly_the_ids_of_odd_rows(spark, tokenizer_file, libra
     pieces = cut_pieces(documents(spark, rows, "length"), tokenizer_file, 64, 2)
     packed = pack_pieces(with_columns(pieces, "offset", "rank", "row"), 64)
     expected = [one for i, text in rows for one in plain_pieces(i, [*library_ids(text), 2], 64)]
-    assert_rows(packed.drop("sequence_id", "offset"), [(*p, "own rank", "own row") for p in expected])
+    expected = [(*piece, "own rank", "own row") for piece in expected]
+    assert_rows(packed.drop("sequence_id", "offset"), expected)
     sequences = {row.sequence_id: row.token_ids for row in assemble_sequences(packed).collect()}
     placed = packed.collect()
     assert sum(map(len, sequences.values())) == 4 * sum(fills_of(placed, 64))

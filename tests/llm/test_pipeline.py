@@ -14,13 +14,14 @@ from tests.llm.corpus import prose
 def corpus_with(spark, small_data_dir, tmp_path):
     def store(documents):
         documents.write.parquet(f"{tmp_path}/documents.parquet")
-        read_table(spark, small_data_dir, "benchmark").write.parquet(f"{tmp_path}/benchmark.parquet")
+        benchmark = read_table(spark, small_data_dir, "benchmark")
+        benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
 
     return store
 
 
-def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, small_data_dir, corpus_with):
+def test_each_stage_removes_its_cases_and_the_rest_is_packed(spark, small_data_dir, corpus_with):
     sample = stored_rows(small_data_dir, "documents")
     item = stored_rows(small_data_dir, "benchmark")[0]["text"]
     planted = {

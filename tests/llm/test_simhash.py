@@ -45,7 +45,7 @@ def test_anchors_find_exactly_the_close_pairs(spark, distance, max_residents):
         values.append(rng.choice(values) ^ flips)
     table = inline_table(spark, [(signed(value),) for value in set(values)], "fingerprint bigint")
     found = set(map(frozenset, tuples(close_pairs(table, distance, max_residents))))
-    close = (pair for pair in combinations(set(values), 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = ((a, b) for a, b in combinations(set(values), 2) if (a ^ b).bit_count() <= distance)
     assert found == {frozenset(map(signed, pair)) for pair in close}
 
 

@@ -16,7 +16,7 @@ from drillframe.llm.token_counts import count_tokens
 from tests.helpers import assert_rows, stored_rows
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows
 
-AWKWARD = [" ", "  ", "\n", "\x1c", "\x85", "\xa0", "　", "'s", "a", "é", "1", ".", "<|endoftext|>"]
+AWKWARD = [*" \t\r\n\x1c\x85\xa0\u180e\u3000aé1.,!'", "  ", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -34,9 +34,10 @@ def test_encoding_distinct_words_gives_the_ids_of_whole_texts(encode, library_id
 
 def test_other_kinds_of_tokenizer_give_their_librarys_ids(spark):
     texts, folder = ODD_TEXTS[1:-1], os.environ["TOKENIZER_DIR"]
+    pieces = SentencePieceProcessor(f"{folder}/piece_bpe_32k.model")
     words = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
     expected = {
-        "piece_bpe_32k.model": SentencePieceProcessor(f"{folder}/piece_bpe_32k.model").encode(texts),
+        "piece_bpe_32k.model": pieces.encode(texts),
         "word_bpe_49k.json": [words.encode(text, add_special_tokens=False).ids for text in texts],
     }
     for name, ids in expected.items():
