@@ -10,21 +10,21 @@ from drillframe.commands import COMMANDS
 from drillframe.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS) -> None:
     """Run the job or query that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands).parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("drillframe").setLevel(logging.INFO)
     command = arguments.pop("command")
     command(build_session(arguments.pop("master")), **arguments)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     """Make a subcommand of each command; parameters with a default become options."""
     parser = argparse.ArgumentParser(prog="drillframe", description="Run a job or a query.")
     parser.add_argument("--master", help="where Spark runs, such as local[8]")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         name, summary = command.__name__.replace("_", "-"), inspect.getdoc(command)
         _add_arguments(subcommands.add_parser(name, help=summary, description=summary), command)
     return parser

@@ -59,7 +59,8 @@ def feature_drift(
         F.max(gap).alias("distance"),
     )
     names = inline_table(training.sparkSession, {"feature": list(features)}, "feature string")
-    return names.join(figures, "feature", "left").fillna(0, ["train_rows", "new_rows", "new_missing"])
+    figures = names.join(figures, "feature", "left")
+    return figures.fillna(0, ["train_rows", "new_rows", "new_missing"])
 
 
 def _stacked(rows: DataFrame, features: Sequence[str], side: str) -> DataFrame:

@@ -50,7 +50,7 @@ class FeatureRange:
 
     @property
     def unit(self) -> float:
-        """Give a unit in which the squares of neither usual nor far values leave a double's range."""
+        """Give a unit in which a double holds the squares of both usual and far values."""
         return math.sqrt(self.spread) * math.sqrt(self.reach)
 
 
@@ -66,12 +66,11 @@ def maximize_likelihood(
     A start that is already the optimum is returned itself, after one aggregation.
     """
     medians, units = np.array([(span.median, span.unit) for span in ranges]).T
-    offsets = [F.col(span.name) - span.median for span in ranges]
     is_usual = F.lit(True)
-    for offset, span in zip(offsets, ranges, strict=True):
-        is_usual &= F.abs(offset) <= FAR_OUT * span.spread
+    for span in ranges:
+        is_usual &= F.abs(F.col(span.name) - span.median) <= FAR_OUT * span.spread
     sign = 2.0 * F.col(label) - 1
-    terms = [sign, *(sign * offset / span.unit for offset, span in zip(offsets, ranges, strict=True))]
+    terms = [sign, *(sign * (F.col(span.name) - span.median) / span.unit for span in ranges)]
     names = [f"term_{number}" for number in range(len(terms))]
     signed = rows.select(*terms, is_usual).toDF(*names, "is_usual")
 

@@ -55,12 +55,14 @@ def with_row_keys(rows: DataFrame, key: str) -> DataFrame:
     """Add a unique ``key`` to a table that has none, so that it can be split repeatably.
 
     The key is the digest of a row's values with the row's number among its equals. Equal records
-    are counted, not gathered, and their copies are dealt out again in blocks, so one record may make
-    up any share of the table.
+    are counted, not gathered, and their copies are dealt out again in blocks, so one record may
+    make up any share of the table.
     """
     digest = F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256)
     records = rows.select(digest.alias("digest"), F.struct("*").alias("record"))
-    counted = records.groupBy("digest").agg(F.first("record").alias("record"), F.count("*").alias("n"))
+    counted = records.groupBy("digest").agg(
+        F.first("record").alias("record"), F.count("*").alias("n")
+    )
     blocks = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(_COPIES_PER_BLOCK)))
     last = F.least(F.col("first") + _COPIES_PER_BLOCK, "n") - 1
     return (

@@ -73,7 +73,8 @@ def split_without_ids(
     Equal records are drawn separately, and a rerun gives the same rows however they are stored.
     """
     keyed = materialize(with_row_keys(records, "row_key"))
-    exact = exact_split(keyed, "row_key", test_share, seed).withColumnRenamed("subset", "exact_subset")
+    exact = exact_split(keyed, "row_key", test_share, seed)
+    exact = exact.withColumnRenamed("subset", "exact_subset")
     both = random_split(exact, "row_key", test_share, seed)
     return both.withColumnRenamed("subset", "chance_subset").drop("row_key")
 

@@ -55,7 +55,8 @@ def tune_forest(
             log.info("test accuracy %.4f with %s", accuracy, settings)
             if accuracy > max(accuracies, default=-1):
                 best_forest = forest
-                run.notes.update(setting_no=setting_no, accuracy=accuracy, settings=asdict(settings))
+                run.notes.update(setting_no=setting_no, accuracy=accuracy)
+                run.notes["settings"] = asdict(settings)
             accuracies.append(accuracy)
             scored = scored.select(
                 F.lit(setting_no).alias("setting_no"), "*", F.lit(accuracy).alias("accuracy")

@@ -44,7 +44,7 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regular_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the logs on a five-minute grid for modelling, interpolating gaps of up to half an hour."""
+    """Put the logs on a five-minute grid for modelling, bridging gaps of up to half an hour."""
     return timeline.regular_series(_samples(spark, data_dir))
 
 

@@ -34,8 +34,8 @@ def read_csv(spark: SparkSession, folder: str, columns: Sequence[str] | None = N
     """Read a folder tree of plain or gzip CSV files, every column as text.
 
     A file's first line is its header, and every other non-empty line is a record, even one of white
-    space. Lines end in LF or CRLF; a lone CR is part of its field. Spark's CSV reader does otherwise
-    on both counts, so the lines are streamed as text and split here.
+    space. Lines end in LF or CRLF; a lone CR is part of its field. Spark's CSV reader does
+    otherwise on both counts, so the lines are streamed as text and split here.
 
     ``columns`` names the fields by position; without it the names come from the header. Extra
     fields are ignored, and empty or missing ones are null. ``file_path`` tells where each record
@@ -60,7 +60,8 @@ def read_csv_inferring_types(spark: SparkSession, folder: str) -> DataFrame:
     if not names:
         return spark.range(0).select()
     fields = [f"field_{number}" for number in range(len(names))]
-    texts = read_csv(spark, folder, fields).select(*(clean_field(F.col(f)).alias(f) for f in fields))
+    cleaned = [clean_field(F.col(field)).alias(field) for field in fields]
+    texts = read_csv(spark, folder, fields).select(*cleaned)
 
     def narrowest(text: Column) -> Column:
         fits = (F.count(parse(text)) == F.nullifzero(F.count(text)) for parse in _PARSERS)

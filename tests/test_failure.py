@@ -258,7 +258,7 @@ def test_the_report_is_that_of_the_workflows_held_out_scores(spark, data_dir, sc
     assert_rows(queries.held_out_report(spark, data_dir), expected)
 
 
-def test_neither_the_files_nor_the_held_out_labels_change_the_forest(spark, small_data_dir, tmp_path):
+def test_neither_files_nor_held_out_labels_change_the_forest(spark, small_data_dir, tmp_path):
     def held_out_scores(folder):
         scored = model.score_held_out(read_table(spark, folder, "drilling_records"))
         return dict(tuples(scored.select("id", "probability")))
@@ -291,7 +291,8 @@ def test_tuning_keeps_the_first_of_the_most_accurate_forests(spark, small_data_d
     for setting in run.read("settings").collect():
         test = scores[(scores.setting_no == setting.setting_no) & (scores.subset == "test")]
         assert len(test) == math.ceil(len(scores) / 3 / 2)
-        assert set(test.accuracy) == {setting.accuracy} == {(test.prediction == test.failure).mean()}
+        assert set(test.accuracy) == {setting.accuracy}
+        assert setting.accuracy == (test.prediction == test.failure).mean()
     best = load_classifier(spark, output)
     assert (best.features, best.model.getNumTrees) == (good.features, 7)
     assert run.notes["settings"]["max_depth"] == 3

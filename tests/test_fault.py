@@ -168,9 +168,10 @@ def test_a_huge_value_that_agrees_with_the_rest_leaves_the_fit_alone(
     np.testing.assert_allclose(found, plain.logistic_probability(best_fit, known[1]), atol=1e-4)
 
 
-def test_a_huge_value_that_contradicts_the_rest_cancels_only_its_own_feature(spark, data_dir, known):
+def test_a_huge_value_that_contradicts_the_rest_cancels_only_its_feature(spark, data_dir, known):
     _, points, labels = known
-    found = fitted_probabilities(spark, data_dir, [(-1, 1e15, 107.0, 1), (-2, 86.0, 3.4e38, 0)], points)
+    agreeing, contradicting = (-1, 1e15, 107.0, 1), (-2, 86.0, 3.4e38, 0)
+    found = fitted_probabilities(spark, data_dir, [agreeing, contradicting], points)
     by_temperature = plain.logistic_coefficients(points[:, :1], labels)
     expected = plain.logistic_probability(by_temperature, points[:, :1])
     np.testing.assert_allclose(found, expected, atol=1e-4)
