@@ -1,8 +1,10 @@
 """Control how rows are spread over tasks, and keep them for reuse."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +31,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object], at_once: int = 8) -> list:
+    """Run independent steps at the same time, so that none waits on another's last task.
+
+    Gives their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost parts are computed again."""

@@ -1,17 +1,16 @@
 """Euclidean k-means on points whose coordinates are columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from drillframe.execution import cached
+from drillframe.execution import cached, side_by_side
 from drillframe.operators.features import feature_array
 from drillframe.operators.splits import DEFAULT_SEED
 from drillframe.sources.inline import inline_table
@@ -43,14 +42,12 @@ def fit_sweep(
     Up to ``concurrent_fits`` run side by side, so that none waits on another's last task.
     """
     vectors = points.select(array_to_vector(feature_array(features)).alias("features"))
-    with cached(vectors), ThreadPoolExecutor(concurrent_fits) as pool:
+    fits = {k: partial(_fit, vectors, k, seed) for k in ks}
+    with cached(vectors):
         if not vectors.count():
-            return {k: [] for k in ks}
-        fits = {
-            k: pool.submit(inheritable_thread_target(points.sparkSession)(_fit), vectors, k, seed)
-            for k in ks
-        }
-    return {k: fit.result() for k, fit in fits.items()}
+            return {k: [] for k in fits}
+        centres = side_by_side(points.sparkSession, *fits.values(), at_once=concurrent_fits)
+    return dict(zip(fits, centres, strict=True))
 
 
 def refine_centres(

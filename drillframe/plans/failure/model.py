@@ -7,12 +7,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drillframe.execution import cached, spread
+from drillframe.execution import cached, side_by_side, spread
 from drillframe.operators.classifiers import Classifier, fit_forest, fit_logistic, majority_class
-from drillframe.operators.dependence import Explainer
+from drillframe.operators.dependence import Explainer, feature_grids
 from drillframe.operators.features import CLASSES, usable_rows
 from drillframe.operators.forest import feature_importances
 from drillframe.operators.metrics import classification_report, confusion_counts
+from drillframe.operators.responses import response_of
 from drillframe.operators.splits import (
     DEFAULT_SEED,
     TEST,
@@ -128,19 +129,29 @@ def run_failure_workflow(
     """
     spark = labelled.sparkSession
     with cached(labelled.select("id", *FEATURES, LABEL)) as labelled, new_run(spark, output) as run:
-        note_set_aside(run, labelled, new, FEATURES, LABEL)
+        run.notes["settings"] = asdict(settings)
         split = split_records(usable_records(labelled), seed, test_share)
         train = subset(split, TRAIN)
-        forest = fit_failure_model(train, seed, settings).save(run)
-        run.notes["settings"] = asdict(settings)
-
-        scores = run.write("scores", score_split_and_new(forest, split, new).drop(*FEATURES))
-        report = run.write("report", classification_report(subset(scores, TEST), LABEL, CLASSES))
-        run.notes["accuracy"] = report.first().accuracy
-        log.info("test accuracy: %.4f", run.notes["accuracy"])
-
-        run.write("importances", feature_importances(spark, forest).coalesce(1))
-        Explainer.of(forest, train).write_explanation(run, train, "id")
+        forest, grids, _ = side_by_side(
+            spark,
+            lambda: fit_failure_model(train, seed, settings),
+            lambda: feature_grids(train, settings.features),
+            lambda: note_set_aside(run, labelled, new, FEATURES, LABEL),
+        )
+        scored = score_split_and_new(forest, split, new).drop(*FEATURES)
+
+        def evaluate() -> None:
+            test = subset(run.write("scores", scored), TEST)
+            report = run.write("report", classification_report(test, LABEL, CLASSES))
+            run.notes["accuracy"] = report.first().accuracy
+            log.info("test accuracy: %.4f", run.notes["accuracy"])
+            run.write("importances", feature_importances(spark, forest).coalesce(1))
+
+        def store_and_explain() -> None:
+            response = response_of(spark, forest.save(run))
+            Explainer(response, grids).write_explanation(run, train, "id")
+
+        side_by_side(spark, evaluate, store_and_explain)
     return run
 
 

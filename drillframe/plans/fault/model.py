@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drillframe.execution import side_by_side
 from drillframe.operators.classifiers import Classifier, fit_logistic
 from drillframe.operators.features import CLASSES, usable_rows
 from drillframe.operators.metrics import classification_report
@@ -52,9 +53,12 @@ def run_fault_workflow(
     rows, and in its notes the numbers of rows set aside.
     """
     with new_run(labelled.sparkSession, output) as run:
-        note_set_aside(run, labelled, new, FEATURES, LABEL)
         split = split_readings(usable_readings(labelled), seed)
-        classifier = fit_fault_model(subset(split, TRAIN)).save(run)
+        classifier, _ = side_by_side(
+            run.spark,
+            lambda: fit_fault_model(subset(split, TRAIN)).save(run),
+            lambda: note_set_aside(run, labelled, new, FEATURES, LABEL),
+        )
         scores = run.write("scores", score_split_and_new(classifier, split, new))
         run.write("report", classification_report(subset(scores, TEST), LABEL, CLASSES))
     return run

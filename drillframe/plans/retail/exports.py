@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drillframe.execution import side_by_side
 from drillframe.functions.numbers import INTEGER_TEXT, NUMBER_TEXT, parse_decimal, parse_integer
 from drillframe.functions.text import header_line, matches, record_lines, split_csv_line
 from drillframe.functions.times import parse_clock_time
@@ -83,10 +84,13 @@ def load_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
     with new_run(spark, output) as run:
         stored = run.write("transactions", type_records(scan_exports(spark, folder)))
         unreadable = F.explode("unreadable").alias("column_name", "text")
-        run.write("unreadable_values", stored.select("file_path", unreadable))
         transactions = stored.drop("unreadable")
-        run.write("preview", transactions.limit(PREVIEW_ROWS))
-        run.notes["row_count"] = transactions.count()
+        run.notes["row_count"], *_ = side_by_side(
+            spark,
+            transactions.count,
+            lambda: run.write("unreadable_values", stored.select("file_path", unreadable)),
+            lambda: run.write("preview", transactions.limit(PREVIEW_ROWS)),
+        )
     log.info("loaded %d transactions", run.notes["row_count"])
     return transactions
 

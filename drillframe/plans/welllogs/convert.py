@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drillframe.execution import side_by_side
 from drillframe.functions.text import count_fields, quote_csv_line
 from drillframe.operators.reshape import unnest
 from drillframe.plans.welllogs.blocks import (
@@ -47,9 +48,13 @@ def convert_xml_to_csv(spark: SparkSession, input_folder: str, output: str) -> R
         written = write_documents(documents, run.path("csv"), "csv_path", "csv_text")
         blocks = run.write("outcome", written)
         overlong = blocks.select("*", F.inline("overlong"))
-        run.write("index", accepted(blocks).select("file_path", "block_no", "csv_path"))
-        run.write("rejected", rejected(blocks))
-        run.write("quarantine", overlong.select(*RECORD_KEY, "header", "record"))
+        index = accepted(blocks).select("file_path", "block_no", "csv_path")
+        side_by_side(
+            spark,
+            lambda: run.write("index", index),
+            lambda: run.write("rejected", rejected(blocks)),
+            lambda: run.write("quarantine", overlong.select(*RECORD_KEY, "header", "record")),
+        )
     return run
 
 
