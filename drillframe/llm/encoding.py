@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import string
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from importlib.metadata import version
@@ -14,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from drillframe.llm.texts import SPACE, portions
+from drillframe.llm.texts import portions
 
 Encoder = Callable[[pa.Array], pa.LargeListArray]
 
@@ -22,7 +23,7 @@ Encoder = Callable[[pa.Array], pa.LargeListArray]
 ENCODE_BYTES = 6 << 20
 # The library keeps about a hundred bytes for every token of a call.
 _CALL_BYTES = 256 << 10
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 16
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
-            added.lstrip or added.rstrip or added.single_word or " " in added.content
+            added.lstrip or added.rstrip or added.single_word
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
@@ -104,31 +105,27 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
 def _by_distinct_words(tokenizer: Tokenizer, encode: Encoder) -> Encoder:
     """Have the library encode each distinct word of a batch once, which is most of the speed.
 
-    A word here runs from one space that follows a visible character to the next. Byte-level BPE
-    never merges across such a space, so the ids are exactly those of the whole text.
+    Texts are cut only where byte-level BPE cuts them too, whatever else surrounds the place, so the
+    ids are exactly those of the whole text.
     """
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
     for token_id, added in tokenizer.get_added_tokens_decoder().items():
         token_bytes[token_id] = len(added.content.encode())
-    is_visible = np.ones(256, bool)
-    is_visible[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
-
-    def starts_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return (data[at] == SPACE) & is_visible[data[at - 1]]
+    separates = _separating_pairs(tokenizer)
 
     def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data == SPACE)
-        is_cut[spaces] = starts_word(data, spaces)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = separates[data[:-1], data[1:]]
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
     def encode_words(words: pa.Array) -> pa.LargeListArray:
         data, bounds = _bytes_and_bounds(words)
         inner = bounds[1:-1]
-        cuts = [bounds[::_WORDS_PER_CALL], inner[~starts_word(data, inner)], bounds[-1:]]
+        would_join = ~separates[data[inner - 1], data[inner]]
+        cuts = [bounds[::_WORDS_PER_CALL], inner[would_join], bounds[-1:]]
         ids = encode(_cut(data, np.unique(np.concatenate(cuts)))).flatten()
         token_ends = np.cumsum(token_bytes[ids.to_numpy()])
         return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, bounds, "right"), ids)
@@ -146,6 +143,18 @@ def _by_distinct_words(tokenizer: Tokenizer, encode: Encoder) -> Encoder:
     return encode_texts
 
 
+def _separating_pairs(tokenizer: Tokenizer) -> np.ndarray:
+    """Mark the pairs of bytes that a word ends between: before white space or a sentence mark."""
+    separates = np.zeros((256, 256), bool)
+    separates[:, list(b" \t\r\n")] = True
+    separates[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
+    separates[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
+    for added in tokenizer.get_added_tokens_decoder().values():
+        content = list(added.content.encode())
+        separates[content[:-1], content[1:]] = False
+    return separates
+
+
 def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """View texts as one run of bytes, with the offset at which each starts and the last ends."""
     texts = texts.cast(pa.large_string())
