@@ -78,8 +78,9 @@ def difference(left: Column | str, right: Column | str) -> Column:
         costs.append(F.when(steps > 1, 1 + (steps - 1) * _FAR_STEP_COST).otherwise(steps))
     body = range(_HEADER_DIGITS, _HEADER_DIGITS + _BUCKETS // 2, 8)
     total = reduce(operator.add, [*costs, *(_bucket_costs(*fields(at, 8)) for at in body)])
-    are_known = F.isnotnull(left) & F.isnotnull(right)
-    return F.when(are_known, F.least(total, F.lit(MAX_DIFFERENCE)))
+    # ``least`` skips a null, so the total's own null is added back. A CASE would do as well, but
+    # inside one Spark parses the digits anew for each of their many uses.
+    return F.least(total, F.lit(MAX_DIFFERENCE)) + 0 * total
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
