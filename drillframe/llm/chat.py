@@ -11,10 +11,13 @@ so on, which ``read_turns`` undoes exactly. Roles are percent-encoded, leaving p
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drillframe.execution import shuffle_partitions
+from drillframe.llm.joins import lookup_side
 from drillframe.llm.texts import whole_text
+from drillframe.sources.storage import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_SEGMENT = 1024
@@ -26,21 +29,20 @@ _SPANS = "array<struct<start: int, length: int>>"
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_segment: int = TURNS_PER_SEGMENT
 ) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn`` (position from 0), ``role`` and ``text``.
+    """Render rows of ``conv_id``, ``turn`` (any numbers, for the order), ``role`` and ``text``.
 
-    Gives ``conv_id``, ``segment``, ``n_messages``, the ``formatted`` text and the loss mask
-    ``loss_spans``: ``start`` (from 0) and ``length`` in code points of each text of
-    ``trained_role``. A conversation is segment 0 alone unless its turns count up to
-    ``turns_per_segment`` or beyond; an endless one is thus shared out over many rows and tasks.
+    Gives ``conv_id``, ``segment`` (from 0), ``n_segments``, ``n_messages``, the ``formatted`` text
+    and the loss mask ``loss_spans``: ``start`` (from 0) and ``length`` in code points of each text
+    of ``trained_role``. A conversation is one segment unless it has over ``turns_per_segment``
+    rows; an endless one is thus shared out over many rows and tasks, however it is numbered.
 
     A null role or text is empty, and a null turn comes first. Rows with the same turn are all
     kept, ordered by role and text. Rows without ``conv_id`` form one conversation.
     """
-    segment = F.floor(F.greatest("turn", F.lit(0)) / turns_per_segment)
     turn = F.struct("turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
     ordered = (
-        turns.select("conv_id", segment.alias("segment"), turn.alias("turn"))
-        .groupBy("conv_id", "segment")
+        _with_segments(turns.select("conv_id", turn.alias("turn")), turns_per_segment)
+        .groupBy("conv_id", "segment", "n_segments")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     merged = ordered.withColumn("messages", F.aggregate("turns", F.array().cast(_MESSAGES), _merge))
@@ -50,6 +52,7 @@ def format_conversations(
     return rendered.select(
         "conv_id",
         "segment",
+        "n_segments",
         F.size("messages").alias("n_messages"),
         F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
@@ -78,6 +81,42 @@ def read_loss_texts(formatted: Column | str, loss_spans: Column | str) -> Column
     )
 
 
+def _with_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``segment`` and ``n_segments``. Only the rows of long conversations have to be ranked."""
+    alone = {"segment": F.lit(0).cast("bigint"), "n_segments": F.lit(1).cast("bigint")}
+    lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = lookup_side(lengths.where(F.col("count") > size).select("long_id"), 8)
+    if long_ids.isEmpty():
+        return turns.withColumns(alone)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    ranked = _ranked(turns.join(long_ids, is_long, "semi"))
+    cut = ranked.selectExpr("conv_id", "turn", f"rank div {size}", f"(total - 1) div {size} + 1")
+    return turns.join(long_ids, is_long, "anti").withColumns(alone).union(cut)
+
+
+def _ranked(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``rank`` from 0 in its conversation, and that conversation's ``total``.
+
+    The rows are sorted in ranges, and each range counts on from the sizes of those before it. A
+    serial number lets even equal rows be divided. It is stored before it is used, as are the places
+    in the ranges, so that a task that is run again finds the same ones.
+    """
+    order = "conv_id", "turn", "serial"
+    numbered = materialize(turns.withColumn("serial", F.monotonically_increasing_id()))
+    placed = materialize(
+        numbered.repartitionByRange(shuffle_partitions(turns.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
+    parts = placed.groupBy(F.col("conv_id").alias("own_id"), F.col("part").alias("own_part"))
+    parts = parts.agg(F.count("*").alias("rows"), F.min("serial").alias("first"))
+    conversation = Window.partitionBy("own_id")
+    before = F.sum("rows").over(conversation.orderBy("own_part")) - F.col("rows")
+    parts = parts.withColumns({"before": before, "total": F.sum("rows").over(conversation)})
+    ranked = placed.join(parts, F.expr("conv_id <=> own_id AND part = own_part"))
+    return ranked.selectExpr("conv_id", "turn", "before + serial - first AS rank", "total")
+
+
 def _escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from drillframe.llm.chat import format_conversations, read_loss_texts, read_turns
 from drillframe.llm.tables import SCHEMAS, read_table
 from drillframe.sources.inline import inline_table
@@ -59,6 +61,23 @@ def test_a_very_long_conversation_is_shared_out_in_segments(spark):
     assert [turn.text for part in parts for turn in part] == [text for *_, text in rows]
 
 
+@pytest.mark.parametrize("conv_id, turn", [(1, 0), (None, None)])
+def test_rows_that_share_id_turn_and_text_are_shared_out_too(spark, no_broadcasts, conv_id, turn):
+    texts = ["same"] * 200 + [f"turn {number:02}" for number in range(50)]
+    rows = [(conv_id, turn, "user", text) for text in texts] + [(2, 0, "user", "short")]
+    found = format_conversations(turns(spark, rows), turns_per_segment=100)
+    read = found.select("conv_id", "segment", "n_segments", read_turns("formatted")["text"])
+    expected = [(conv_id, number, 3, texts[100 * number :][:100]) for number in range(3)]
+    in_order = sorted(map(tuple, read.collect()), key=lambda row: (row[2], row[1]))
+    assert in_order == [(2, 0, 1, ["short"]), *expected]
+
+
+def test_gaps_between_turn_numbers_do_not_cut_a_conversation(spark):
+    rows = [(1, 10**number, "user", str(number)) for number in range(12)]
+    (row,) = format_conversations(turns(spark, rows)).collect()
+    assert (row.segment, row.n_segments, row.n_messages) == (0, 1, 1)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_conversations(turns(spark, [])).collect() == []
 
