@@ -51,13 +51,7 @@ def group_near_copies(
     Equal fingerprints are searched once however many documents have them, and repeated rows each
     get their row.
     """
-    texts = spread(documents.select("doc_id", "text"), "doc_id")
-    fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    hashed = materialize(texts.select("doc_id", fingerprint))
-    firsts = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(close_pairs(firsts, max_distance))
-    members = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = members.withColumn("root", F.coalesce("root", "fingerprint"))
+    hashed, members = _link(documents, shingle_words, max_distance)
     names = materialize(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
     labels = materialize(members.join(names, "root").select("fingerprint", "component_id"))
     return hashed.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -68,25 +62,44 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep one row of each group, with all its columns: the one with the smallest ``doc_id``.
 
-    Of several rows with that id, the one that sorts first stays. Rows without an id go.
+    Every group keeps exactly one, even if its ids are null or also occur in other groups. A null id
+    ranks last; ties go to the lower fingerprint, and then to the row that sorts first.
     """
-    groups = group_near_copies(documents, shingle_words, max_distance)
-    by_id = groups.groupBy("doc_id").agg(
-        F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows")
+    hashed, members = _link(documents, shingle_words, max_distance)
+    rank = F.expr("struct(first_id IS NULL AS lacks_id, first_id AS id, fingerprint)")
+    keepers = materialize(members.groupBy("root").agg(F.min(rank).alias("first")).select("first.*"))
+    mentions = hashed.selectExpr("doc_id AS id", "1 AS rows", "false AS stays").union(
+        keepers.selectExpr("id", "0", "true")
     )
+    by_id = mentions.groupBy("id").agg(F.sum("rows").alias("rows"), F.max("stays").alias("stays"))
     special = materialize(by_id.where("NOT stays OR rows > 1"))
-    documents = documents.where("doc_id IS NOT NULL")
 
     def having_id(ids: DataFrame, how: str) -> DataFrame:
-        ids = lookup_side(ids.select("doc_id"), 8)
-        return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+        ids = lookup_side(ids.select("id"), 8)
+        return documents.join(ids, documents["doc_id"].eqNullSafe(ids["id"]), how)
 
     single = having_id(special, "anti")
     if special.where("stays").isEmpty():
         return single
-    repeated = having_id(special.where("stays"), "semi")
-    repeated = repeated.select("doc_id", F.struct("*").alias("row"))
-    return single.union(repeated.groupBy("doc_id").agg(F.min("row").alias("row")).select("row.*"))
+    # An id that several rows share does not say which of them stays, so those are hashed again.
+    shared = having_id(special.where("stays"), "semi").select(
+        "doc_id", simhash("text", shingle_words).alias("own"), F.struct("*").alias("row")
+    )
+    tied = shared.join(keepers, F.expr("doc_id <=> id AND own = fingerprint"), "semi")
+    return single.union(tied.groupBy("own").agg(F.min("row").alias("row")).select("row.*"))
+
+
+def _link(
+    documents: DataFrame, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row's fingerprint, and each fingerprint's ``first_id`` and its group's ``root``."""
+    texts = spread(documents.select("doc_id", "text"), "doc_id")
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    hashed = materialize(texts.select("doc_id", fingerprint))
+    firsts = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(close_pairs(firsts, max_distance))
+    members = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return hashed, members.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -79,3 +79,11 @@ def test_the_query_groups_the_sample_documents(spark, small_data_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(small_data_dir, "documents")]
     expected = [(doc_id, f"{value:016x}", name) for doc_id, value, name in plain_groups(rows)]
     assert_rows(queries.near_copy_groups(spark, small_data_dir), expected)
+
+
+def test_every_group_keeps_one_row_even_if_its_ids_are_null_or_shared(spark):
+    a, b, c, d, e = (prose(seed, 40) for seed in "abcde")
+    rows = [(1, a), (1, b), (2, b), (2, c), (None, d), (None, d), (None, e), (3, e), (3, e)]
+    kept = simhash.drop_near_copies(documents(spark, rows, "id", "own", "row", "fingerprint"))
+    assert kept.columns == ["doc_id", "text", "id", "own", "row", "fingerprint"]
+    assert_rows(kept.select("doc_id", "text"), [(1, a), (1, b), (2, c), (None, d), (3, e)])
