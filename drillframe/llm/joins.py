@@ -13,5 +13,26 @@ def lookup_side(rows: DataFrame, row_bytes: int) -> DataFrame:
     texts are shuffled once but never sorted, and adaptive execution splits any busy key.
     """
     stored = materialize(rows)
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return stored.hint("broadcast" if stored.count() * row_bytes <= limit else "shuffle_hash")
+    return stored.hint("broadcast" if _fits_broadcast(stored, row_bytes) else "shuffle_hash")
+
+
+def having_keys(
+    rows: DataFrame, wanted: DataFrame, present: DataFrame, key_bytes: int
+) -> DataFrame:
+    """Keep the rows whose key, never null, is in ``wanted``: a stored table of that one column.
+
+    ``present`` is a narrow table with the key of every row. If the wanted keys are too many to
+    broadcast but the others are few, those are broadcast and left out instead. The rows are thus
+    shuffled only when both sets are large.
+    """
+    (key,) = wanted.columns
+    if _fits_broadcast(wanted, key_bytes):
+        return rows.join(wanted.hint("broadcast"), key, "semi")
+    others = materialize(present.select(key).distinct().join(wanted, key, "anti"))
+    if _fits_broadcast(others, key_bytes):
+        return rows.join(others.hint("broadcast"), key, "anti")
+    return rows.join(wanted.hint("shuffle_hash"), key, "semi")
+
+
+def _fits_broadcast(stored: DataFrame, row_bytes: int) -> bool:
+    return stored.count() * row_bytes <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from drillframe.execution import spread
 from drillframe.llm.encoding import ENCODE_BYTES, TokenizerFile
-from drillframe.llm.joins import lookup_side
+from drillframe.llm.joins import having_keys
 from drillframe.llm.texts import portions, whole_text
 from drillframe.sources.storage import create_folder, materialize
 
@@ -47,9 +47,9 @@ def count_tokens(
     def entries() -> DataFrame:
         return spark.read.schema(_ENTRY).parquet(cache)
 
-    misses = lookup_side(wanted.join(entries(), "content_digest", "anti").select("ticket"), 8)
+    misses = materialize(wanted.join(entries(), "content_digest", "anti").select("ticket"))
     if not misses.isEmpty():
-        unseen = spread(texts.select(ticket, "text"), "ticket").join(misses, "ticket", "semi")
+        unseen = having_keys(spread(texts.select(ticket, "text"), "ticket"), misses, keys, 8)
         unseen.select(digest, _token_count(tokenizer).alias("n_tokens")).write.parquet(
             cache, mode="append"
         )
