@@ -6,6 +6,7 @@ itself. The Nyström method expresses every text by its kernel with a few landma
 ridge regression per language tells that language from the rest.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -83,18 +84,16 @@ def fit_language_model(
     the landmarks, ``max_landmarks`` in all at most. Rows without a language or without a letter
     teach nothing; if there are no others, the model knows no language and answers ``und``.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter("text")).select(
-        "lang", whole_text("text").alias("text"), (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot")
-    )
-    sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("lot")).take(max_landmarks + 1))
+    labelled = labelled.where(F.col("lang").isNotNull())
+    sizes = dict(labelled.groupBy("lang").count().take(max_landmarks + 1))
     if len(sizes) > max_landmarks:
         raise ValueError(f"every language needs a landmark, and there are over {max_landmarks}")
-    if not sizes:
+    drawn, languages = _draw(labelled, sizes, texts_per_language)
+    if not languages:
         return LanguageModel((), longest_gram, np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
 
-    languages = tuple(sorted(sizes))
     share = min(landmarks_per_language, texts_per_language, max_landmarks // len(languages))
-    sample, landmark_texts = _draw(usable, sizes, texts_per_language, share)
+    sample, landmark_texts = _lowest_lots(drawn, texts_per_language, share)
     landmarks = _Landmarks(_collect_spectra(landmark_texts, longest_gram))
     moments = _kernel_moments(sample, landmarks, languages, longest_gram)
     squares, targets = np.hsplit(moments, [len(moments)])
@@ -130,16 +129,32 @@ def _has_letter(text: Column | str) -> Column:
 
 
 def _draw(
-    usable: DataFrame, sizes: dict[str, int], n_texts: int, n_landmarks: int
-) -> tuple[DataFrame, DataFrame]:
-    """Give the sample and its landmarks: a generous cut by lot first, then the exact ones."""
+    labelled: DataFrame, sizes: dict[str, int], n_texts: int
+) -> tuple[DataFrame, tuple[str, ...]]:
+    """Store each language's distinct texts of low lot, ``n_texts`` or more or else all it has.
 
-    def up_to(rows: DataFrame, last_lots: dict[str, float]) -> DataFrame:
-        by_language = F.map_from_arrays(F.lit(list(last_lots)), F.lit(list(last_lots.values())))
-        return rows.where(F.col("lot") <= by_language[F.col("lang")])
-
-    generous = {language: (1.25 * n_texts + 32) / size for language, size in sizes.items()}
-    drawn = materialize(up_to(usable, generous).dropDuplicates(["lang", "lot"]))
+    The cut comes from the numbers of rows, so the texts are read once. Only where most rows of a
+    language are copies or have no letter is it widened for another scan. Also names the languages
+    that have any text.
+    """
+    usable = labelled.where(_has_letter("text")).select(
+        "lang", whole_text("text").alias("text"), (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot")
+    )
+    if not sizes:
+        return usable, ()
+    generous = 1.75 * n_texts + 32
+    cuts = {language: generous / size for language, size in sizes.items()}
+    while True:
+        drawn = materialize(_up_to(usable, cuts).dropDuplicates(["lang", "lot"]))
+        found = Counter(dict(drawn.groupBy("lang").count().collect()))
+        short = [name for name, cut in cuts.items() if cut < 1 and found[name] < n_texts]
+        if not short:
+            return drawn, tuple(sorted(found))
+        cuts |= {name: cuts[name] * generous / (found[name] + 1) for name in short}
+
+
+def _lowest_lots(drawn: DataFrame, n_texts: int, n_landmarks: int) -> tuple[DataFrame, DataFrame]:
+    """Cut a generous draw down to the exact sample, and to its landmarks."""
     lowest = F.slice(F.sort_array(F.collect_list("lot")), 1, n_texts)
     cuts = drawn.groupBy("lang").agg(
         F.array_max(lowest).alias("sample"),
@@ -147,11 +162,16 @@ def _draw(
     )
     cuts = cuts.collect()
     return (
-        up_to(drawn, {cut.lang: cut.sample for cut in cuts}),
-        up_to(drawn, {cut.lang: cut.landmark for cut in cuts}),
+        _up_to(drawn, {cut.lang: cut.sample for cut in cuts}),
+        _up_to(drawn, {cut.lang: cut.landmark for cut in cuts}),
     )
 
 
+def _up_to(rows: DataFrame, last_lots: dict[str, float]) -> DataFrame:
+    by_language = F.map_from_arrays(F.lit(list(last_lots)), F.lit(list(last_lots.values())))
+    return rows.where(F.col("lot") <= by_language[F.col("lang")])
+
+
 def _collect_spectra(landmark_texts: DataFrame, longest_gram: int) -> list[np.ndarray]:
     @F.arrow_udf("binary")
     def spectrum(texts: pa.Array) -> pa.Array:

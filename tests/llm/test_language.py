@@ -75,6 +75,12 @@ def test_the_bounded_sample_ignores_order_and_copies(spark):
     assert np.allclose(first.weights, second.weights, atol=1e-6)
 
 
+def test_a_language_of_mostly_unreadable_rows_still_gets_its_whole_sample(spark, model):
+    diluted = fit_language_model(labelled(spark, TRAINING + [("12", "aa")] * 5000), 8)
+    assert np.array_equal(diluted.grams, model.grams)
+    assert np.allclose(diluted.weights, model.weights, atol=1e-6)
+
+
 def test_without_labels_nothing_is_identified_and_nothing_readable_rejected(spark):
     model = fit_language_model(labelled(spark, []))
     table = documents(spark, [(1, "word"), (2, None)])
