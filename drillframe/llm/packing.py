@@ -24,6 +24,7 @@ _SLOTS = (
     "slot_length bigint, first_rank bigint, end_rank bigint, copies bigint, "
     "first_sequence bigint, first_offset bigint"
 )
+_MIN_SHARD_BITS = 10
 
 
 def cut_pieces(
@@ -48,18 +49,20 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, groups: int = 256, shards: int = 1024
+    pieces: DataFrame, capacity: int, groups: int = 256, shard_rows: int = 100_000
 ) -> DataFrame:
     """Give every row with a ``length`` its ``sequence_id`` and its ``offset`` in that sequence.
 
-    Sequences are numbered from 0, and filled from offset 0 without gaps. All other columns are
-    carried along, except any with those two names. The result does not depend on how the rows are
-    stored. Lengths that are null or outside 1 to ``capacity`` are refused.
+    Sequences are numbered from 0, and filled from offset 0 without gaps. All other columns, of any
+    type, are carried along, except any with those two names. The result does not depend on how the
+    rows are stored. Lengths that are null or outside 1 to ``capacity`` are refused.
 
     Large lengths are rounded up to at most ``groups`` sizes. Equally long pieces, such as all the
-    full ones, are ranked in ``shards`` separate parts.
+    full ones, are ranked by a hash of the whole row, so null or shared ids crowd no task. That is
+    done in shards of about ``shard_rows`` at most, which changes the plan but not the result.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
+    pieces = materialize(rows.withColumn("lot", F.xxhash64(F.col("row").cast("string"))))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
@@ -70,7 +73,9 @@ def pack_pieces(
 
     rank = F.col("rank")
     is_own = (F.col("length") == F.col("slot_length")) & (rank >= F.col("first_rank"))
-    placed = _rank_by_length(pieces, shards).join(slots, is_own & (rank < F.col("end_rank")))
+    shards = max(histogram.values(), default=0) // shard_rows
+    ranked = _rank_by_length(pieces, max(shards.bit_length(), _MIN_SHARD_BITS))
+    placed = ranked.join(slots, is_own & (rank < F.col("end_rank")))
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) div copies AS sequence_id",
@@ -126,17 +131,12 @@ def _slots(runs: list[Run]) -> Iterator[tuple[int, ...]]:
         sequence += run.count
 
 
-def _rank_by_length(pieces: DataFrame, shards: int) -> DataFrame:
-    """Number the pieces of each length from 0, within shards and then by the shards' sizes."""
-    identity = [name for name in ("doc_id", "piece") if name in pieces.columns] or ["*"]
-    sharded = pieces.select(
-        "length",
-        F.pmod(F.xxhash64(*identity), F.lit(shards)).alias("shard"),
-        F.struct("*").alias("row"),
-    )
+def _rank_by_length(pieces: DataFrame, shard_bits: int) -> DataFrame:
+    """Number the pieces of each length from 0 by their ``lot``, whose high bits are their shard."""
+    sharded = pieces.withColumn("shard", F.shiftright("lot", 64 - shard_bits))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
     sizes = sharded.groupBy("length", "shard").count()
     starts = sizes.select("length", "shard", (so_far - F.col("count")).alias("before"))
-    place = F.row_number().over(Window.partitionBy("length", "shard").orderBy("row"))
+    place = F.row_number().over(Window.partitionBy("length", "shard").orderBy("lot"))
     ranked = sharded.withColumn("place", place).join(starts, ["length", "shard"])
     return ranked.select("length", "row", (F.col("before") + F.col("place") - 1).alias("rank"))

@@ -9,8 +9,9 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from drillframe.llm import queries
+from drillframe.llm import packing, queries
 from drillframe.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from drillframe.llm.packing_plan import plan_sequences
 from drillframe.sources.inline import inline_table
@@ -86,6 +87,22 @@ def test_packing_is_tight_and_ignores_how_rows_are_stored(spark, no_broadcasts):
     assert len(fills_of(first, 1024)) <= 1.01 * 3429
 
 
+def test_the_number_of_shards_does_not_change_the_layout(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_MIN_SHARD_BITS", 1)
+    table = lengths_table(spark, [8, 3, 5, 2] * 200)
+    few, many = (sorted(pack_pieces(table, 8, shard_rows=n).collect()) for n in (1000, 2))
+    assert few == many and sum(fills_of(few, 8)) == 18 * 200
+
+
+def test_pieces_without_ids_are_placed_with_their_map_columns(spark):
+    rows = [(None, 4, n % 30) for n in range(60)]
+    table = inline_table(spark, rows, "doc_id bigint, length bigint, n int")
+    table = table.withColumn("meta", F.create_map(F.lit("n"), "n")).drop("n")
+    packed = pack_pieces(table, 8).collect()
+    assert fills_of(packed, 8) == [8] * 30
+    assert Counter(row.meta["n"] for row in packed) == dict.fromkeys(range(30), 2)
+
+
 def test_no_pieces_give_no_sequences_and_impossible_lengths_are_refused(spark, tokenizer_file):
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file, 8, 2), 8).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
