@@ -63,7 +63,7 @@ def drop_near_copies(
     """Keep one row of each group, with all its columns: the one with the smallest ``doc_id``.
 
     Every group keeps exactly one, even if its ids are null or also occur in other groups. A null id
-    ranks last; ties go to the lower fingerprint, and then to the row that sorts first.
+    ranks last; ties go to the lower fingerprint, and then to the row that sorts first as text.
     """
     hashed, members = _link(documents, shingle_words, max_distance)
     rank = F.expr("struct(first_id IS NULL AS lacks_id, first_id AS id, fingerprint)")
@@ -86,7 +86,9 @@ def drop_near_copies(
         "doc_id", simhash("text", shingle_words).alias("own"), F.struct("*").alias("row")
     )
     tied = shared.join(keepers, F.expr("doc_id <=> id AND own = fingerprint"), "semi")
-    return single.union(tied.groupBy("own").agg(F.min("row").alias("row")).select("row.*"))
+    # Rows are compared as text because Spark cannot order maps, which metadata often are.
+    first = F.min_by("row", F.col("row").cast("string")).alias("row")
+    return single.union(tied.groupBy("own").agg(first).select("row.*"))
 
 
 def _link(

@@ -5,6 +5,7 @@ import re
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from drillframe.llm import queries, simhash
@@ -87,3 +88,9 @@ def test_every_group_keeps_one_row_even_if_its_ids_are_null_or_shared(spark):
     kept = simhash.drop_near_copies(documents(spark, rows, "id", "own", "row", "fingerprint"))
     assert kept.columns == ["doc_id", "text", "id", "own", "row", "fingerprint"]
     assert_rows(kept.select("doc_id", "text"), [(1, a), (1, b), (2, c), (None, d), (3, e)])
+
+
+def test_repeated_rows_may_carry_a_map(spark):
+    table = documents(spark, [(1, "same words here"), (1, "same words here")])
+    kept = simhash.drop_near_copies(table.withColumn("meta", F.expr("map('crawl', 7)")))
+    assert [tuple(row) for row in kept.collect()] == [(1, "same words here", {"crawl": 7})]
