@@ -17,7 +17,7 @@ from drillframe.operators.reshape import unnest
 from drillframe.plans.retail.lines import LINE_COLUMNS
 from drillframe.sources.csv_files import clean_field, read_csv, write_csv
 from drillframe.sources.runs import new_run
-from drillframe.sources.storage import materialize
+from drillframe.sources.storage import hidden_files, materialize
 
 PREVIEW_ROWS = 100
 SAMPLE_ROWS = 5
@@ -35,8 +35,11 @@ log = logging.getLogger(__name__)
 
 
 def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the exports in a folder as text: ``file_path`` and the eight fields, unchanged."""
-    return read_csv(spark, folder, LINE_COLUMNS)
+    """Read the exports in a folder as text: ``file_path`` and the eight fields, unchanged.
+
+    Spark cannot read files whose names start with a dot or an underscore; each gets a warning.
+    """
+    return _scan(spark, folder)[0]
 
 
 def overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +48,11 @@ def overview(spark: SparkSession, folder: str) -> DataFrame:
     The unknown customer counts as one in ``total_customers`` but not in ``country_count``. The
     files are read once, into counts per country and customer, from which all figures follow.
     """
-    read_csv(spark, folder).drop("file_path").show(SAMPLE_ROWS, truncate=False)
-    pairs = materialize(scan_exports(spark, folder).groupBy("country", "customer_id").count())
+    pairs, _ = side_by_side(
+        spark,
+        lambda: materialize(scan_exports(spark, folder).groupBy("country", "customer_id").count()),
+        lambda: read_csv(spark, folder).drop("file_path").show(SAMPLE_ROWS, truncate=False),
+    )
     totals = {
         "total_rows": pairs.agg(F.sum("count")).scalar(),
         "total_customers": count_rows(distinct_values(pairs, "customer_id"), "customers").scalar(),
@@ -79,10 +85,12 @@ def type_records(records: DataFrame) -> DataFrame:
 def load_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load the exports as typed ``transactions``, replacing an earlier load, and count them.
 
-    Beside the table the run holds a ``preview`` of it and the list of ``unreadable_values``.
+    Beside the table the run holds a ``preview`` of it and the list of ``unreadable_values``. Its
+    notes name the ``skipped_files``, which Spark hides because of their names.
     """
     with new_run(spark, output) as run:
-        stored = run.write("transactions", type_records(scan_exports(spark, folder)))
+        records, run.notes["skipped_files"] = _scan(spark, folder)
+        stored = run.write("transactions", type_records(records))
         unreadable = F.explode("unreadable").alias("column_name", "text")
         transactions = stored.drop("unreadable")
         run.notes["row_count"], *_ = side_by_side(
@@ -127,6 +135,15 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
+def _scan(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """Give the records of a folder, and the files that were passed over."""
+    records = read_csv(spark, folder, LINE_COLUMNS)
+    skipped = hidden_files(records, folder)
+    for path in skipped:
+        log.warning("skipped %s in %s: Spark hides its name; rename it to load it", path, folder)
+    return records, skipped
+
+
 def _cells(files: DataFrame) -> DataFrame:
     """Give a row per line and header position; a file without records has one null line."""
     text = F.col("csv_text")

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# An underscore hides no name with an equals sign, and a file is also hidden while it is copied.
+_HIDDEN_NAME = re.compile(r"(?:\A|/)(?:\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(?:/|\Z)")
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Spell a path out with its scheme, as Spark resolves it, so that tasks find the same place."""
@@ -47,6 +50,27 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(located)]
 
 
+def hidden_files(scan: DataFrame, folder: str) -> list[str]:
+    """Name the files with content that a recursive scan of ``folder`` passes over.
+
+    Spark's file sources hide names that start with a dot or an underscore. The tree is walked only
+    if it holds more files than the scan does. Paths are relative to the folder, and sorted.
+    """
+    file_system, root = _hadoop(scan.sparkSession, folder)
+    if file_system.getContentSummary(root).getFileCount() == len(scan._jdf.inputFiles()):
+        return []
+    found, folders = [], [("", root)]
+    while folders:
+        prefix, parent = folders.pop()
+        for entry in file_system.listStatus(parent):
+            path = prefix + entry.getPath().getName()
+            if entry.isDirectory():
+                folders.append((f"{path}/", entry.getPath()))
+            elif _HIDDEN_NAME.search(path) and entry.getLen():
+                found.append(path)
+    return sorted(found)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Add up the sizes of the files below a path."""
     file_system, located = _hadoop(spark, path)
