@@ -20,8 +20,6 @@ SWEEP = range(2, 10)
 
 Centres = Sequence[Sequence[float]]
 
-_CONCURRENT_FITS = 8
-
 
 def fit_centres(
     points: DataFrame, features: Sequence[str], k: int, seed: int = DEFAULT_SEED

@@ -56,11 +56,15 @@ def run_fault_workflow(
         split = split_readings(usable_readings(labelled), seed)
         classifier, _ = side_by_side(
             run.spark,
-            lambda: fit_fault_model(subset(split, TRAIN)).save(run),
+            lambda: fit_fault_model(subset(split, TRAIN)),
             lambda: note_set_aside(run, labelled, new, FEATURES, LABEL),
         )
-        scores = run.write("scores", score_split_and_new(classifier, split, new))
-        run.write("report", classification_report(subset(scores, TEST), LABEL, CLASSES))
+
+        def evaluate() -> None:
+            scores = run.write("scores", score_split_and_new(classifier, split, new))
+            run.write("report", classification_report(subset(scores, TEST), LABEL, CLASSES))
+
+        side_by_side(run.spark, evaluate, lambda: classifier.save(run))
     return run
 
 
