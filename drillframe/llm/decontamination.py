@@ -29,10 +29,10 @@ _SEARCH_BYTES = 2 << 20
 class LeakRule:
     """When a document counts as quoting a benchmark item.
 
-    Both are compared without case and punctuation. An item is cut into equal passages of at least
-    ``passage_chars`` that overlap by half, and a document leaks it if it holds any of them with at
-    most ``edit_rate`` edits per character. That catches every whole item within this rate, and
-    longer excerpts too. Items under ``min_chars`` are too common to prove anything, and ignored.
+    Both are compared without case and punctuation. A passage is any excerpt of an item that has at
+    least ``passage_chars``, wherever it starts, or the whole of a shorter item. A document leaks
+    the item if it holds a passage with at most ``edit_rate`` edits per character. Items under
+    ``min_chars`` are too common to prove anything, and ignored.
     """
 
     edit_rate: float = 0.1
@@ -51,13 +51,16 @@ class LeakRule:
         """Give the edits allowed in passages of these lengths."""
         return (np.asarray(lengths) * self.edit_rate + 1e-9).astype(np.int64)
 
-    def passages(self, item: Sequence) -> list[Sequence]:
-        """Cut an item's folded characters into its passages."""
-        if len(item) < self.min_chars:
-            return []
-        halves = 2 * max(1, len(item) // self.passage_chars)
-        cuts = [len(item) * half // halves for half in range(halves + 1)]
-        return [item[start:end] for start, end in zip(cuts, cuts[2:], strict=False)]
+    def passage_lengths(self, item_lengths: Sequence[int]) -> np.ndarray:
+        """Give the lengths of passage that have to be searched, in a column for each item.
+
+        If a passage is within the rate, so is one of its halves, and so is any part of it that has
+        the same budget. The shortest length for each budget below twice ``passage_chars`` thus
+        stands for all the others.
+        """
+        lengths = np.arange(self.passage_chars, 2 * self.passage_chars)
+        _, shortest = np.unique(self.budgets(lengths), return_index=True)
+        return np.minimum.outer(lengths[shortest], item_lengths)
 
 
 def find_leaks(
@@ -154,12 +157,14 @@ class _LeakFinder:
         self._folder = CaseAndPunctuationFolder()
         owners: dict[bytes, set[int]] = {}
         for item_id, text in items:
-            for passage in rule.passages(self._folder.fold(text + " ")[0][:-1]):
-                owners.setdefault(passage.tobytes(), set()).add(item_id)
+            codes = self._folder.fold(text + " ")[0][:-1]
+            if len(codes) >= rule.min_chars:
+                owners.setdefault(codes.tobytes(), set()).add(item_id)
         self._owners = list(owners.values())
         if owners:
-            passages = [np.frombuffer(passage, np.uint32) for passage in owners]
-            self._index = PassageIndex(passages, rule.budgets(list(map(len, passages))), rule.q)
+            folded = [np.frombuffer(item, np.uint32) for item in owners]
+            lengths = rule.passage_lengths(list(map(len, folded)))
+            self._index = PassageIndex(folded, rule.budgets(lengths), rule.q, lengths)
 
     def find(self, texts: list[str]) -> list[list[tuple]]:
         if not self._owners:
@@ -169,10 +174,10 @@ class _LeakFinder:
         codes = np.concatenate([gap, *(part for own, _ in folded for part in (own, gap))])
         starts = np.cumsum([len(gap), *(len(own) + len(gap) for own, _ in folded)])
         found: list[dict] = [{} for _ in texts]
-        for passage, start, end, edits in self._index.search(codes):
+        for item, start, end, edits in self._index.search(codes):
             row = np.searchsorted(starts, (start + end) // 2, "right") - 1
             first, last = folded[row][1].take([start, end - 1] - starts[row], mode="clip")
-            for item_id in self._owners[passage]:
+            for item_id in self._owners[item]:
                 was = found[row].get(item_id, (first, last + 1, edits))
                 found[row][item_id] = min(was[0], first), max(was[1], last + 1), min(was[2], edits)
         return [

@@ -1,14 +1,16 @@
-"""Find passages in a task's texts, each within its budget of character edits.
+"""Find passages of some items in a task's texts, each within its budget of character edits.
 
 By the q-gram lemma, a passage of n characters that occurs with at most e edits keeps at least
 ``n + 1 - q (e + 1)`` of its q-grams, and they lie on ``e + 1`` adjacent diagonals, a diagonal
-being the position in the text less that in the passage. Only bands that reach this count are
-aligned, and no occurrence is missed.
+being the position in the text less that in the item. The hits of each band are counted in a window
+that slides over the item. Only passages that reach this count are aligned, and none is missed.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from drillframe.llm.texts import distinct, gram_hashes
 
@@ -17,7 +19,9 @@ GAP = np.uint32(0xFFFFFFFF)
 
 _WINDOW_CHARS = 1 << 16
 _MAX_HITS = 1 << 22
+_BAND_HITS_AT_ONCE = 1 << 17
 _ALIGNMENTS_AT_ONCE = 1 << 13
+_SHORT_Q = 3
 
 
 def shared_gram_bound(length: np.ndarray, budget: np.ndarray, q: int) -> np.ndarray:
@@ -26,103 +30,250 @@ def shared_gram_bound(length: np.ndarray, budget: np.ndarray, q: int) -> np.ndar
 
 
 class PassageIndex:
-    """The q-grams of some passages, in a table addressed by their hash."""
-
-    def __init__(self, passages: Sequence[np.ndarray], budgets: np.ndarray, q: int) -> None:
-        self._q, self._budgets = q, budgets
-        self._lengths = np.array([len(passage) for passage in passages])
-        self._bounds = shared_gram_bound(self._lengths, budgets, q)
-        self._passages = np.zeros((len(passages), self._lengths.max()), np.uint32)
-        self._passages[np.arange(self._lengths.max()) < self._lengths[:, None]] = np.concatenate(
-            passages
-        )
+    """The q-grams of some items, each held once, in a table addressed by their hash.
+
+    ``lengths`` and ``budgets`` have a column per item and a row per size of passage. A passage may
+    start at any offset of its item. Without ``lengths``, the only passage is the whole item.
+    """
+
+    def __init__(
+        self,
+        items: Sequence[np.ndarray],
+        budgets: np.ndarray,
+        q: int,
+        lengths: np.ndarray | None = None,
+    ) -> None:
+        chars = np.array([len(item) for item in items])
+        self._q, self._budgets = q, np.atleast_2d(budgets)
+        self._lengths = np.atleast_2d(chars if lengths is None else lengths)
+        self._bounds = shared_gram_bound(self._lengths, self._budgets, q)
+        self._margin, self._least = int(self._budgets.max()), int(self._bounds.min())
         # How far an occurrence can extend, and so how many ``GAP`` must separate two texts.
-        self.reach = int(self._lengths.max() + budgets.max())
-
-        counts = self._lengths - q + 1
-        owners, places = np.repeat(np.arange(len(passages)), counts), _count_up(counts)
-        self._bits = min(int(counts.sum()).bit_length() + 3, 23)
-        slots = self._slots(self._passages.ravel())[owners * self._lengths.max() + places]
-        # A hit's key is its passage in the high half and its diagonal in the low half.
-        self._keys = ((owners << 32) + self.reach - places)[np.argsort(slots, kind="stable")]
+        self.reach = int(self._lengths.max()) + self._margin
+
+        # The items lie end to end, and an offset is a position among all their characters.
+        self._items, self._item_ends = np.concatenate(items), np.cumsum(chars)
+        self._item_starts = self._item_ends - chars
+        self._is_repeat = np.concatenate(
+            list(map(_repeats, items, self._lengths.min(0).tolist(), self._lengths.max(0).tolist()))
+        )
+        # Each item has a range of diagonals to itself, too far from the next for a band to cross.
+        spacing = _WINDOW_CHARS + 2 * self.reach
+        self._first_diagonals = self._item_starts + spacing * np.arange(len(items))
+        self._shifts = self._first_diagonals + self._item_ends
+
+        counts = chars - q + 1
+        offsets = _ranges(self._item_starts, counts)
+        self._bits = min(len(offsets).bit_length() + 3, 23)
+        slots = self._slots(self._items)[offsets]
+        # A hit's key is its diagonal in the high bits and its place in the window in the low bits.
+        self._place_bits = spacing.bit_length()
+        diagonals = np.repeat(self._shifts, counts) - offsets
+        self._keys = diagonals[np.argsort(slots, kind="stable")] << self._place_bits
         self._sizes = np.bincount(slots, minlength=1 << self._bits).astype(np.int32)
         self._ends = np.cumsum(self._sizes, dtype=np.int32)
 
     def search(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Yield ``(passage, start, end, edits)``; ``codes`` must begin and end with a gap.
+        """Yield ``(item, start, end, edits)``; ``codes`` must begin and end with a gap.
 
-        The start is that of the band, and so may be off by as much as the passage's budget.
+        Passages of an item that overlap in the text may come as one, with the fewest edits of any.
         """
-        found = np.concatenate(
-            [
-                self._dense_bands(codes, start, _WINDOW_CHARS)
-                for start in range(0, len(codes), _WINDOW_CHARS)
-            ]
-        )
-        found = distinct(found)
-        for first in range(0, len(found), _ALIGNMENTS_AT_ONCE):
-            keys = found[first : first + _ALIGNMENTS_AT_ONCE]
-            passages, diagonals = keys >> 32, (keys & 0xFFFFFFFF) - self.reach
-            edits, ends = self._align(codes, passages, diagonals)
-            rows = np.stack([passages, diagonals, ends, edits], axis=1)
-            yield from rows[edits <= self._budgets[passages]].tolist()
+        waiting = np.empty((3, 0), np.int64)
+        for candidates in self._candidates(codes):
+            verbatim, others = self._sift(codes, candidates)
+            yield from _joined(verbatim)
+            waiting = np.hstack([waiting, others])
+            while waiting.shape[1] >= _ALIGNMENTS_AT_ONCE:
+                ready, waiting = np.hsplit(waiting, [_ALIGNMENTS_AT_ONCE])
+                yield from _joined(self._align(codes, *ready))
+        if waiting.size:
+            yield from _joined(self._align(codes, *waiting))
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         *_, hashes = gram_hashes(codes, self._q)
         return hashes >> (32 - self._bits)
 
-    def _dense_bands(self, codes: np.ndarray, start: int, size: int) -> np.ndarray:
-        """Give the key of the first diagonal of each band that holds enough hits.
+    def _candidates(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield rows of the items, offsets and places in the text that are worth aligning."""
+        for window in range(0, len(codes), _WINDOW_CHARS):
+            for start, hits in self._hits(codes, window, _WINDOW_CHARS):
+                for bands in self._dense_bands(hits >> self._place_bits):
+                    items, offsets, places = self._dense_passages(hits, *bands)
+                    is_new = ~self._is_repeat[offsets]
+                    if is_new.any():
+                        yield np.stack([items, offsets, places + start]).compress(is_new, axis=1)
 
-        A band starts at every diagonal, so the bands overlap. Among sorted hits, a band reaches a
-        count of n exactly if the hit n - 1 places further on is still inside it.
-        """
+    def _hits(self, codes: np.ndarray, start: int, size: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield a window's start and the sorted keys of its hits, in halves if they are many."""
         slots = self._slots(codes[start : start + size + self.reach])
         sizes = self._sizes.take(slots)
         places = np.flatnonzero(sizes != 0)
         sizes = sizes.take(places)
-        last = np.cumsum(sizes)
-        if not len(last):
-            return last
-        if last[-1] > _MAX_HITS and size > self.reach:
-            halves = (start, size // 2), (start + size // 2, size - size // 2)
-            return np.concatenate([self._dense_bands(codes, *half) for half in halves])
-
-        origin = np.repeat(np.arange(len(places)), sizes)
-        entries = (self._ends.take(slots.take(places)) - last).take(origin) + np.arange(last[-1])
-        hits = np.sort(self._keys.take(entries) + (places + start).take(origin))
-        least = self._bounds.min() - 1
-        spans = hits[least:] - hits[: max(len(hits) - least, 0)]
-        firsts = np.flatnonzero(spans <= self._budgets.max())
-        passages = hits[firsts] >> 32
-        lasts = firsts + self._bounds[passages] - 1
-        spans = hits.take(lasts, mode="clip") - hits[firsts]
-        return distinct(hits[firsts[(lasts < len(hits)) & (spans <= self._budgets[passages])]])
+        if sizes.sum() > _MAX_HITS and size > self.reach:
+            yield from self._hits(codes, start, size // 2)
+            yield from self._hits(codes, start + size // 2, size - size // 2)
+        elif len(places):
+            keys = self._keys.take(_ranges(self._ends.take(slots.take(places)) - sizes, sizes))
+            yield start, np.sort(keys + np.repeat((places << self._place_bits) + places, sizes))
+
+    def _dense_bands(self, diagonals: np.ndarray) -> list[np.ndarray]:
+        """Give the item, first diagonal, first hit and hit count of each band that holds enough.
+
+        A band starts at every diagonal, so the bands overlap. Among sorted hits, a band reaches a
+        count of n exactly if the hit n - 1 places further on is still inside it.
+        """
+        further = diagonals[self._least - 1 :]
+        lowest = diagonals[: len(further)]
+        lowest = distinct(lowest[further - lowest <= self._margin])
+        items = np.searchsorted(self._first_diagonals, lowest, "right") - 1
+        highest = lowest + self._budgets[:, items].max(0)
+        firsts = np.searchsorted(diagonals, lowest)
+        counts = np.searchsorted(diagonals, highest, "right") - firsts
+        is_dense = counts >= self._bounds[:, items].min(0)
+        bands = np.stack([items, lowest, firsts, counts])[:, is_dense]
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts[is_dense]) // _BAND_HITS_AT_ONCE)) + 1
+        return np.split(bands, cuts, axis=1) if bands.size else []
+
+    def _dense_passages(
+        self,
+        hits: np.ndarray,
+        items: np.ndarray,
+        lowest: np.ndarray,
+        firsts: np.ndarray,
+        counts: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give the item, offset and place of each passage that has enough hits in one band.
+
+        With a band's hits ordered along the item, a passage holds n of them exactly if it starts at
+        or before some hit and extends over the hit n - 1 places further on.
+        """
+        bands = np.repeat(np.arange(len(items)), counts)
+        diagonals, places = np.divmod(hits[_ranges(firsts, counts)], 1 << self._place_bits)
+        # Here a key is a band in the high half and an offset in the low half.
+        keys = (bands << 32) + places - diagonals + self._shifts[items[bands]]
+        order = np.argsort(keys)
+        keys, drifts = keys[order], diagonals[order] - lowest[bands]
+        runs = []
+        for lengths, budgets, bounds in zip(self._lengths, self._budgets, self._bounds):
+            own = keys[drifts <= budgets[items[bands]]]
+            item, band = items[own >> 32], own >> 32 << 32
+            lasts = np.arange(len(own)) + bounds[item] - 1
+            earliest = own.take(lasts, mode="clip") + self._q - lengths[item]
+            earliest = np.maximum(earliest, band + self._item_starts[item])
+            latest = np.minimum(own, band + self._item_ends[item] - lengths[item])
+            is_dense = (lasts < len(own)) & (earliest <= latest)
+            runs.append(np.stack([earliest, latest + 1])[:, is_dense])
+        bands, offsets = np.divmod(_covered(*np.hstack(runs)), 1 << 32)
+        return items[bands], offsets, (lowest - self._shifts[items])[bands] + offsets
+
+    def _sift(self, codes: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give the occurrences that are unedited, and the candidates that still need aligning.
+
+        One shared phrase can fill a band, so the lemma is applied again with shorter grams, of
+        which most must survive. Neighbours on a diagonal form a run, which is compared only once.
+        """
+        items, offsets, places = candidates
+        is_first = (np.diff(offsets, prepend=-2) != 1) | (np.diff(places, prepend=-2) != 1)
+        firsts, extra = np.flatnonzero(is_first), self.reach + self._margin
+        sizes = np.diff(firsts, append=len(items)) + extra
+        own = np.arange(len(items)) + extra * (np.cumsum(is_first) - 1)
+        texts = codes.take(_ranges(places[firsts] - self._margin, sizes), mode="clip")
+        lanes = sliding_window_view(texts, len(texts) - 2 * self._margin)
+        wanted = self._items.take(_ranges(offsets[firsts], sizes), mode="clip")
+        same = shared = lanes == wanted[: lanes.shape[1]]
+        q = min(self._q, _SHORT_Q)
+        for _ in range(q - 1):
+            shared = shared[:, :-1] & shared[:, 1:]
+
+        lengths, budgets = self._lengths.take(items, axis=1), self._budgets.take(items, axis=1)
+        fits = offsets + lengths <= self._item_ends[items]
+        longest = (lengths * fits).max(0)
+        is_verbatim = _sums(same[self._margin], own, longest) == longest
+        kept = _sums(shared.any(0), own, lengths - q + 1)
+        is_close = (fits & (kept >= shared_gram_bound(lengths, budgets, q))).any(0)
+        found = np.stack([items, places, places + longest, np.zeros_like(items)])
+        return found[:, is_verbatim], candidates[:, is_close & ~is_verbatim]
 
     def _align(
-        self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Give the least edit distance near each diagonal, and where that alignment ends.
+        self, codes: np.ndarray, items: np.ndarray, offsets: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Give rows of the item, start, end and edits of each passage that is within its budget.
 
         The passage is aligned whole and the text is free at both ends. All candidates advance
-        together, one character of their passages at a time.
+        together, each for as long as a longer passage from its offset could still be found.
         """
-        margin, lengths = self._budgets.max(), self._lengths[passages]
-        band = np.arange(2 * margin + 1, dtype=np.int16)[:, None]
-        corner = diagonals - margin
-        texts = codes.take(corner + np.arange(lengths.max() + len(band))[:, None], mode="clip")
-        wanted = np.ascontiguousarray(self._passages[passages].T)
-        costs = np.zeros((len(band), len(passages)), np.int16)
-        final = costs.copy()
-        for row in range(lengths.max()):
-            skipped = costs[1:] + 1
-            costs += texts[row : row + len(band)] != wanted[row]
-            np.minimum(costs[:-1], skipped, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - band) + band
-            np.copyto(final, costs, where=lengths == row + 1)
-        return final.min(0), corner + lengths + final.argmin(0)
-
-
-def _count_up(counts: np.ndarray) -> np.ndarray:
-    """Give 0, 1, ... up to each count in turn."""
-    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        width, stops = 2 * self._margin + 1, distinct(self._lengths[:, distinct(items)].ravel())
+        # An edit costs ``width``, and the remainder of a cost says where its alignment began.
+        lanes = np.arange(width, dtype=np.min_scalar_type(width * (self.reach + 2)))
+        costs, corners = np.tile(lanes[:, None], len(items)), places - self._margin
+        found = []
+        for first, stop in pairwise([0, *stops.tolist()]):
+            rows = np.arange(first, stop + width)[:, None]
+            wanted = self._items.take(offsets + rows[:-width], mode="clip")
+            _advance(costs, codes.take(corners + rows, mode="clip"), wanted)
+            edits, began = np.divmod(costs.min(0), width)
+            lengths = self._lengths.take(items, axis=1)
+            is_open = edits <= self._budgets.take(items, axis=1)
+            is_open &= offsets + lengths <= self._item_ends[items]
+            passages = np.stack([items, corners + began, corners + stop + costs.argmin(0), edits])
+            found.append(passages[:, (is_open & (lengths == stop)).any(0)])
+            goes_on = (is_open & (lengths > stop)).any(0)
+            items, offsets, corners = items[goes_on], offsets[goes_on], corners[goes_on]
+            costs = costs.compress(goes_on, axis=1)
+        return np.hstack(found)
+
+
+def _advance(costs: np.ndarray, texts: np.ndarray, wanted: np.ndarray) -> None:
+    """Carry the bands of ``costs``, a column each, over the rows of ``wanted``, in place."""
+    edit = costs.dtype.type(len(costs))
+    differs, spare, skipped = np.empty(costs.shape, bool), costs.copy(), costs[1:].copy()
+    for row, signs in enumerate(wanted):
+        np.add(costs[1:], edit, out=skipped)
+        np.not_equal(texts[row : row + len(costs)], signs, out=differs)
+        costs += np.multiply(differs.view(np.uint8), edit, out=spare, dtype=costs.dtype)
+        np.minimum(costs[:-1], skipped, out=costs[:-1])
+        # Steps of 1, 2, 4, ... add up to a run of any number of inserted characters.
+        for step in (1 << bit for bit in range((len(costs) - 1).bit_length())):
+            inserted = np.add(costs[:-step], step * len(costs), out=spare[step:])
+            np.minimum(costs[step:], inserted, out=costs[step:])
+
+
+def _repeats(item: np.ndarray, shortest: int, longest: int) -> np.ndarray:
+    """Mark offsets whose passages all stand earlier in the item too, and need no second search."""
+    text, seen = item.tobytes().decode("utf-32-le"), {}
+    is_repeat = np.zeros(len(text), bool)
+    for at in range(len(text) - shortest + 1):
+        earlier = seen.setdefault(text[at : at + shortest], at)
+        if earlier < at:
+            is_repeat[at] = text.startswith(text[at : at + longest], earlier)
+    return is_repeat
+
+
+def _joined(found: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Join the occurrences of each item that overlap, keeping the fewest edits."""
+    if not found.size:
+        return []
+    items, starts, ends, edits = found[:, np.argsort((found[0] << 32) + found[1])]
+    reached = np.maximum.accumulate((items << 32) + ends)
+    firsts = np.flatnonzero(np.append(True, ((items << 32) + starts)[1:] >= reached[:-1]))
+    ends, edits = np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)
+    return np.stack([items[firsts], starts[firsts], ends, edits], axis=1).tolist()
+
+
+def _sums(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Add up as many values from each start as its count."""
+    before = np.append(0, np.cumsum(values))
+    return before[starts + counts] - before[starts]
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Give each number that lies in any of some ranges, once."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    np.maximum(starts[1:], ends[:-1], out=starts[1:])
+    return _ranges(starts, ends - starts)
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Count on from each start in turn, for as many numbers as its count."""
+    return np.arange(counts.sum()) + np.repeat(starts + counts - np.cumsum(counts), counts)

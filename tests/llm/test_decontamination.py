@@ -56,6 +56,57 @@ def test_the_filter_and_the_band_lose_nothing_against_full_alignment(monkeypatch
     assert 5 < len(found) < len(passages)
 
 
+def holds_a_passage(item, text):
+    """Try every excerpt of 64 characters or more, in the full table of edit distances."""
+    columns = np.arange(len(text) + 1)
+    costs = np.zeros((len(item), len(columns)), int)
+    for length in range(1, len(item) + 1):
+        signs = item[length - 1 :, None]
+        costs = costs[: len(signs)]
+        costs = np.minimum(costs[:, :-1] + (text != signs), costs[:, 1:] + 1)
+        costs = np.insert(costs, 0, length, axis=1)
+        costs = np.minimum.accumulate(costs - columns, axis=1) + columns
+        if length >= min(64, len(item)) and costs.min() <= length // 10:
+            return True
+    return False
+
+
+def test_a_verbatim_excerpt_is_found_at_every_offset(spark):
+    rng = random.Random(64)
+    items = {size: "".join(rng.choices("abcdefgh", k=size)) for size in (64, 100, 127, 128, 300)}
+    quotes = [(size, item[at : at + 64]) for size, item in items.items() for at in range(size - 63)]
+    texts = [f"{'x' * 20}{quote[:chars]}{'y' * 20}" for chars in (64, 57) for _, quote in quotes]
+    found = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, items.items()))
+    found = sorted(found.select("doc_id", "leaks.item_id", "leaks.edits").collect())
+    expected = [([size], [0]) for size, _ in quotes] + [([], [])] * len(quotes)
+    assert [row[1:] for row in found] == expected
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefghijklmnop"])
+def test_edited_excerpts_of_any_length_agree_with_full_alignment(spark, alphabet):
+    rng = random.Random(alphabet)
+    items = ["".join(rng.choices(alphabet, k=size)) for size in (50, 75, 110, 170)]
+    items.append(items[-1][:9] * 12 + items[0][:20])
+    texts = []
+    for item in items * 12:
+        quote = item[rng.randrange(max(1, len(item) - 64)) :][: rng.randint(60, 150)]
+        texts.append(damaged(quote, rng.randint(len(quote) // 10, len(quote) // 5), rng, "xyz"))
+    expected = [
+        (n, [i for i, item in enumerate(items) if holds_a_passage(*map(code_points, (item, text)))])
+        for n, text in enumerate(texts)
+    ]
+    tables = documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items)))
+    assert_rows(find_leaks(*tables).select("doc_id", "leaks.item_id"), expected)
+    assert 5 < sum(bool(ids) for _, ids in expected) < len(texts) - 5
+
+
+def test_a_longer_excerpt_has_a_larger_budget(spark):
+    item = "".join(random.Random(70).choices("abcdefgh", k=200))
+    quote = "".join("x" if at in range(8, 63, 9) else sign for at, sign in enumerate(item[17:87]))
+    (row,) = find_leaks(documents(spark, [(1, quote)]), benchmark(spark, [(1, item)])).collect()
+    assert list(map(tuple, row.leaks)) == [(1, 0, 70, 7)]
+
+
 @pytest.mark.parametrize("block_chars", [1_000_000, 40])
 def test_quotes_are_found_however_they_are_dressed_and_clean_rows_stay(spark, block_chars):
     first, second = ITEMS[1], ITEMS[2]
