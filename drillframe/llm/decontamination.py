@@ -4,6 +4,7 @@ The benchmark is the small, stated side of the search. It goes to the tasks in b
 size, and each block costs one scan of the documents, which are never shuffled.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 
 from drillframe.execution import spread
 from drillframe.llm.joins import lookup_side
+from drillframe.llm.phrase_search import PhraseIndex
 from drillframe.llm.qgram_search import GAP, PassageIndex, shared_gram_bound
 from drillframe.llm.texts import CaseAndPunctuationFolder, portions, whole_text
 from drillframe.sources.storage import materialize
 
+log = logging.getLogger(__name__)
+
 _LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 _LEAK = pa.struct([(name, pa.int64()) for name in ("item_id", "start", "end", "edits")])
 _SEARCH_BYTES = 2 << 20
@@ -32,7 +36,7 @@ class LeakRule:
     Both are compared without case and punctuation. A passage is any excerpt of an item that has at
     least ``passage_chars``, wherever it starts, or the whole of a shorter item. A document leaks
     the item if it holds a passage with at most ``edit_rate`` edits per character. Items under
-    ``min_chars`` are too common to prove anything, and ignored.
+    ``min_chars`` resemble too much by chance, so they must stand unedited, on word boundaries.
     """
 
     edit_rate: float = 0.1
@@ -73,13 +77,15 @@ def find_leaks(
 
     Gives one row per document with ``doc_id`` and ``leaks``: for each item quoted, in order,
     ``item_id``, the code points ``start`` to ``end`` over which its passages were found, and the
-    fewest ``edits`` of any of them. Null and empty texts and items match nothing. A benchmark of
-    over ``block_chars`` characters is searched in several scans, with the same result.
+    fewest ``edits`` of any of them. Null and empty texts match nothing. Nor do items that are null,
+    empty or all punctuation, and a warning says how many those are. A benchmark of over
+    ``block_chars`` characters is searched in several scans, with the same result.
     """
     texts = spread(documents.select("doc_id", "text"), "doc_id")
     blocks = _blocks(benchmark, block_chars)
     if len(blocks) == 1:
-        return texts.select("doc_id", _leaks(blocks[0].collect(), rule).alias("leaks"))
+        (items,) = _collected(blocks)
+        return texts.select("doc_id", _leaks(items, rule).alias("leaks"))
     by_item = (
         _leaks_by_block(texts, blocks, rule)
         .select("text_digest", F.inline("leaks"))
@@ -105,7 +111,8 @@ def drop_contaminated(
     """Keep the rows, with all their columns, in which ``find_leaks`` finds nothing."""
     documents, blocks = spread(documents, "doc_id"), _blocks(benchmark, block_chars)
     if len(blocks) == 1:
-        return documents.where(F.size(_leaks(blocks[0].collect(), rule)) == 0)
+        (items,) = _collected(blocks)
+        return documents.where(F.size(_leaks(items, rule)) == 0)
     leaking = _leaks_by_block(documents, blocks, rule).select("text_digest").distinct()
     leaking = lookup_side(leaking, 32)
     return documents.join(leaking, _text_digest() == leaking["text_digest"], "anti")
@@ -124,11 +131,23 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
         items, count = items.distinct(), math.ceil(1.1 * count * heaviest / block_chars)
 
 
+def _collected(blocks: list[DataFrame]) -> Iterator[list[Row]]:
+    """Fetch one block at a time, and then report the items of which folding leaves nothing."""
+    folder, n_blank, n_items = CaseAndPunctuationFolder(), 0, 0
+    for block in blocks:
+        items = block.collect()
+        n_blank += sum(not len(folder.fold(text)[0]) for _, text in items)
+        n_items += len(items)
+        yield items
+    if n_blank:
+        log.warning("%d of %d benchmark items hold no words to search for", n_blank, n_items)
+
+
 def _leaks_by_block(documents: DataFrame, blocks: list[DataFrame], rule: LeakRule) -> DataFrame:
     """Scan once per block, holding one at a time, and store what is found under each text."""
     scans = (
-        documents.select(_text_digest(), _leaks(block.collect(), rule).alias("leaks"))
-        for block in blocks
+        documents.select(_text_digest(), _leaks(items, rule).alias("leaks"))
+        for items in _collected(blocks)
     )
     return reduce(DataFrame.union, (materialize(scan.where("size(leaks) > 0")) for scan in scans))
 
@@ -158,26 +177,35 @@ class _LeakFinder:
         owners: dict[bytes, set[int]] = {}
         for item_id, text in items:
             codes = self._folder.fold(text + " ")[0][:-1]
-            if len(codes) >= rule.min_chars:
-                owners.setdefault(codes.tobytes(), set()).add(item_id)
-        self._owners = list(owners.values())
-        if owners:
-            folded = [np.frombuffer(item, np.uint32) for item in owners]
-            lengths = rule.passage_lengths(list(map(len, folded)))
-            self._index = PassageIndex(folded, rule.budgets(lengths), rule.q, lengths)
+            owners.setdefault(codes.tobytes(), set()).add(item_id)
+        folded = [np.frombuffer(item, np.uint32) for item in owners]
+        long = [item for item in folded if len(item) >= rule.min_chars]
+        short = [item for item in folded if 0 < len(item) < rule.min_chars]
+        self._indexes: list[tuple[PassageIndex | PhraseIndex, list[set[int]]]] = []
+        if long:
+            lengths = rule.passage_lengths(list(map(len, long)))
+            index = PassageIndex(long, rule.budgets(lengths), rule.q, lengths)
+            self._indexes.append((index, [owners[item.tobytes()] for item in long]))
+        if short:
+            self._indexes.append((PhraseIndex(short), [owners[item.tobytes()] for item in short]))
 
     def find(self, texts: list[str]) -> list[list[tuple]]:
-        if not self._owners:
+        if not self._indexes:
             return [[] for _ in texts]
-        gap = np.full(self._index.reach, GAP)
+        gap = np.full(max(index.reach for index, _ in self._indexes), GAP)
         folded = [self._folder.fold(text) for text in texts]
         codes = np.concatenate([gap, *(part for own, _ in folded for part in (own, gap))])
         starts = np.cumsum([len(gap), *(len(own) + len(gap) for own, _ in folded)])
         found: list[dict] = [{} for _ in texts]
-        for item, start, end, edits in self._index.search(codes):
+        occurrences = (
+            (owners[item], *where)
+            for index, owners in self._indexes
+            for item, *where in index.search(codes)
+        )
+        for item_ids, start, end, edits in occurrences:
             row = np.searchsorted(starts, (start + end) // 2, "right") - 1
             first, last = folded[row][1].take([start, end - 1] - starts[row], mode="clip")
-            for item_id in self._owners[item]:
+            for item_id in item_ids:
                 was = found[row].get(item_id, (first, last + 1, edits))
                 found[row][item_id] = min(was[0], first), max(was[1], last + 1), min(was[2], edits)
         return [

@@ -117,8 +117,9 @@ def test_quotes_are_found_however_they_are_dressed_and_clean_rows_stay(spark, bl
         203: (damaged(second, len(second) // 10, random.Random(1), "xyz"), [2]),
         204: (f"{prose(2, 9)} {second[90:250]} {prose(3, 9)}", [2]),
         205: (f"{second} {first} {first}", [1, 2]),
+        302: ("too short", [3]),
     }
-    halves = [(300, first[:40]), (301, first[40:]), (302, "too short")]
+    halves = [(300, first[:40]), (301, first[40:])]
     clean = odd_rows() + halves
     table = documents(spark, clean + [(i, text) for i, (text, _) in leaking.items()], "text_digest")
     items = benchmark(spark, [*ITEMS.items(), (1, first)])
@@ -135,6 +136,23 @@ def test_a_leak_says_where_it_lies_in_the_text_as_written(spark):
     assert list(map(tuple, row.leaks)) == [(1, len(before), len(before) + len(ITEMS[1]), 0)]
 
 
+@pytest.mark.parametrize("block_chars", [1_000_000, 30])
+def test_short_items_are_found_unedited_on_word_boundaries(spark, caplog, block_chars):
+    items = [(1, "Who wrote Zorblat?"), (2, "月亮有多远？"), (3, "Q"), (4, " ?! "), (5, None)]
+    cases = {
+        "who wrote zorblat": [(1, 0, 17, 0)],
+        "So:😀WHO, wrote Zorblat😀": [(1, 4, 22, 0)],
+        "Who wrote Zorblats? Anywho wrote Zorblat. Who wrote Zorblot?": [],
+        "请问月亮有多远呢": [(2, 2, 7, 0)],
+        "quite q": [(3, 6, 7, 0)],
+        " ?! ": [],
+    }
+    table = documents(spark, list(enumerate(cases)))
+    found = sorted(find_leaks(table, benchmark(spark, items), block_chars=block_chars).collect())
+    assert [list(map(tuple, row.leaks)) for row in found] == list(cases.values())
+    assert "2 of 5 benchmark items hold no words" in caplog.text
+
+
 def test_either_table_may_be_empty(spark):
     assert_rows(find_leaks(documents(spark, [(1, ITEMS[1])]), benchmark(spark, [])), [(1, [])])
     assert find_leaks(documents(spark, []), benchmark(spark, ITEMS.items())).collect() == []
