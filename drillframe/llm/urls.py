@@ -10,6 +10,7 @@ The tree is a table of counts that is grouped and joined, so no host has to fit
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -40,10 +41,11 @@ class TreeSettings:
     """How templates are formed and judged.
 
     A branch keeps its name if it has ``min_urls`` URLs and is either an only child or differs from
-    its siblings' share of bad pages by ``min_z`` standard errors. Segments beyond ``max_depth``
-    become one ``**``. A template's share of bad pages is drawn towards its host's, and the host's
-    towards that of all pages, as if by ``prior_pages`` more labels. A template is blocked if
-    that share reaches ``reject_at``.
+    its siblings' share of bad pages by ``min_z`` standard errors. Beyond ``max_depth`` the tree
+    goes on wherever a branch holds different tails and both good and bad pages; other tails have
+    nothing to be told apart by, and become one ``**``. A template's share of bad pages is drawn
+    towards its host's, and the host's towards that of all pages, as if by ``prior_pages`` more
+    labels. A template is blocked if that share reaches ``reject_at``.
     """
 
     min_urls: int = 5
@@ -79,14 +81,14 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
         F.count_if("is_bad").alias("n_bad"),
     )
     segments = F.array_remove(F.split("shape", "/"), "")
-    shortened = F.array_append(F.slice(segments, 1, settings.max_depth), "**")
-    segments = F.when(F.size(segments) > settings.max_depth, shortened).otherwise(segments)
     shapes = materialize(shapes.withColumns({"segments": segments, "template": F.lit("")}))
     depth, overall = shapes.agg(
         F.max(F.size("segments")), F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))
     ).first()
-    for level in range(depth or 0):
-        shapes = materialize(_descend(shapes, level, settings))
+    for _ in range(min(depth or 0, settings.max_depth)):
+        shapes = materialize(_descend(shapes, settings))
+    if (depth or 0) > settings.max_depth:
+        shapes = _follow_tails(shapes, settings)
 
     def smoothed(prior: Column) -> Column:
         weight = settings.prior_pages
@@ -136,13 +138,60 @@ def _totals(rows: DataFrame, *keys: str, prefix: str = "") -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(prefix + name) for name in _COUNTS))
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+def _follow_tails(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Descend until no segment is left, setting each shape aside as soon as it has none."""
+    finished = []
+    while True:
+        finished.append(shapes.where("size(segments) = 0"))
+        shapes = shapes.where("size(segments) > 0")
+        if shapes.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        shapes = materialize(_skip_to_fork(shapes, settings))
+        if not shapes.where("size(segments) > 0").isEmpty():
+            shapes = materialize(_descend(shapes, settings))
+
+
+def _skip_to_fork(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each template at once by all the levels at which no siblings have to be compared.
+
+    A tail that cannot part good pages from bad becomes ``**``. One with too few URLs for any name
+    becomes a ``*`` per segment. Otherwise the segments that all tails share are only children.
+    """
+    nodes = shapes.groupBy(*_PARENT).agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        F.min("segments").alias("lowest"),
+        F.max("segments").alias("highest"),
+    )
+    agree = F.zip_with("lowest", "highest", lambda low, high: low.eqNullSafe(high))
+    nodes = nodes.select(
+        *_PARENT,
+        F.expr("n_bad IN (0, n_labelled) OR lowest = highest").alias("is_settled"),
+        (F.col("n_urls") < settings.min_urls).alias("is_rare"),
+        (F.array_position(agree, False) - 1).cast("int").alias("n_shared"),
+    )
+    steps = (
+        F.when(F.col("is_settled"), F.array(F.lit("**")))
+        .when(F.col("is_rare"), F.array_repeat(F.lit("*"), F.size("segments")))
+        .otherwise(F.slice("segments", 1, F.col("n_shared")))
+    )
+    extended = {
+        "template": F.concat_ws("/", "template", steps),
+        "segments": _segments_after(F.expr("if(is_settled OR is_rare, size(segments), n_shared)")),
+    }
+    return shapes.join(materialize(nodes), _PARENT).withColumns(extended).select(shapes.columns)
+
+
+def _segments_after(count: Column | int) -> Column:
+    return F.slice("segments", count + 1, F.size("segments"))
+
+
+def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each template by one level: the segment itself where it stands out, else ``*``.
 
     Branches that are worse than their siblings are set apart first. The rest are compared again
     without them, or one bad branch would make all the others look unusually good.
     """
-    shapes = shapes.withColumn("segment", F.get("segments", level))
+    shapes = shapes.withColumns({"segment": F.get("segments", 0), "segments": _segments_after(1)})
     branches = materialize(_totals(shapes.where("segment IS NOT NULL"), *_PARENT, "segment"))
     branches = branches.join(materialize(_totals(branches, *_PARENT, prefix="all_")), _PARENT)
     is_common = F.col("n_urls") >= settings.min_urls

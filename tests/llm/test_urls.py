@@ -71,6 +71,24 @@ def test_similar_branches_merge_and_bad_templates_are_rejected(spark):
     assert [(row.template, row.verdict) for row in found[: len(cases)]] == list(cases.values())
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    near, far = "/a/b/c/d/e/f", "/x" * 300
+    cases = [
+        (f"a.test{near}/spam/1", True, 20, f"{near}/spam/**", BLOCK),
+        (f"a.test{near}/news/1", False, 20, f"{near}/*/**", ALLOW),
+        (f"b.test{far}/spam", True, 20, f"{far}/spam", BLOCK),
+        (f"b.test{far}/news", False, 20, f"{far}/*", ALLOW),
+        (f"b.test{far}", False, 3, far, ALLOW),
+        (f"c.test{far}", None, 5, "/x" * 6 + "/**", ALLOW),
+        (f"d.test{near}/one", True, 2, "/*" * 7, BLOCK),
+        (f"d.test{near}/one/two", False, 2, "/*" * 8, ALLOW),
+    ]
+    pages = [case for case in cases for _ in range(case[2])]
+    found = judge(spark, [(f"http://{url}", is_bad) for url, is_bad, *_ in pages])
+    assert [row.verdict for row in found] == [verdict for *_, verdict in pages]
+    assert [row.template for row in found] == [template for *_, template, _ in pages]
+
+
 def test_repeated_rows_each_get_a_verdict_and_no_rows_give_none(spark):
     assert [row.verdict for row in judge(spark, [("http://a.test", True)] * 3)] == [BLOCK] * 3
     assert judge(spark, [], queries.URL_RULES) == []
