@@ -36,6 +36,10 @@ def format_conversations(
     of ``trained_role``. A conversation is one segment unless it has over ``turns_per_segment``
     rows; an endless one is thus shared out over many rows and tasks, however it is numbered.
 
+    Joined in order, the segments equal the uncut text. A message that spans a cut is counted where
+    it begins. The next segment then opens with a separator, and gives that message's role as
+    ``continued_role``, which is otherwise null.
+
     A null role or text is empty, and a null turn comes first. Rows with the same turn are all
     kept, ordered by role and text. Rows without ``conv_id`` form one conversation.
     """
@@ -43,29 +47,47 @@ def format_conversations(
     ordered = (
         _with_segments(turns.select("conv_id", turn.alias("turn")), turns_per_segment)
         .groupBy("conv_id", "segment", "n_segments")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.max("role_before").alias("role_before"),
+            F.max("role_after").alias("role_after"),
+        )
     )
     merged = ordered.withColumn("messages", F.aggregate("turns", F.array().cast(_MESSAGES), _merge))
-    rendered = merged.withColumn(
-        "pieces", F.flatten(F.transform("messages", lambda one: _pieces(one, trained_role)))
-    )
+    continues = F.col("messages")[0]["role"].eqNullSafe(F.col("role_before"))
+    stays_open = F.element_at("messages", -1)["role"].eqNullSafe(F.col("role_after"))
+
+    def spelled(message: Column, index: Column) -> Column:
+        begins = ~(continues & (index == 0))
+        ends = ~(stays_open & (index + 1 == F.size("messages")))
+        return _pieces(message, trained_role, begins, ends)
+
+    rendered = merged.withColumn("pieces", F.flatten(F.transform("messages", spelled)))
     return rendered.select(
         "conv_id",
         "segment",
         "n_segments",
-        F.size("messages").alias("n_messages"),
+        (F.size("messages") - continues.cast("int")).alias("n_messages"),
         F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        F.when(continues, F.col("role_before")).alias("continued_role"),
     )
 
 
-def read_turns(formatted: Column | str) -> Column:
-    """Parse a formatted text back into the array of its turns' ``role`` and ``text``."""
+def read_turns(formatted: Column | str, continued_role: Column | str | None = None) -> Column:
+    """Parse a formatted text back into the array of its turns' ``role`` and ``text``.
+
+    Turns that carry on a message from the segment before have no header; their role is
+    ``continued_role``, or null if that is not given.
+    """
+    carried = F.col(continued_role) if isinstance(continued_role, str) else F.lit(continued_role)
 
     def turns_of(message: Column) -> Column:
-        header = F.substring_index(message, "\n", 1)
-        role = F.url_decode(F.substr(header, F.lit(len(START) + 1)))
-        texts = F.split(F.substr(message, F.length(header) + 2), re.escape(SEPARATOR))
+        header, begins = F.substring_index(message, "\n", 1), message.startswith(START)
+        named = F.url_decode(F.substr(header, F.lit(len(START) + 1)))
+        role = F.when(begins, named).otherwise(carried)
+        opening = F.when(begins, F.length(header) + 1).otherwise(len(SEPARATOR))
+        texts = F.split(F.substr(message, opening + 1), re.escape(SEPARATOR))
         return F.transform(
             texts, lambda text: F.struct(role.alias("role"), _unescape(text).alias("text"))
         )
@@ -82,15 +104,32 @@ def read_loss_texts(formatted: Column | str, loss_spans: Column | str) -> Column
 
 
 def _with_segments(turns: DataFrame, size: int) -> DataFrame:
-    """Add ``segment`` and ``n_segments``. Only the rows of long conversations have to be ranked."""
+    """Add ``segment`` and ``n_segments``. Only the rows of long conversations have to be ranked.
+
+    A turn next to a cut also gives the segment across it a row without ``turn``, which holds its
+    role as ``role_before`` or ``role_after``.
+    """
     alone = {"segment": F.lit(0).cast("bigint"), "n_segments": F.lit(1).cast("bigint")}
+    alone |= dict.fromkeys(["role_before", "role_after"], F.lit(None).cast("string"))
     lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids = lookup_side(lengths.where(F.col("count") > size).select("long_id"), 8)
     if long_ids.isEmpty():
         return turns.withColumns(alone)
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     ranked = _ranked(turns.join(long_ids, is_long, "semi"))
-    cut = ranked.selectExpr("conv_id", "turn", f"rank div {size}", f"(total - 1) div {size} + 1")
+    steps = F.array(
+        F.lit(0),
+        F.when(F.expr(f"(rank + 1) % {size} = 0 AND rank + 1 < total"), 1),
+        F.when(F.expr(f"rank % {size} = 0 AND rank > 0"), -1),
+    )
+    cut = ranked.withColumn("step", F.explode(F.array_compact(steps))).selectExpr(
+        "conv_id",
+        "if(step = 0, turn, NULL)",
+        f"rank div {size} + step",
+        f"(total - 1) div {size} + 1",
+        "if(step = 1, turn.role, NULL)",
+        "if(step = -1, turn.role, NULL)",
+    )
     return turns.join(long_ids, is_long, "anti").withColumns(alone).union(cut)
 
 
@@ -134,18 +173,22 @@ def _merge(messages: Column, turn: Column) -> Column:
     return F.array_append(before, F.struct(turn["role"].alias("role"), texts.alias("texts")))
 
 
-def _pieces(message: Column, trained_role: str) -> Column:
-    """Spell a message out as markers and texts, each saying whether it is under the loss mask."""
+def _pieces(message: Column, trained_role: str, begins: Column, ends: Column) -> Column:
+    """Spell a message out as markers and texts, each saying whether it is under the loss mask.
+
+    It has a header only if it ``begins`` in this segment, and an end marker only if it ``ends``.
+    """
 
     def piece(text: Column, is_trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(is_trained).alias("is_trained"))
 
-    def text_and_marker(text: Column, index: Column) -> Column:
-        marker = F.when(index + 1 < F.size(message["texts"]), SEPARATOR).otherwise(END)
-        return F.array(piece(text, message["role"] == trained_role), piece(marker))
+    def marker_and_text(text: Column, index: Column) -> Column:
+        header = F.concat(F.lit(START), F.url_encode(message["role"]), F.lit("\n"))
+        marker = F.when(begins & (index == 0), header).otherwise(SEPARATOR)
+        return F.array(piece(marker), piece(text, message["role"] == trained_role))
 
-    header = piece(F.concat(F.lit(START), F.url_encode(message["role"]), F.lit("\n")))
-    return F.concat(F.array(header), F.flatten(F.transform(message["texts"], text_and_marker)))
+    end = piece(F.when(ends, END).otherwise(""))
+    return F.concat(F.flatten(F.transform(message["texts"], marker_and_text)), F.array(end))
 
 
 def _loss_spans(pieces: Column) -> Column:

@@ -72,6 +72,25 @@ def test_rows_that_share_id_turn_and_text_are_shared_out_too(spark, no_broadcast
     assert in_order == [(2, 0, 1, ["short"]), *expected]
 
 
+@pytest.mark.parametrize("size", [1, 4])
+def test_joined_segments_equal_the_uncut_conversation(spark, size):
+    rng = random.Random(size)
+    roles = [role for role in ROLES for _ in range(rng.randint(2, 9))]
+    texts = ["".join(rng.choices(FRAGMENTS + ["%"], k=rng.randrange(4))) for _ in roles]
+    table = turns(spark, [(None, n, *said) for n, said in enumerate(zip(roles, texts))])
+    (whole,) = format_conversations(table).collect()
+    cut = format_conversations(table, turns_per_segment=size).orderBy("segment")
+    parts, joined, spans = cut.collect(), "", []
+    for part in parts:
+        spans += [(len(joined) + start, length) for start, length in part.loss_spans]
+        joined += part.formatted
+    assert sum(part.n_messages for part in parts) == whole.n_messages
+    assert (joined, spans) == (whole.formatted, list(map(tuple, whole.loss_spans)))
+    read = cut.select(read_turns("formatted", "continued_role")).collect()
+    said = [(role or "", text) for role, text in zip(roles, texts)]
+    assert [tuple(turn) for (part,) in read for turn in part] == said
+
+
 def test_gaps_between_turn_numbers_do_not_cut_a_conversation(spark):
     rows = [(1, 10**number, "user", str(number)) for number in range(12)]
     (row,) = format_conversations(turns(spark, rows)).collect()
