@@ -1,9 +1,10 @@
-"""Stream messages from a Kafka broker, or from a folder that Parquet files arrive in."""
+"""Stream messages from a Kafka broker, or the files that arrive in a folder and their rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillframe.execution import core_count
+from drillframe.sources.documents import list_files_at
 from drillframe.sources.tables import SCHEMAS
 
 KAFKA_SCHEME = "kafka://"
@@ -45,6 +46,19 @@ def read_arriving_rows(
     return reader.parquet(folder)
 
 
+def read_arriving_files(
+    spark: SparkSession, folder: str, pattern: str, wanted: Column
+) -> DataFrame:
+    """Stream ``file_path``, ``size`` and ``modified_at`` of each wanted file below a folder, once.
+
+    Spark's file source gathers the whole tree's listing in one process, and remembers every name
+    there. Here tasks list the tree for each batch, and the names seen are partitioned state.
+    A batch that is run again may therefore find more files; ``write_file_batches`` allows for that.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return list_files_at(ticks, folder, pattern).where(wanted).dropDuplicates(["file_path"])
+
+
 def file_options(files_per_batch: int | None) -> dict[str, str]:
     """Give the options of a file stream that picks up every file, however old it is."""
     # By default Spark ignores a file that is a week older than the newest one it has seen.

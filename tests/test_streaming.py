@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from drillframe.plans.failure.model import fit_failure_model
 from drillframe.plans.fault.model import fit_fault_model
 from drillframe.sources.inline import inline_table
-from drillframe.sources.runs import current_run
+from drillframe.sources.runs import current_run, find_current_run
 from drillframe.sources.tables import read_table
 from drillframe.streaming import (
     anomalies,
@@ -28,6 +28,7 @@ from drillframe.streaming import (
     readings,
     relay,
     scoring,
+    sinks,
     sources,
 )
 from drillframe.streaming.readings import MEASURES, MESSAGE_KEY
@@ -388,3 +389,62 @@ def test_every_arriving_log_is_ingested_once_however_old_or_empty(spark, landing
     assert_rows(summary, [(1, 3, 1, 3, 1, at(60)), (2, 3, 3, 0, 0, at(20))])
     quarantine = log_ingest.read_ingested(spark, output, "quarantine")
     assert_rows(quarantine, [("well-1/a b+.xml", 1, 3, "A,B", "1,2,3")])
+
+
+def land_logs(landing, numbers):
+    write_files(landing, {f"well-{n}/a.xml": log_xml("A", str(n)) for n in numbers})
+
+
+def assert_logs_ingested(spark, output, numbers):
+    records = log_ingest.read_ingested(spark, output, "records").select("file_path", "record")
+    assert_rows(records, [(f"well-{n}/a.xml", str(n)) for n in numbers])
+
+
+def test_the_names_of_ingested_logs_are_partitioned_state(spark, landing, output):
+    land_logs(landing, range(40))
+    for new_names in (40, 0):
+        stream = log_ingest.start_log_ingest(spark, landing, output, drain=True)
+        stream.awaitTermination()
+        assert [state.numRowsUpdated for state in stream.lastProgress.stateOperators] == [new_names]
+    source_logs = [path for path in Path(output, "progress/sources").rglob("*") if path.is_file()]
+    assert not any(b"a.xml" in path.read_bytes() for path in source_logs)
+    assert current_run(spark, f"{output}/data").parts == [1]
+    assert_logs_ingested(spark, output, range(40))
+
+
+def test_a_half_stored_batch_of_logs_goes_on_with_those_that_came_since(spark, landing, output):
+    read, sizes = log_ingest.read_listed_files, []
+
+    def read_or_crash(listing, folder):
+        sizes.append(listing.count())
+        if len(sizes) == 2:
+            raise RuntimeError("planned crash")
+        return read(listing, folder)
+
+    def ingest():
+        with patch.object(log_ingest, "read_listed_files", read_or_crash):
+            log_ingest.start_log_ingest(spark, landing, output, True, 3).awaitTermination()
+
+    land_logs(landing, range(2, 7))
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        ingest()
+    land_logs(landing, [1, 7])
+    ingest()
+    ingest()
+    assert sizes == [3, 2, 3, 1]
+    assert_logs_ingested(spark, output, range(1, 8))
+
+
+def test_a_running_stream_picks_up_later_logs(spark, landing, output, monkeypatch):
+    monkeypatch.setattr(sinks, "_POLL_INTERVAL", "1 second")
+    stream = log_ingest.start_log_ingest(spark, landing, output)
+    try:
+        for number in (1, 2):
+            land_logs(landing, [number])
+            for _ in range(600):
+                run = find_current_run(spark, f"{output}/data")
+                if (run and run.number == number) or stream.awaitTermination(0.1):
+                    break
+    finally:
+        stream.stop()
+    assert_logs_ingested(spark, output, [1, 2])
