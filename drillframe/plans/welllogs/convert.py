@@ -15,7 +15,7 @@ from drillframe.plans.welllogs.blocks import (
     rejected,
     xml_blocks,
 )
-from drillframe.sources.documents import read_documents, write_documents
+from drillframe.sources.documents import read_documents, small_batches, write_documents
 from drillframe.sources.runs import Run, current_run, new_run
 
 _CSV_PATH = r"(?s)\A(.*)\.(\d+)\.csv\z"
@@ -44,7 +44,7 @@ def convert_xml_to_csv(spark: SparkSession, input_folder: str, output: str) -> R
         F.when(is_ok, csv_path).alias("csv_path"),
         F.when(is_ok, _csv_text()).alias("csv_text"),
     )
-    with new_run(spark, output) as run:
+    with small_batches(spark), new_run(spark, output) as run:
         written = write_documents(documents, run.path("csv"), "csv_path", "csv_text")
         blocks = run.write("outcome", written)
         overlong = blocks.select("*", F.inline("overlong"))

@@ -9,11 +9,13 @@ import re
 from xml.etree import ElementTree
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z][\w.-]*)""")
+_SLICE_BYTES = 1 << 20
 _BLOCK = pa.struct({"header": pa.string(), "data": pa.list_(pa.string())})
 _DOCUMENT = pa.struct(
     {
@@ -38,7 +40,15 @@ def parse_log_xml(xml: Column) -> Column:
 
 
 def _outline_all(documents: pa.Array) -> pa.Array:
-    return pa.array([_outline(document) for document in documents], _DOCUMENT)
+    """Pack the outlines a slice at a time: as Python objects they take several times the room."""
+    packed, outlines, size = [], [], 0
+    for document, length in zip(documents, pc.binary_length(documents).to_pylist(), strict=True):
+        outlines.append(_outline(document))
+        size += length or 0
+        if size >= _SLICE_BYTES:
+            packed.append(pa.array(outlines, _DOCUMENT))
+            outlines, size = [], 0
+    return pa.concat_arrays([*packed, pa.array(outlines, _DOCUMENT)])
 
 
 def _outline(document: pa.Scalar) -> dict:

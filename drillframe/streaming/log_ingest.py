@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from drillframe.execution import cached
 from drillframe.plans.welllogs import blocks
-from drillframe.sources.documents import list_files, read_listed_files
+from drillframe.sources.documents import list_files, read_listed_files, small_batches
 from drillframe.sources.runs import Run
 from drillframe.streaming.sinks import appended_run, read_batches, write_file_batches
 from drillframe.streaming.sources import read_arriving_files
@@ -46,7 +46,7 @@ def start_log_ingest(
     def ingest(listing: DataFrame, run: Run) -> None:
         documents = read_listed_files(listing, landing).withColumnRenamed("content", "xml_text")
         files = documents.withColumns(_origin(modified_at))
-        with cached(blocks.xml_blocks(files)) as parsed:
+        with small_batches(run.spark), cached(blocks.xml_blocks(files)) as parsed:
             tables = {
                 "statuses": parsed,
                 "records": blocks.fitting_records(parsed),

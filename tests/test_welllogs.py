@@ -2,13 +2,16 @@
 
 import csv
 import os
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from drillframe.plans.welllogs import blocks, convert, loads, queries, series
 from drillframe.sources import documents
+from drillframe.sources.log_xml import _outline_all
 from drillframe.sources.runs import current_run
 from drillframe.sources.storage import create_file
 from tests import plain_logs
@@ -274,3 +277,36 @@ def test_ties_go_to_the_greatest_path_then_to_the_last_record(spark, output):
         series.merge_log_files(table(spark, "well_log_files", delivery), output)
     stored = series.read_log_series(spark, output).select("record", "file_path")
     assert_rows(stored, [("1,last", "log/2.xml"), ("2,new", "log/3.xml")])
+
+
+def test_a_task_converts_its_documents_a_few_at_a_time(spark, tmp_path, output, monkeypatch):
+    write = documents._write_files
+
+    def write_small_batches(batches, **names):
+        for batch in batches:
+            if batch.nbytes > 3 << 20 and len(batch) > 20:
+                raise MemoryError(f"{len(batch)} documents came at once")
+            yield from write([batch], **names)
+
+    monkeypatch.setattr(documents, "core_count", lambda _: 1)
+    monkeypatch.setattr(documents, "_write_files", write_small_batches)
+    records = {f"{file_no}.xml": 100 for file_no in range(80)} | {"large.xml": 4000}
+    texts = {path: log_xml("A", *["7" * 1000] * count) for path, count in records.items()}
+    convert.convert_xml_to_csv(spark, write_files(tmp_path / "logs", texts), output)
+    lines = convert.read_converted_lines(spark, output).where("line_no > 0")
+    expected = [(path, "7" * 1000, count) for path, count in records.items()]
+    assert_rows(lines.groupBy("file_path", "csv_line").count(), expected)
+
+
+def test_a_large_batch_is_never_held_whole_as_python_objects():
+    texts = [log_xml(f"C{file_no}", *["7" * 100] * 500) for file_no in range(300)]
+    batch = pa.array([*texts, None])
+    tracemalloc.start()
+    try:
+        outlines = _outline_all(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < batch.nbytes / 4
+    expected = [[{"header": f"C{file_no}", "data": ["7" * 100] * 500}] for file_no in range(300)]
+    assert outlines.field("blocks").to_pylist() == [*expected, None]
