@@ -5,9 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from drillframe.execution import default_settings
-from drillframe.operators import responses
+from drillframe.operators import classifiers, responses
 from drillframe.operators.classifiers import fit_forest, fit_logistic, load_classifier
 from drillframe.operators.dependence import Explainer
 from drillframe.operators.forest import feature_importances, forest_nodes
@@ -315,3 +316,22 @@ def test_drift_is_exact_on_ties_gaps_and_a_side_without_rows(spark, tmp_path):
     store_table(tmp_path, "sensor_new", [{"temperature": 1.0, "pressure": 2.0}, {"pressure": 2.0}])
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_matches_sql(spark, queries.input_drift, tmp_path)
+
+
+def patterned_records(spark, count):
+    measures = [f"id % {modulus} AS {name}" for modulus, name in zip((7, 11, 13, 17), FEATURES)]
+    return spark.range(count).selectExpr("id", *measures, f"pmod(hash(id), 2) AS {LABEL}")
+
+
+@pytest.mark.parametrize("count", [10_000, 60_000])
+def test_more_records_give_a_fit_more_tasks_not_larger_ones(spark, monkeypatch, count):
+    sizes = []
+
+    def note_sizes(_, rows):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(classifiers, "FOREST_PARTITION_ROWS", 1_000)
+    monkeypatch.setattr(classifiers.RandomForestClassifier, "fit", note_sizes)
+    model.fit_failure_model(patterned_records(spark, count))
+    assert sum(sizes) == count
+    assert max(sizes) < 1_150
