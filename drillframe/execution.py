trip_regular_series: shuffle samples once, by well and day

Symptom: Putting 17 MB of trip samples on the grid shuffled 72 MB, and a well's whole history met in one task.
Evidence: Three shuffles each moved most of the 300,000 rows: 16 MB to drop reloads, 29 MB to reduce grid steps and 26 MB for the window over each well.
Fix: Cut each series into days that overlap by the longest bridged gap, and do all three steps after one shuffle and one sort. A count of the keys sets crowded days apart, so those are still aggregated before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 202 s, shuffle 0.75 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 218 -> 42 MB; at 6 GB of input CPU 1049 -> 374 s, shuffle 4.55 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.70 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 311 -> 220 s, shuffle 0.73 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 210 -> 42 MB.

@@ -1,11 +1,15 @@
 """Control how rows are spread over tasks, and keep them for reuse."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Up to this many rows, a group is a small part of what a task sorts anyway.
+SMALL_GROUP_ROWS = 100_000
 
 
 def core_count(spark: SparkSession) -> int:
@@ -31,6 +35,26 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys)
 
 
+def shuffle_once(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``work``, which treats each group of ``keys`` on its own, after one shuffle by them.
+
+    Its aggregates and windows then need no further shuffle. A crowded group would overload its
+    task, so the keys are counted first, and such groups are given to ``work`` apart, unshuffled:
+    its aggregates reduce them before they move. At most one group per partition is set apart, as
+    no further one can exceed a partition's even share of the rows.
+    """
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("group")).agg(F.count("*").alias("rows"))
+    largest = sizes.where(F.col("rows") > SMALL_GROUP_ROWS).orderBy(F.desc("rows"))
+    crowded = [size.group for size in largest.take(shuffle_partitions(rows.sparkSession))]
+    if not crowded:
+        return work(rows.repartition(*keys))
+    others = work(rows.where(~group.isin(crowded)).repartition(*keys))
+    return others.unionByName(work(rows.where(group.isin(crowded))))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object], at_once: int = 8) -> list:
     """Run independent steps at the same time, so that none waits on another's last task.
 

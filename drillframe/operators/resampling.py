@@ -1,11 +1,15 @@
 """Put irregularly sampled series on a regular time grid."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drillframe.functions.times import MICROS_PER_SECOND
+from drillframe.execution import shuffle_once
+from drillframe.functions.times import DAY, MICROS_PER_SECOND, period_no
+
+# With a period this many times the longest gap, about 4% of samples belong to two periods.
+_GAPS_PER_PERIOD = 48
 
 
 def resample(
@@ -16,46 +20,79 @@ def resample(
     states: Sequence[str],
     step_seconds: int,
     max_gap_seconds: int,
+    deduplicate: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """Give each key's series at every ``grid_time`` that is on a sample or within a short gap.
 
     A measure is interpolated linearly between its nearest non-null values, if those are at most
     ``max_gap_seconds`` apart; nothing is extrapolated. A state is that of the latest sample. A
-    key's rows must differ in time.
+    key's rows must differ in time, or ``deduplicate(rows, columns)`` must leave one row for each
+    value of ``columns``, which are the keys, the time and others that follow from the time.
 
-    The samples are first reduced to the first and last value in each step of the grid, so the
-    window over a key sees a number of rows that depends on the time span alone.
+    No grid point depends on a sample more than ``max_gap_seconds`` away. So a series is cut into
+    periods that reach that far into their neighbours, and each is resampled on its own, with one
+    shuffle and one sort. Its samples are first reduced to the first and last value in each step of
+    the grid, so the window sees a number of rows that depends on the period's length alone.
     """
     step, max_gap = step_seconds * MICROS_PER_SECOND, max_gap_seconds * MICROS_PER_SECOND
+    period_seconds = max(DAY, _GAPS_PER_PERIOD * max_gap_seconds)
+    period_key = [*keys, "period"]
     micros = F.unix_micros(time)
-    edges = [F.min(micros).alias("first_at"), F.max(micros).alias("last_at")]
-    for name in measures:
-        known_at = F.when(F.col(name).isNotNull(), micros)
-        for edge, at, value in (("first", F.min, F.min_by), ("last", F.max, F.max_by)):
-            point = F.struct(at(known_at).alias("at"), value(name, known_at).alias("value"))
-            edges.append(F.when(at(known_at).isNotNull(), point).alias(f"{edge}_of_{name}"))
-    steps = rows.groupBy(*keys, (micros + F.pmod(-micros, F.lit(step))).alias("step_end")).agg(
-        *edges, *(F.max_by(name, micros).alias(name) for name in states)
+
+    def on_grid(samples: DataFrame) -> DataFrame:
+        samples = samples.withColumn("step_end", micros + F.pmod(-micros, F.lit(step)))
+        if deduplicate:
+            # Sorted by these columns, the rows are in order for the steps and the window too.
+            samples = deduplicate(samples, [*period_key, "step_end", time])
+        steps = samples.groupBy(*period_key, "step_end").agg(
+            *_step_edges(micros, measures), *(F.max_by(name, micros).alias(name) for name in states)
+        )
+        return _grid_points(steps, period_key, measures, step, max_gap)
+
+    periods = _periods_in_reach(F.col(time), period_seconds, max_gap_seconds)
+    points = shuffle_once(rows.withColumn("period", F.explode(periods)), period_key, on_grid)
+    grid_time = F.timestamp_micros("grid_at")
+    return points.where(period_no(grid_time, period_seconds) == F.col("period")).select(
+        *keys,
+        grid_time.alias("grid_time"),
+        *(_interpolated(name, max_gap).alias(name) for name in measures),
+        *states,
     )
 
-    series = Window.partitionBy(*keys)
-    so_far = series.orderBy("step_end").rowsBetween(Window.unboundedPreceding, 0)
-    to_come = series.orderBy(F.desc("step_end")).rowsBetween(Window.unboundedPreceding, -1)
-    around = steps.withColumns(
-        {"next_at": F.last("first_at").over(to_come)}
-        | {f"before_{name}": F.last(f"last_of_{name}", True).over(so_far) for name in measures}
-        | {f"after_{name}": F.last(f"first_of_{name}", True).over(to_come) for name in measures}
+
+def _periods_in_reach(instant: Column, period_seconds: int, reach_seconds: int) -> Column:
+    seconds = F.unix_seconds(instant)
+    return F.sequence(
+        F.floor((seconds - reach_seconds) / period_seconds),
+        F.floor((seconds + reach_seconds) / period_seconds),
     )
+
+
+def _step_edges(micros: Column, measures: Sequence[str]) -> list[Column]:
+    """Aggregates: a step's first and last time, and each measure's first and last known point."""
+    edges = [F.min(micros).alias("first_at"), F.max(micros).alias("last_at")]
+    for name in measures:
+        value = F.col(name)
+        point = F.when(value.isNotNull(), F.struct(micros.alias("at"), value.alias("value")))
+        edges += [F.min(point).alias(f"first_of_{name}"), F.max(point).alias(f"last_of_{name}")]
+    return edges
+
+
+def _grid_points(
+    steps: DataFrame, keys: Sequence[str], measures: Sequence[str], step: int, max_gap: int
+) -> DataFrame:
+    """Give a row per ``grid_at``, with each measure's nearest known points before and after it."""
+    in_order = Window.partitionBy(*keys).orderBy("step_end")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    neighbours = {"next_at": F.lead("first_at").over(in_order)}
+    for name in measures:
+        neighbours[f"before_{name}"] = F.last(f"last_of_{name}", True).over(so_far)
+        neighbours[f"after_{name}"] = F.expr(f"lead(`first_of_{name}`) IGNORE NULLS").over(in_order)
+    around = steps.withColumns(neighbours)
     end = F.when(F.col("next_at") - F.col("last_at") <= max_gap, F.col("next_at") - 1).when(
         F.col("last_at") == F.col("step_end"), F.col("step_end")
     )
-    points = around.withColumn("grid_at", F.explode(F.sequence("step_end", end, F.lit(step))))
-    return points.select(
-        *keys,
-        F.timestamp_micros("grid_at").alias("grid_time"),
-        *(_interpolated(name, max_gap).alias(name) for name in measures),
-        *states,
-    )
+    return around.withColumn("grid_at", F.explode(F.sequence("step_end", end, F.lit(step))))
 
 
 def _interpolated(name: str, max_gap: int) -> Column:

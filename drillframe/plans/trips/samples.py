@@ -1,5 +1,7 @@
 """Keep one current row per well and sample time as repeated, corrected and late loads arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +13,20 @@ _SAMPLE_KEY = ("well_id", "sample_time")
 _PRECEDENCE = ("loaded_at", "sample_id")
 
 
-def current_samples(samples: DataFrame) -> DataFrame:
-    """Keep the last loaded row of each well and sample time; ties go to the highest id."""
-    return latest_per_key(samples.where(F.col("sample_time").isNotNull()), _SAMPLE_KEY, _PRECEDENCE)
+def current_samples(samples: DataFrame, key: Sequence[str] = _SAMPLE_KEY) -> DataFrame:
+    """Keep the last loaded row of each well and sample time; ties go to the highest id.
+
+    ``key`` may add columns that follow from those two, to reuse a partitioning and order by them.
+    """
+    return latest_per_key(samples.where(F.col("sample_time").isNotNull()), key, _PRECEDENCE)
 
 
-def current_values(samples: DataFrame, *channels: str) -> DataFrame:
+def current_values(
+    samples: DataFrame, *channels: str, key: Sequence[str] = _SAMPLE_KEY
+) -> DataFrame:
     """Give chosen channels of the current samples, null where they are not finite."""
-    current = current_samples(samples.select(*_SAMPLE_KEY, *_PRECEDENCE, *channels))
-    return current.select(
-        *_SAMPLE_KEY, *[finite_or_null(F.col(name)).alias(name) for name in channels]
-    )
+    current = current_samples(samples.select(*key, *_PRECEDENCE, *channels), key)
+    return current.select(*key, *[finite_or_null(F.col(name)).alias(name) for name in channels])
 
 
 def upsert_samples(load: DataFrame, folder: str) -> None:

@@ -71,9 +71,12 @@ def regular_series(
     max_gap_seconds: int = MAX_GAP_SECONDS,
 ) -> DataFrame:
     """Put each well's channels and activity on a time grid, bridging short gaps but no silences."""
-    values = current_values(samples, *channels, "rigactivitycode")
+
+    def current(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return current_values(rows, *channels, "rigactivitycode", key=key)
+
     series = ["well_id"], "sample_time", channels, ["rigactivitycode"]
-    return resample(values, *series, step_seconds, max_gap_seconds)
+    return resample(samples, *series, step_seconds, max_gap_seconds, deduplicate=current)
 
 
 def _earliest(value: Column) -> Column:

@@ -107,6 +107,12 @@ def test_rows_are_aggregated_before_their_first_shuffle(spark, data_dir, query):
     assert "Aggregate(" in before_first_shuffle
 
 
+def test_the_regular_series_is_shuffled_and_sorted_once_by_well_and_period(spark, data_dir):
+    plan = physical_plan(trips.regular_series(spark, data_dir))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert re.search(r"hashpartitioning\(well_id#\w+, period#", plan)
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=4 * cores)))

@@ -6,8 +6,10 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
+from drillframe import execution
+from drillframe.functions.times import DAY
 from drillframe.operators.scaling import standardize
-from drillframe.plans.trips import queries
+from drillframe.plans.trips import queries, timeline
 from drillframe.plans.trips.samples import upsert_samples
 from drillframe.sources.inline import inline_table
 from drillframe.sources.merged_table import read_merged_table
@@ -18,6 +20,7 @@ from tests.helpers import (
     assert_matches_sql,
     assert_rows,
     at,
+    physical_plan,
     store_table,
     stored_rows,
     table,
@@ -72,6 +75,57 @@ def test_odd_samples_give_what_the_sql_gives(spark, folder, query):
     assert_matches_sql(spark, query, folder)
 
 
+@pytest.mark.parametrize("midnight", [0, -at(0).timestamp()])
+def test_the_grid_bridges_midnight_with_null_and_repeated_keys(spark, midnight):
+    def sample(sample_id, well_id, loaded_at, seconds, depth, code=21.0):
+        return {
+            "sample_id": sample_id,
+            "well_id": well_id,
+            "loaded_at": loaded_at,
+            "sample_time": None if seconds is None else at(midnight + seconds),
+            "depth": depth,
+            "rigactivitycode": code,
+        }
+
+    rows = [
+        sample(1, 1, at(0), -300, 0.0),
+        sample(2, 1, at(0), -100, 99.0),
+        sample(2, 1, at(1), -100, NAN, 22.0),
+        sample(4, 1, None, 300, 99.0),
+        sample(3, 1, at(0), 300, 6.0, None),
+        sample(5, 1, at(0), None, 99.0),
+        sample(6, None, at(0), -1500, 0.0),
+        sample(7, None, at(0), 300, 6.0),
+        sample(8, 2, at(0), -1500.000001, 0.0),
+        sample(9, 2, at(0), 300, 6.0),
+    ]
+    expected = [
+        (1, at(midnight - 300), 0.0, 21.0),
+        (1, at(midnight), 3.0, 22.0),
+        (1, at(midnight + 300), 6.0, None),
+        *[(None, at(midnight - 1500 + 300 * step), float(step), 21.0) for step in range(7)],
+        (2, at(midnight + 300), 6.0, 21.0),
+    ]
+    for given, grid in ((rows * 2, expected), ([], [])):
+        assert_rows(timeline.regular_series(table(spark, "trip_samples", given), ["depth"]), grid)
+
+
+@pytest.mark.parametrize(("step", "max_gap"), [(420, 1_800), (300, 7_000), (2 * DAY, 1_800)])
+def test_a_series_of_many_days_has_each_grid_point_once(spark, step, max_gap):
+    times = range(1, 9 * DAY, max_gap)
+    rows = [{"well_id": 1, "sample_time": at(time), "depth": float(time)} for time in times]
+    grid = [time for time in range(1, times[-1] + 1) if at(time).timestamp() % step == 0]
+    series = timeline.regular_series(table(spark, "trip_samples", rows), ["depth"], step, max_gap)
+    assert_rows(series, [(1, at(time), float(time), None) for time in grid])
+
+
+def test_crowded_days_are_reduced_before_they_are_shuffled(spark, folder, monkeypatch):
+    monkeypatch.setattr(execution, "SMALL_GROUP_ROWS", 20)
+    plan = physical_plan(queries.regular_series(spark, folder))
+    assert "Union" in plan and "Aggregate(" in plan.rpartition("Exchange")[2]
+    assert_matches_sql(spark, queries.regular_series, folder)
+
+
 def test_a_constant_channel_has_no_spread_at_all(spark, folder):
     profile = queries.channel_profile(spark, folder).where("channel = 'swab'")
     assert set(tuples(profile.select("mean_value", "stddev_value"))) == {(0.1, 0.0)}
