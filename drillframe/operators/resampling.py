trip_regular_series: work out each interpolation line once per step

Symptom: The stage that produces the grid took 12 s of JVM CPU for 403,000 rows, most of the query's cost.
Evidence: Every grid point unpacked and subtracted both neighbours of all six channels again. That made one generated method of 8,151 bytes, over the 8,000 that the JVM will compile.
Fix: Compute each channel's start, span and rise before the grid points are exploded. The arithmetic and its order are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 202 s, shuffle 0.75 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 218 -> 42 MB; at 6 GB of input CPU 1049 -> 374 s, shuffle 4.55 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.70 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 311 -> 220 s, shuffle 0.73 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 210 -> 42 MB.

@@ -81,25 +81,41 @@ def _step_edges(micros: Column, measures: Sequence[str]) -> list[Column]:
 def _grid_points(
     steps: DataFrame, keys: Sequence[str], measures: Sequence[str], step: int, max_gap: int
 ) -> DataFrame:
-    """Give a row per ``grid_at``, with each measure's nearest known points before and after it."""
+    """Give a row per ``grid_at``, with the line between each measure's nearest known points."""
     in_order = Window.partitionBy(*keys).orderBy("step_end")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     neighbours = {"next_at": F.lead("first_at").over(in_order)}
     for name in measures:
         neighbours[f"before_{name}"] = F.last(f"last_of_{name}", True).over(so_far)
         neighbours[f"after_{name}"] = F.expr(f"lead(`first_of_{name}`) IGNORE NULLS").over(in_order)
-    around = steps.withColumns(neighbours)
+    around = steps.withColumns(neighbours).withColumns(_lines(measures))
     end = F.when(F.col("next_at") - F.col("last_at") <= max_gap, F.col("next_at") - 1).when(
         F.col("last_at") == F.col("step_end"), F.col("step_end")
     )
     return around.withColumn("grid_at", F.explode(F.sequence("step_end", end, F.lit(step))))
 
 
+def _lines(measures: Sequence[str]) -> dict[str, Column]:
+    """Describe each measure's line from its known point before a step's end to the one after.
+
+    Worked out per grid point instead, this makes Spark generate a method too long for the JVM to
+    compile.
+    """
+    lines = {}
+    for name in measures:
+        before, after = F.col(f"before_{name}"), F.col(f"after_{name}")
+        lines |= {
+            f"since_{name}": before["at"],
+            f"start_{name}": before["value"],
+            f"span_{name}": after["at"] - before["at"],
+            # In halves, the difference of two finite values cannot overflow.
+            f"half_rise_{name}": after["value"] / 2 - before["value"] / 2,
+        }
+    return lines
+
+
 def _interpolated(name: str, max_gap: int) -> Column:
-    before, after, at = F.col(f"before_{name}"), F.col(f"after_{name}"), F.col("grid_at")
-    share = (at - before["at"]) / (after["at"] - before["at"])
-    # In halves, the difference of two finite values cannot overflow.
-    half_rise = (after["value"] / 2 - before["value"] / 2) * share
-    return F.when(before["at"] == at, before["value"]).when(
-        after["at"] - before["at"] <= max_gap, before["value"] + half_rise + half_rise
-    )
+    since, start, span = F.col(f"since_{name}"), F.col(f"start_{name}"), F.col(f"span_{name}")
+    at = F.col("grid_at")
+    half_rise = F.col(f"half_rise_{name}") * ((at - since) / span)
+    return F.when(since == at, start).when(span <= max_gap, start + half_rise + half_rise)

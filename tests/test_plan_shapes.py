@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from drillframe.execution import spread
+from drillframe.execution import default_settings, spread
 from drillframe.plans.failure import queries as failure
 from drillframe.plans.retail import queries as retail
 from drillframe.plans.trips import queries as trips
@@ -113,6 +113,13 @@ def test_the_regular_series_is_shuffled_and_sorted_once_by_well_and_period(spark
     assert re.search(r"hashpartitioning\(well_id#\w+, period#", plan)
 
 
+def test_the_regular_series_has_no_method_too_long_to_compile(spark, data_dir, capsys):
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        trips.regular_series(spark, data_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8_000
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=4 * cores)))
