welllog_channel_catalog: shuffle whole headers and channel totals

Symptom: Cataloguing 14 MB of XML logs shuffled 45 MB to give 99 rows.
Evidence: Values were totalled per file and channel, so 20,000 files became 361,235 shuffled rows that each carried a path: 14 MB, and 3 MB more to count wells. The other 28 MB are the table reader spreading a small scan over the cores.
Fix: In the same single parse, total the values per channel and send each header once. Headers become a row per name only after a well's files with the same names have been counted together. The reader is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 264 -> 258 s, shuffle 0.50 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 120 -> 68 MB; at 6 GB of input CPU 898 -> 755 s, shuffle 3.08 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 64 -> 48 s, peak JVM execution memory of a task 369 -> 68 MB; with hot keys, at 1 GB of input CPU 253 -> 284 s, shuffle 0.50 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 120 -> 68 MB.

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drillframe.execution import shuffle_partitions
 from drillframe.functions.numbers import parse_number
 from drillframe.functions.text import name_key
 from drillframe.functions.times import parse_instant
@@ -70,18 +71,62 @@ def wide_values(
 def channel_catalog(blocks: DataFrame) -> DataFrame:
     """Describe every channel name: the wells and files that have it, its fill and its range.
 
-    Values are reduced to a row per file and channel before anything is shuffled.
+    Fill and range do not depend on the file, so each task reduces its values to a row per channel.
+    Reach depends on the headers alone. They travel whole, and become a row per name only after a
+    well's files with the same names have been counted together.
+    """
+    totals = [
+        F.sum("filled").alias("filled"),
+        F.sum("numbers").alias("numbers"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    ]
+    files = F.sum("files").alias("files")
+    names = F.flatten(F.transform(F.collect_list("header"), lambda header: F.split(header, ",")))
+    # A channel's totals are a group of their own in every step, and meet its reach in the last.
+    key = ["channel", "well_id"]
+    per_file = (
+        _totals_and_headers(blocks)
+        .groupBy(*key, "file_path")
+        .agg(F.sort_array(F.array_distinct(names)).alias("names"), *totals)
+    )
+    alike_files = per_file.groupBy(*key, "names").agg(
+        F.count_if(F.col("channel").isNull()).alias("files"), *totals
+    )
+    # These rows multiply when exploded, so their partitions must not be coalesced by size.
+    per_well = (
+        alike_files.repartition(shuffle_partitions(blocks.sparkSession), *key)
+        .withColumn("name", F.explode_outer("names"))
+        .groupBy(*key, "name")
+        .agg(files, *totals)
+    )
+    return per_well.groupBy(F.coalesce("channel", "name").alias("channel")).agg(
+        F.count("well_id").alias("wells"), files, *totals
+    )
+
+
+def _totals_and_headers(blocks: DataFrame) -> DataFrame:
+    """Give two kinds of rows from one pass, so that no document is parsed twice.
+
+    A row with a ``channel`` holds its fill and range over all files. A row without one holds a
+    ``header`` with its ``well_id`` and ``file_path``, and counts no values.
     """
     # The outer explode keeps the headers of blocks without records.
     records = (
         accepted(blocks)
         .withColumn("names", F.split("header", ","))
-        .withColumn("record", F.explode_outer("records"))
+        .select("*", F.posexplode_outer("records").alias("position", "record"))
         .withColumn("fields", F.when(fits_header(F.col("record")), F.split("record", ",")))
     )
-    per_file = (
-        _field_per_channel(records)
-        .groupBy("channel", "well_id", "file_path")
+    # A block's first record gets one more cell, without name or value, that stands for the header.
+    names = F.when(F.col("position") > 0, F.col("names")).otherwise(F.array_append("names", None))
+    header_key = [
+        F.when(F.col("channel").isNull(), F.col(name)).alias(name)
+        for name in ("well_id", "file_path", "header")
+    ]
+    return (
+        _field_per_channel(records.withColumn("names", names))
+        .groupBy("channel", *header_key)
         .agg(
             F.count_if(F.col("raw_value") != "").alias("filled"),
             F.count("number_value").alias("numbers"),
@@ -89,14 +134,6 @@ def channel_catalog(blocks: DataFrame) -> DataFrame:
             F.max("number_value").alias("max_value"),
         )
     )
-    return per_file.groupBy("channel").agg(
-        F.count_distinct("well_id").alias("wells"),
-        F.count("*").alias("files"),
-        F.sum("filled").alias("filled"),
-        F.sum("numbers").alias("numbers"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-    )
 
 
 def _records(blocks: DataFrame, keep_overlong: bool) -> DataFrame:

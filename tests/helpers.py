@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from drillframe.execution import default_settings
 from drillframe.sources.tables import SCHEMAS
 
 NAN = math.nan
@@ -89,6 +90,19 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """Run a query and count the rows that all its shuffles write."""
+
+    def written(node):
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(index)) for index in range(children.size()))
+
+    with default_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def _order(row):
     """Sort by exact values first, so that rounding cannot change which rows are paired."""
     exact = [(value is None, value) for value in row if not isinstance(value, float | list | None)]

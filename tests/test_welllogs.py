@@ -18,6 +18,7 @@ from tests import plain_logs
 from tests.helpers import (
     assert_rows,
     at,
+    shuffled_rows,
     store_table,
     stored_rows,
     table,
@@ -139,6 +140,43 @@ def test_channel_catalog(spark, folder, files):
     assert_rows(queries.channel_catalog(spark, folder), expected)
 
 
+def test_the_catalog_counts_repeated_and_null_files_once(spark, tmp_path_factory):
+    # Deliveries made up for the test.
+    deliveries = [
+        ("a.xml", 1, log_xml("A,B,A", "1,x,3")),
+        ("a.xml", 1, log_xml("A,B,A", "1,x,3")),
+        ("a.xml", 1, log_xml("B,C", "1,2,3", "5")),
+        ("a.xml", 2, log_xml("C,")),
+        ("b.xml", 1, log_xml("C,B,A")),
+        ("c.xml", 1, None),
+        ("d.xml", None, log_xml("D", "7")),
+        (None, None, log_xml("A,D", "-1,")),
+        (None, None, log_xml("D")),
+    ]
+    expected = [
+        ("A", 1, 3, 5, 5, -1.0, 3.0),
+        ("B", 1, 2, 3, 1, 5.0, 5.0),
+        ("C", 2, 3, 0, 0, None, None),
+        ("D", 0, 2, 1, 1, 7.0, 7.0),
+        ("", 1, 1, 0, 0, None, None),
+    ]
+    rows = [dict(zip(("file_path", "well_id", "xml_text"), row, strict=True)) for row in deliveries]
+    for given, catalog in ((rows, expected), ([], [])):
+        tables = store_table(tmp_path_factory.mktemp("logs"), "well_log_files", given)
+        assert_rows(queries.channel_catalog(spark, tables), catalog)
+
+
+def test_the_catalog_shuffles_no_row_per_file_and_channel(spark, tmp_path):
+    file_count, channel_count = 1_000, 50
+    line = ",".join(map(str, range(channel_count)))
+    rows = [
+        {"file_path": f"{index}.xml", "well_id": index % 4, "xml_text": log_xml(line, line)}
+        for index in range(file_count)
+    ]
+    catalog = queries.channel_catalog(spark, store_table(tmp_path, "well_log_files", rows))
+    assert 0 < shuffled_rows(catalog) < file_count * channel_count / 4
+
+
 def test_conversion_writes_one_csv_per_block(spark, files, tree, output):
     run = convert.convert_xml_to_csv(spark, tree, output)
     assert_rows(convert.read_converted_lines(spark, output), plain_logs.csv_lines(files))
